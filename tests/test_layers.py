@@ -1,0 +1,37 @@
+"""Layer queries against their DuckDB reference SQL, on the clean and the odd tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from shelfline.plans import core
+from shelfline.plans import reference_sql as ref
+from tests.compare import assert_same
+from tests.conftest import duck
+
+CASES = [
+    ("stage_pos_item", ref.STAGED_POS_ITEM_SQL),
+    ("stage_ecom_catalog", ref.STAGED_ECOM_CATALOG_SQL),
+    ("stage_supplier_catalog", ref.STAGED_SUPPLIER_CATALOG_SQL),
+    ("stage_pricing", ref.STAGED_PRICING_SQL),
+    ("product_keys", ref.PRODUCT_KEYS_SQL),
+    ("product_attributes", ref.PRODUCT_ATTRIBUTES_SQL),
+    ("product_pricing", ref.PRODUCT_PRICING_SQL),
+    ("product_master", ref.PRODUCT_MASTER_SQL),
+    ("product_master_view", ref.PRODUCT_MASTER_SQL),
+    ("preview_product_master", ref.PRODUCT_MASTER_PREVIEW_SQL),
+    ("product_master_corrected", ref.PRODUCT_MASTER_CORRECTED_SQL),
+    ("master_preset_diff", ref.MASTER_PRESET_DIFF_SQL),
+    ("survive_configured", ref.SURVIVE_CONFIGURED_SQL),
+    ("attribute_lineage", ref.ATTRIBUTE_LINEAGE_SQL),
+    ("prices_as_of", ref.PRICES_AS_OF_SQL),
+    ("current_prices_all_channels", ref.CURRENT_PRICES_ALL_CHANNELS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_layer_matches_reference(spark, request, which, name, sql):
+    data_dir = request.getfixturevalue(which)
+    df = getattr(core, name)(spark, data_dir)
+    assert_same(df, duck(data_dir), sql)
