@@ -35,3 +35,13 @@ def test_layer_matches_reference(spark, request, which, name, sql):
     data_dir = request.getfixturevalue(which)
     df = getattr(core, name)(spark, data_dir)
     assert_same(df, duck(data_dir), sql)
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_check_suite_matches_reference(spark, request, which):
+    from shelfline.plans import refresh
+
+    data_dir = request.getfixturevalue(which)
+    report = refresh.run_check_suite(spark, data_dir)
+    assert report.count() == 44
+    assert_same(report, duck(data_dir), ref.CHECK_SUITE_SQL)
