@@ -26,7 +26,7 @@ def _id(col: str, preset: Preset):
     return trim_spaces(c) if preset.trim_ids else c
 
 
-def stage_pos(raw: DataFrame, preset: Preset = AS_WRITTEN) -> DataFrame:
+def stage_pos(raw: DataFrame, preset: Preset = AS_WRITTEN, keep: tuple[str, ...] = ()) -> DataFrame:
     """Point-of-sale items: parsed size, upper-cased unit and status, source tag."""
     return raw.select(
         F.col("pos_sku").cast("string").alias("pos_sku"),
@@ -39,10 +39,11 @@ def stage_pos(raw: DataFrame, preset: Preset = AS_WRITTEN) -> DataFrame:
         blank_to_null("subcategory").alias("subcategory"),
         sentinel_to_null("status", preset.status_sentinel).alias("status"),
         F.lit(POS).alias("source_system"),
+        *keep,
     )
 
 
-def stage_ecom(raw: DataFrame, preset: Preset = AS_WRITTEN) -> DataFrame:
+def stage_ecom(raw: DataFrame, preset: Preset = AS_WRITTEN, keep: tuple[str, ...] = ()) -> DataFrame:
     """Web catalog listings: net content becomes the size, plus unit, status and tag."""
     return raw.select(
         F.col("ecom_sku").cast("string").alias("ecom_sku"),
@@ -54,10 +55,11 @@ def stage_ecom(raw: DataFrame, preset: Preset = AS_WRITTEN) -> DataFrame:
         blank_to_null("category").alias("category"),
         sentinel_to_null("status", preset.status_sentinel).alias("status"),
         F.lit(ECOM).alias("source_system"),
+        *keep,
     )
 
 
-def stage_supplier(raw: DataFrame, preset: Preset = AS_WRITTEN) -> DataFrame:
+def stage_supplier(raw: DataFrame, preset: Preset = AS_WRITTEN, keep: tuple[str, ...] = ()) -> DataFrame:
     """Supplier offers: parsed case size, case unit and source tag."""
     return raw.select(
         F.col("supplier_sku").cast("string").alias("supplier_sku"),
@@ -68,6 +70,7 @@ def stage_supplier(raw: DataFrame, preset: Preset = AS_WRITTEN) -> DataFrame:
         parse_plain_decimal("case_size").alias("case_size"),
         sentinel_to_null("case_uom", preset.case_unit_sentinel).alias("case_uom"),
         F.lit(SUPPLIER).alias("source_system"),
+        *keep,
     )
 
 

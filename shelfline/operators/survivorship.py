@@ -31,10 +31,11 @@ ATTRIBUTE_TYPES = {"size_value": "double"}
 _SOURCE_BIT = {POS: 1, ECOM: 2, SUPPLIER: 4}
 
 
-def stack_sources(catalogs: dict[str, DataFrame]) -> DataFrame:
+def stack_sources(catalogs: dict[str, DataFrame], keep: tuple[str, ...] = ()) -> DataFrame:
     """Bag union of staged catalogs in one layout: raw id, source tag, attributes, status.
 
-    A source without a column for an attribute contributes null to it.
+    A source without a column for an attribute contributes null to it;
+    ``keep`` names extra columns every catalog carries through.
     """
     frames = []
     for source, df in catalogs.items():
@@ -45,14 +46,14 @@ def stack_sources(catalogs: dict[str, DataFrame]) -> DataFrame:
             cols.append((F.col(src_col) if src_col else F.lit(None)).cast(typ).alias(attr))
         status = F.col("status") if "status" in df.columns else F.lit(None).cast("string")
         cols.append(status.alias("status"))
-        frames.append(df.select(*cols))
+        frames.append(df.select(*cols, *keep))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
 
 
-def keyed_records(catalogs: dict[str, DataFrame], preset: Preset = AS_WRITTEN) -> DataFrame:
+def keyed_records(catalogs: dict[str, DataFrame], preset: Preset = AS_WRITTEN, keep: tuple[str, ...] = ()) -> DataFrame:
     """Stacked records with their natural key and whether they match it.
 
     Keys are the trimmed non-null raw ids, exactly the registry of
@@ -60,7 +61,7 @@ def keyed_records(catalogs: dict[str, DataFrame], preset: Preset = AS_WRITTEN) -
     only when its raw id equals its key, so padded ids add a key but no
     attributes unless the preset trims ids in staging.
     """
-    recs = stack_sources(catalogs).where(F.col("raw_id").isNotNull())
+    recs = stack_sources(catalogs, keep).where(F.col("raw_id").isNotNull())
     recs = recs.withColumn("natural_key", trim_spaces("raw_id"))
     if preset.trim_ids:
         recs = recs.where(F.col("natural_key") != "")
