@@ -283,3 +283,50 @@ SELECT * FROM (
     WHEN valid_to < valid_from THEN 'ends_before_start' END AS reason
   FROM pricing) WHERE reason IS NOT NULL
 """
+
+# Lower-case NFC text with runs of Unicode white space as one space, trimmed.
+_WHITE = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
+
+
+def _name_key(c: str) -> str:
+    return "trim(regexp_replace(lower(nfc_normalize(" + c + ")), '" + _WHITE + "', ' ', 'g'), ' ')"
+
+
+DUPLICATE_DESCRIPTIONS_SQL = _LAYERS + f"""
+, k AS (SELECT {_name_key('product_name')} AS name_key, {_BRAND_KEY.format(c='brand')} AS brand_key,
+               size_value, size_uom, upc_gtin
+        FROM dim_product_master
+        WHERE product_name IS NOT NULL AND brand IS NOT NULL AND size_value IS NOT NULL AND size_uom IS NOT NULL)
+SELECT name_key, brand_key, size_value, size_uom, CAST(count(*) AS BIGINT) AS products,
+       min(upc_gtin) AS min_upc, max(upc_gtin) AS max_upc
+FROM k GROUP BY ALL HAVING count(*) >= 2
+"""
+
+MATCH_UNCODED_SQL = _LAYERS + f"""
+, d AS (
+  SELECT DISTINCT 'pos' AS source_system, pos_sku AS sku, upc AS raw_code, name, brand, size_value, size_uom
+  FROM stg_pos_item
+  UNION SELECT 'ecom', ecom_sku, gtin, title, brand, size_value, size_uom FROM stg_ecom_catalog
+  UNION SELECT 'supplier', supplier_sku, gtin, description, brand, NULL, NULL FROM stg_supplier_catalog),
+k AS (
+  SELECT *, {_name_key('name')} AS name_key, {_BRAND_KEY.format(c='brand')} AS brand_key,
+         (trim(raw_code, ' ') IS NULL OR trim(raw_code, ' ') = '' OR regexp_full_match(trim(raw_code, ' '), '0+')
+          OR NOT regexp_full_match(regexp_replace(raw_code, {_STRIP}, '', 'g'), '[0-9]{{8,14}}')) AS uncoded
+  FROM d),
+ref AS (
+  SELECT source_system, name_key, brand_key, size_value, size_uom,
+         count(DISTINCT trim(raw_code, ' ')) AS candidates, min(trim(raw_code, ' ')) AS natural_key
+  FROM k WHERE NOT uncoded AND name_key IS NOT NULL AND name_key <> '' GROUP BY ALL)
+SELECT u.source_system, u.sku, u.raw_code, u.name, u.brand, u.size_value, u.size_uom,
+       CASE WHEN u.name_key IS NULL OR u.name_key = '' THEN 'no_name'
+            WHEN coalesce(r.candidates, 0) = 0 THEN 'unmatched'
+            WHEN r.candidates = 1 THEN 'matched' ELSE 'ambiguous' END AS match_status,
+       CAST(coalesce(r.candidates, 0) AS BIGINT) AS candidates,
+       CASE WHEN r.candidates = 1 THEN md5(r.natural_key) END AS product_key,
+       CASE WHEN r.candidates = 1 THEN r.natural_key END AS upc_gtin
+FROM k u LEFT JOIN ref r
+  ON u.source_system IS NOT DISTINCT FROM r.source_system AND u.name_key IS NOT DISTINCT FROM r.name_key
+ AND u.brand_key IS NOT DISTINCT FROM r.brand_key AND u.size_value IS NOT DISTINCT FROM r.size_value
+ AND u.size_uom IS NOT DISTINCT FROM r.size_uom
+WHERE u.uncoded
+"""

@@ -202,3 +202,10 @@ def quarantine_price_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.select(
         "product_upc", "channel", "price", "current", "valid_from", "valid_to", "received_at", "reason"
     )
+
+
+def match_uncoded_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog rows without a usable code, matched to products by name, brand and size."""
+    from shelfline.operators.matching import match_uncoded
+
+    return match_uncoded(build(spark, data_dir).staged_catalogs)

@@ -45,3 +45,13 @@ def test_audit_matches_reference(spark, request, which, name, query):
     data_dir = request.getfixturevalue(which)
     df = getattr(audits, name)(spark, data_dir)
     assert_same(df, duck(data_dir), query)
+
+
+@pytest.mark.parametrize("name,query", [
+    ("duplicate_products_by_description", sql.DUPLICATE_DESCRIPTIONS_SQL),
+    ("match_uncoded_records", sql.MATCH_UNCODED_SQL),
+], ids=["duplicate_products_by_description", "match_uncoded_records"])
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_description_audits(spark, request, which, name, query):
+    data_dir = request.getfixturevalue(which)
+    assert_same(getattr(audits, name)(spark, data_dir), duck(data_dir), query)
