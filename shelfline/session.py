@@ -3,6 +3,10 @@
 On a cluster, pass the cluster's own builder settings; these are the
 settings the jobs rely on: UTC session time, AQE with partition coalescing
 and skew-join splitting, and a shuffle width sized to the data.
+
+Broadcast joins are left to AQE alone: the static planner never
+broadcasts from estimates, and AQE broadcasts a join side only when the
+measured size of its shuffle output is below the adaptive threshold.
 """
 
 from __future__ import annotations
@@ -14,6 +18,8 @@ JOB_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
 }
