@@ -19,6 +19,7 @@ from shelfline.functions.columns import brand_key, gtin14, name_key, surrogate_k
 from shelfline.operators.identity import CODE_COLUMNS, SKU_COLUMNS
 
 DESCRIPTION = ["source_system", "name_key", "brand_key", "size_value", "size_uom"]
+OUTPUT_ROW = ["source_system", "sku", "raw_code", "name", "brand", "size_value", "size_uom"]
 
 
 def described_rows(staged: dict[str, DataFrame]) -> DataFrame:
@@ -51,16 +52,22 @@ def match_uncoded(staged: dict[str, DataFrame]) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("candidates"), F.min("natural_key").alias("natural_key")
     )
     uncoded = rows.where(F.col("__uncoded"))
-    cond = [uncoded[c].eqNullSafe(reference[c]) for c in DESCRIPTION]
-    j = uncoded.alias("u").join(reference.alias("r"), cond, "left")
+    # Rows without a name share no description; they skip the join instead of
+    # crowding one partition under a null key.
+    named_rows = uncoded.where(complete)
+    nameless = uncoded.where(~complete | F.col("name_key").isNull())
+    cond = [named_rows[c].eqNullSafe(reference[c]) for c in DESCRIPTION]
+    j = named_rows.alias("u").join(reference.alias("r"), cond, "left")
     cands = F.coalesce(F.col("r.candidates"), F.lit(0)).cast("bigint")
-    named = F.col("u.name_key").isNotNull() & (F.col("u.name_key") != "")
-    status = F.when(~named, "no_name").when(cands == 0, "unmatched").when(cands == 1, "matched").otherwise("ambiguous")
+    status = F.when(cands == 0, "unmatched").when(cands == 1, "matched").otherwise("ambiguous")
     single = F.when(cands == 1, F.col("r.natural_key"))
-    return j.select(
-        F.col("u.source_system").alias("source_system"), F.col("u.sku").alias("sku"),
-        F.col("u.raw_code").alias("raw_code"), F.col("u.name").alias("name"), F.col("u.brand").alias("brand"),
-        F.col("u.size_value").alias("size_value"), F.col("u.size_uom").alias("size_uom"),
+    matched = j.select(
+        *[F.col(f"u.{c}").alias(c) for c in OUTPUT_ROW],
         status.alias("match_status"), cands.alias("candidates"),
         surrogate_key(single).alias("product_key"), single.alias("upc_gtin"),
     )
+    unnamed = nameless.select(
+        *OUTPUT_ROW, F.lit("no_name").alias("match_status"), F.lit(0).cast("bigint").alias("candidates"),
+        F.lit(None).cast("string").alias("product_key"), F.lit(None).cast("string").alias("upc_gtin"),
+    )
+    return matched.unionByName(unnamed)
