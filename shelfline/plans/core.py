@@ -92,9 +92,17 @@ def product_master_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.publish_view("v_product_master", "gold", "dim_product_master")
 
 
+def preview_relation(df: DataFrame, n: int = PREVIEW_ROWS, order_by: list[str] | None = None) -> DataFrame:
+    """A first page of any relation; ordered by ``order_by`` it is repeatable.
+
+    Ordering then limiting plans a per-partition top-n, never a full sort.
+    """
+    return (df.orderBy(*order_by) if order_by else df).limit(n)
+
+
 def preview_product_master(spark: SparkSession, data_dir: str, n: int = PREVIEW_ROWS) -> DataFrame:
-    """The first n master rows by surrogate key: a top-n that never sorts the whole table."""
-    return product_master_plan(spark, data_dir).orderBy("product_key").limit(n)
+    """The first n master rows by surrogate key."""
+    return preview_relation(product_master_plan(spark, data_dir), n, ["product_key"])
 
 
 def product_master_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
