@@ -20,11 +20,22 @@ JOB_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128MB",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256MB",
+    "spark.sql.files.maxPartitionBytes": "256MB",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
 
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = 128 << 20, floor: int = 8) -> int:
+    """Initial shuffle width for an input size: about one target-sized partition per
+    128 MB of input, which AQE then coalesces at run time; for 100 TB this gives
+    roughly 800,000, so clusters usually cap it near their total task slots times
+    a small factor and let AQE split skew."""
+    return max(floor, -(-input_bytes // target_bytes))
+
+
 def get_session(master: str | None = None, shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     builder = SparkSession.builder.appName("shelfline")
     if master:
