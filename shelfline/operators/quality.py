@@ -155,12 +155,28 @@ def run_check_suite(spark: SparkSession, relations: dict[str, DataFrame], checks
 
 
 def failure_rows(relations: dict[str, DataFrame], checks: list[Check]) -> DataFrame:
-    """Every offending row of every check as (check_id, row as JSON text)."""
-    out = None
+    """Every offending row of every check as (check_id, row as JSON text).
+
+    Row-level checks of one relation share a single scan: each row is
+    tagged with the ids of all row-level checks it fails and emitted once
+    per failed check. The other kinds contribute their violation rows.
+    """
+    parts: list[DataFrame] = []
+    by_relation: dict[str, list[Check]] = {}
     for chk in checks:
-        v = violations(relations, chk)
-        rows = v.select(F.lit(chk.check_id).alias("check_id"), F.to_json(F.struct(*v.columns)).alias("row"))
-        out = rows if out is None else out.unionByName(rows)
+        if chk.kind in ROW_KINDS:
+            by_relation.setdefault(chk.relation, []).append(chk)
+        else:
+            v = violations(relations, chk)
+            parts.append(v.select(F.lit(chk.check_id).alias("check_id"), F.to_json(F.struct(*v.columns)).alias("row")))
+    for rel, group in by_relation.items():
+        df = relations[rel]
+        failed = F.filter(F.array(*[F.when(row_violation(c), F.lit(c.check_id)) for c in group]), lambda x: x.isNotNull())
+        tagged = df.select(failed.alias("__failed"), F.struct(*df.columns).alias("__row")).where(F.size("__failed") > 0)
+        parts.append(tagged.select(F.explode("__failed").alias("check_id"), F.to_json("__row").alias("row")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
     return out
 
 

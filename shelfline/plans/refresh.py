@@ -21,7 +21,7 @@ from shelfline.operators.quality import CheckFailed, failure_rows, report_from_f
 from shelfline.plans.checks import DECLARED_CHECKS, check_report
 from shelfline.plans.core import product_master_plan
 from shelfline.sources.layers import LayerStore
-from shelfline.sources.tables import FEEDS, fresh_folder, read_feeds
+from shelfline.sources.tables import FEEDS, checkpoint_root, fresh_folder, read_feeds
 
 STRICT = "strict"
 REPORT_ONLY = "report_only"
@@ -151,10 +151,26 @@ def restart_refresh_after_stop(spark: SparkSession, data_dir: str, stop_after: s
 
 
 def run_check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All declared checks over the raw feeds and the lazily built layers."""
+    """All declared checks over the raw feeds and the layers built from them.
+
+    The derived layers (keys, attributes, prices, master) are each checked
+    by several checks; they are built once and cut from their lineage with
+    a reliable checkpoint, so the feeds are read once for all of them
+    instead of once per check. Raw feeds and staging projections stay lazy
+    scans. The master also stands for its view.
+    """
+    from shelfline.operators import pricing as price_ops
     from shelfline.plans.core import build
 
-    return check_report(spark, build(spark, data_dir).relations())
+    checkpoint_root(spark)
+    b = build(spark, data_dir)
+    rel = b.relations()
+    rel["s_product_keys"] = b.s_product_keys.checkpoint(eager=True)
+    rel["s_product_attributes"] = b.s_product_attributes.checkpoint(eager=True)
+    rel["s_product_pricing"] = b.s_product_pricing.checkpoint(eager=True)
+    master = price_ops.product_master(rel["s_product_attributes"], rel["s_product_pricing"], b.run)
+    rel["dim_product_master"] = rel["v_product_master"] = master.checkpoint(eager=True)
+    return check_report(spark, rel)
 
 
 def write_schema_guarded(spark: SparkSession, data_dir: str) -> DataFrame:
