@@ -436,3 +436,31 @@ def sample_rows(master: DataFrame, fraction: float = 0.01, seed: int = 17) -> Da
         "product_key", "upc_gtin", "product_name", "data_quality_status"
     )
 
+
+
+def stale_skus(feeds: dict[str, DataFrame], max_silent_days: int = 7) -> DataFrame:
+    """Catalog skus not exported for more than ``max_silent_days`` before their feed's last delivery.
+
+    Per source and sku the newest export is compared with the feed's newest
+    export day; both are single aggregations, joined on the source tag only
+    (three rows on the feed side).
+    """
+    parts = []
+    for t in CATALOGS:
+        parts.append(feeds[t].select(
+            F.lit(FEED_SOURCE[t]).alias("source_system"), F.col(SKU_COLUMNS[t]).alias("sku"), "extracted_at"
+        ))
+    rows = _union(parts)
+    per_sku = rows.groupBy("source_system", "sku").agg(F.max("extracted_at").alias("last_extracted_at"))
+    per_feed = per_sku.groupBy("source_system").agg(F.max("last_extracted_at").alias("feed_last_extracted_at"))
+    silent = F.datediff(F.to_date("feed_last_extracted_at"), F.to_date("last_extracted_at"))
+    return per_sku.join(per_feed, "source_system").select(
+        "source_system", "sku", "last_extracted_at", "feed_last_extracted_at", silent.alias("days_silent")
+    ).where(F.col("days_silent") > max_silent_days)
+
+
+def active_without_price(master: DataFrame) -> DataFrame:
+    """Products the master marks active that carry no current store or web price."""
+    return master.where(F.col("is_active") & F.col("price_store").isNull() & F.col("price_ecom").isNull()).select(
+        "product_key", "upc_gtin", "product_name", "brand", "category", "source_count"
+    )

@@ -330,3 +330,22 @@ FROM k u LEFT JOIN ref r
  AND u.size_uom IS NOT DISTINCT FROM r.size_uom
 WHERE u.uncoded
 """
+
+STALE_SKUS_SQL = """
+WITH r AS (SELECT 'pos' AS source_system, pos_sku AS sku, extracted_at FROM pos_item
+           UNION ALL SELECT 'ecom', ecom_sku, extracted_at FROM ecom_catalog
+           UNION ALL SELECT 'supplier', supplier_sku, extracted_at FROM supplier_catalog),
+s AS (SELECT source_system, sku, max(extracted_at) AS last_extracted_at FROM r GROUP BY ALL),
+f AS (SELECT source_system, max(last_extracted_at) AS feed_last_extracted_at FROM s GROUP BY ALL)
+SELECT s.source_system, s.sku, s.last_extracted_at, f.feed_last_extracted_at,
+       CAST(date_diff('day', CAST(s.last_extracted_at AT TIME ZONE 'UTC' AS DATE),
+                      CAST(f.feed_last_extracted_at AT TIME ZONE 'UTC' AS DATE)) AS INTEGER) AS days_silent
+FROM s JOIN f USING (source_system)
+WHERE date_diff('day', CAST(s.last_extracted_at AT TIME ZONE 'UTC' AS DATE),
+                CAST(f.feed_last_extracted_at AT TIME ZONE 'UTC' AS DATE)) > 7
+"""
+
+ACTIVE_WITHOUT_PRICE_SQL = _LAYERS + """
+SELECT product_key, upc_gtin, product_name, brand, category, source_count
+FROM dim_product_master WHERE is_active AND price_store IS NULL AND price_ecom IS NULL
+"""

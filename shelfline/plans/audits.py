@@ -209,3 +209,13 @@ def match_uncoded_records(spark: SparkSession, data_dir: str) -> DataFrame:
     from shelfline.operators.matching import match_uncoded
 
     return match_uncoded(build(spark, data_dir).staged_catalogs)
+
+
+def stale_catalog_skus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Skus not exported for more than a week before their catalog's last delivery: likely delisted."""
+    return audit.stale_skus(read_feeds(spark, data_dir, audit.CATALOGS))
+
+
+def active_without_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active master products with no current store or web price: gaps in the price feed."""
+    return audit.active_without_price(product_master_plan(spark, data_dir))

@@ -36,6 +36,8 @@ CASES = [
     ("price_variance_by_category", sql.PRICE_VARIANCE_BY_CATEGORY_SQL),
     ("inactive_with_current_price", sql.INACTIVE_WITH_PRICE_SQL),
     ("quarantine_price_rows", sql.QUARANTINE_SQL),
+    ("stale_catalog_skus", sql.STALE_SKUS_SQL),
+    ("active_without_price", sql.ACTIVE_WITHOUT_PRICE_SQL),
 ]
 
 
