@@ -83,3 +83,26 @@ def test_staged_price_stream_appends_each_row_once(spark):
     assert staged.count() == sum(len(b) for b in BATCHES)
     assert staged.where(F.col("loaded_at").isNull()).count() == 0
     assert {r.channel for r in staged.collect()} == {"store", "ecom", "Wholesale"}
+
+
+def test_upsert_log_compaction(spark):
+    root = tempfile.mkdtemp(prefix="log-")
+    log = UpsertLog(spark, root, ["k"])
+    log(spark.createDataFrame([("a", 1), ("b", 1), (None, 1)], "k string, v int"), 0)
+    log(spark.createDataFrame([("a", 2)], "k string, v int"), 1)
+    assert log.compact() == 1
+    log(spark.createDataFrame([("b", 3)], "k string, v int"), 2)
+    got = {r.k: r.v for r in log.latest().collect()}
+    assert got == {"a": 2, "b": 3, None: 1}
+    log(spark.createDataFrame([("b", 3)], "k string, v int"), 2)
+    assert {r.k: r.v for r in log.latest().collect()} == got
+
+
+def test_upsert_log_compacts_every_n_batches(spark):
+    root = tempfile.mkdtemp(prefix="log-")
+    log = UpsertLog(spark, root, ["k"], compact_every=2)
+    for i in range(5):
+        log(spark.createDataFrame([("a", i), (f"k{i}", i)], "k string, v int"), i)
+    assert os.path.isdir(os.path.join(root, "_base", "upto=4"))
+    got = {r.k: r.v for r in log.latest().collect()}
+    assert got == {"a": 4, **{f"k{i}": i for i in range(5)}}
