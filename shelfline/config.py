@@ -88,7 +88,7 @@ FIXED_RUN_CONTEXT = RunContext(
 class Preset:
     """Rule variant applied by staging, key building and survivorship.
 
-    ``as_written`` reproduces the original pipeline, quirks included:
+    ``as_written`` keeps the established product rules, quirks included:
     the exact status ``ACTIVE`` and case unit ``UNIT`` are blanked to null,
     ids are de-duplicated before trimming, and catalog rows match keys on
     their untrimmed id. ``corrected`` trims ids in staging, keeps both
