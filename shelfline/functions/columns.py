@@ -131,3 +131,9 @@ def utc_timestamp(dt) -> Column:
         dt = dt.astimezone(timezone.utc).replace(tzinfo=None)
     micros = calendar.timegm(dt.timetuple()) * 1_000_000 + dt.microsecond
     return F.timestamp_micros(F.lit(micros))
+
+
+def utc_date(ts: str | Column) -> Column:
+    """Calendar date of an instant in UTC, whatever the session time zone."""
+    micros_per_day = 86_400_000_000
+    return F.date_from_unix_date(F.floor(F.unix_micros(col_(ts)) / micros_per_day).cast("int"))

@@ -24,6 +24,7 @@ from shelfline.functions.columns import (
     is_twelve_digits,
     name_key,
     surrogate_key,
+    utc_date,
 )
 from shelfline.operators.intervals import bit_sums, covered_month_mask, validity_conflicts
 
@@ -59,7 +60,7 @@ def rowcount_variance(feeds: dict[str, DataFrame], pct: float = MAX_ROWCOUNT_VAR
     collected.
     """
     days = _union([
-        feeds[t].select(F.lit(t).alias("feed"), F.to_date(F.col("extracted_at")).alias("delivery_date"))
+        feeds[t].select(F.lit(t).alias("feed"), utc_date("extracted_at").alias("delivery_date"))
         for t in CATALOGS
     ])
     counts = days.groupBy("feed", "delivery_date").agg(F.count(F.lit(1)).alias("row_count"))
@@ -453,7 +454,7 @@ def stale_skus(feeds: dict[str, DataFrame], max_silent_days: int = 7) -> DataFra
     rows = _union(parts)
     per_sku = rows.groupBy("source_system", "sku").agg(F.max("extracted_at").alias("last_extracted_at"))
     per_feed = per_sku.groupBy("source_system").agg(F.max("last_extracted_at").alias("feed_last_extracted_at"))
-    silent = F.datediff(F.to_date("feed_last_extracted_at"), F.to_date("last_extracted_at"))
+    silent = F.datediff(utc_date("feed_last_extracted_at"), utc_date("last_extracted_at"))
     return per_sku.join(per_feed, "source_system").select(
         "source_system", "sku", "last_extracted_at", "feed_last_extracted_at", silent.alias("days_silent")
     ).where(F.col("days_silent") > max_silent_days)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfline.config import AS_WRITTEN, ATTRIBUTES, ECOM, FIXED_RUN_CONTEXT, POS, SUPPLIER, RunContext
-from shelfline.functions.columns import surrogate_key, trim_spaces
+from shelfline.functions.columns import surrogate_key, trim_spaces, utc_date
 from shelfline.operators import cleanse
 from shelfline.operators.survivorship import active_flag, keyed_records, priority_aggregates, source_mask, surviving_value
 from shelfline.plans.build import MasterBuild
@@ -29,7 +29,7 @@ SNAPSHOT_COLUMNS = ["source_system", "sku", "code", "name", "brand", "status", "
 
 
 def delivery_day() -> F.Column:
-    return F.to_date(F.col("extracted_at"))
+    return utc_date("extracted_at")
 
 
 def delivery_days(catalogs: dict[str, DataFrame]) -> list[date]:

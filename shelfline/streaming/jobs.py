@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from shelfline.config import AS_WRITTEN, ECOM, POS, STORE, SUPPLIER, WEB
-from shelfline.functions.columns import canonical_channel, is_twelve_digits, surrogate_key, trim_spaces
+from shelfline.functions.columns import canonical_channel, is_twelve_digits, surrogate_key, trim_spaces, utc_date
 from shelfline.operators import cleanse
 from shelfline.operators.pricing import best_price, completeness_grade, price_variance_pct
 from shelfline.operators.survivorship import (
@@ -145,7 +145,7 @@ def price_records_per_day_stream(spark: SparkSession, prices: DataFrame, out: st
     without a distinct aggregate, which streaming does not support.
     """
     agg = prices.select(
-        F.to_date("received_at").alias("received_date"),
+        utc_date("received_at").alias("received_date"),
         canonical_channel("channel").alias("channel"),
         F.col("product_upc").alias("code"),
     ).groupBy("received_date", "channel", "code").agg(F.count(F.lit(1)).cast("bigint").alias("records"))
