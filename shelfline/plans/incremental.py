@@ -3,9 +3,9 @@
 A delivery is the set of catalog rows exported on one UTC day. Jobs here
 merge deliveries into stored tables and record merged days in a ledger, so
 a rerun or a restart skips what is done and re-merging a day changes
-nothing. Each merge cuts lineage with ``DataFrame.checkpoint`` before it
-replaces the stored table, so a table is never overwritten while a plan
-still reads it.
+nothing. Each merge writes a new version folder of its table and never
+overwrites the version it reads; the ledger records which version is
+current.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from shelfline.operators import cleanse
 from shelfline.operators.survivorship import active_flag, keyed_records, priority_aggregates, source_mask, surviving_value
 from shelfline.plans.build import MasterBuild
 from shelfline.sources.layers import LayerStore
-from shelfline.sources.tables import checkpoint_root, fresh_folder, read_feeds
+from shelfline.sources.tables import fresh_folder, read_feeds
 
 CATALOG_FEEDS = {"pos_item": (POS, "pos_sku", "upc", "name"), "ecom_catalog": (ECOM, "ecom_sku", "gtin", "title"),
                  "supplier_catalog": (SUPPLIER, "supplier_sku", "gtin", "description")}
@@ -68,27 +68,46 @@ def catalog_rows_as_snapshot(catalogs: dict[str, DataFrame]) -> DataFrame:
 
 
 class DeliveryLedger:
-    """Delivery days already merged into a stored table."""
+    """Delivery days merged into a versioned table, and the table version each merge wrote.
+
+    A merge writes a new version folder of its table and then records its
+    days with that version here; the ledger write is the commit point, so a
+    merge stopped before it is simply redone under the same version number.
+    """
 
     def __init__(self, store: LayerStore, name: str):
         self.store = store
         self.name = name
+        self._cached: list | None = None
+
+    def _rows(self) -> list:
+        """Ledger rows (one per merged day, bounded by the calendar), read once per ledger object."""
+        if self._cached is None:
+            exists = self.store.exists("audit", self.name)
+            self._cached = self.store.read("audit", self.name).collect() if exists else []
+        return self._cached
 
     def done(self) -> set[date]:
-        if not self.store.exists("audit", self.name):
-            return set()
-        return {r.day for r in self.store.read("audit", self.name).collect()}
+        return {r.day for r in self._rows()}
+
+    def current_version(self) -> int | None:
+        versions = [r.version for r in self._rows()]
+        return max(versions) if versions else None
 
-    def record(self, days: set[date]) -> None:
-        spark = self.store.spark
-        all_days = sorted(self.done() | set(days))
-        df = spark.createDataFrame([(d,) for d in all_days], "day date")
-        self.store.write(df.coalesce(1).checkpoint(), "audit", self.name)
+    def record(self, days: set[date], version: int) -> None:
+        rows = [(r.day, r.version) for r in self._rows()] + [(d, version) for d in sorted(days)]
+        df = self.store.spark.createDataFrame(rows, "day date, version int")
+        self.store.write(df.coalesce(1), "audit", self.name)
+        self._cached = None
 
 
-def _replace(store: LayerStore, df: DataFrame, layer: str, name: str) -> DataFrame:
-    checkpoint_root(store.spark)
-    return store.write(df.checkpoint(eager=True), layer, name)
+def _version_name(name: str, version: int) -> str:
+    return f"{name}/_v={version}"
+
+
+def read_current(store: LayerStore, ledger: DeliveryLedger, layer: str, name: str) -> DataFrame | None:
+    version = ledger.current_version()
+    return None if version is None else store.read(layer, _version_name(name, version))
 
 
 def merge_snapshot_deliveries(store: LayerStore, catalogs: dict[str, DataFrame], days: list[date]) -> DataFrame:
@@ -97,11 +116,13 @@ def merge_snapshot_deliveries(store: LayerStore, catalogs: dict[str, DataFrame],
     pending = sorted(set(days) - ledger.done())
     if pending:
         rows = catalog_rows_as_snapshot(catalogs).where(delivery_day().isin(pending))
-        if store.exists("silver", "catalog_snapshot"):
-            rows = store.read("silver", "catalog_snapshot").unionByName(rows)
-        _replace(store, latest_rows(rows, ["source_system", "sku"]), "silver", "catalog_snapshot")
-        ledger.record(set(pending))
-    return store.read("silver", "catalog_snapshot")
+        current = read_current(store, ledger, "silver", "catalog_snapshot")
+        if current is not None:
+            rows = current.unionByName(rows)
+        version = (ledger.current_version() or 0) + 1
+        store.write(latest_rows(rows, ["source_system", "sku"]), "silver", _version_name("catalog_snapshot", version))
+        ledger.record(set(pending), version)
+    return read_current(store, ledger, "silver", "catalog_snapshot")
 
 
 def weekly_batches(days: list[date]) -> list[list[date]]:
@@ -121,7 +142,9 @@ def upsert_catalog_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     # Re-merging a delivery already merged is absorbed.
     if batches:
         merge_snapshot_deliveries(store, catalogs, batches[0])
-    return store.read("silver", "catalog_snapshot").select(*SNAPSHOT_COLUMNS)
+    return read_current(store, DeliveryLedger(store, "snapshot_deliveries"), "silver", "catalog_snapshot").select(
+        *SNAPSHOT_COLUMNS
+    )
 
 
 def latest_catalog_versions(catalogs: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -207,7 +230,7 @@ def merge_master_deliveries(store: LayerStore, feeds: dict[str, DataFrame], days
     ledger = DeliveryLedger(store, "master_deliveries")
     pending = sorted(set(days) - ledger.done())
     if not pending:
-        return store.read("gold", "dim_product_master")
+        return read_current(store, ledger, "gold", "dim_product_master")
     upto = pending[-1]
     so_far = {f: feeds[f].where(delivery_day() <= F.lit(upto)) for f in CATALOG_FEEDS}
     touched = None
@@ -222,12 +245,13 @@ def merge_master_deliveries(store: LayerStore, feeds: dict[str, DataFrame], days
         restricted[feed] = df.join(touched, trim_spaces(df[code]) == touched["k"], "left_semi")
     prices = feeds["pricing"].join(touched, feeds["pricing"]["product_upc"] == touched["k"], "left_semi")
     fresh = MasterBuild({**restricted, "pricing": prices}, run).dim_product_master
-    if store.exists("gold", "dim_product_master"):
-        old = store.read("gold", "dim_product_master")
+    old = read_current(store, ledger, "gold", "dim_product_master")
+    if old is not None:
         kept = old.join(fresh.select("product_key"), "product_key", "left_anti")
         fresh = kept.unionByName(fresh)
-    out = _replace(store, fresh, "gold", "dim_product_master")
-    ledger.record(set(pending))
+    version = (ledger.current_version() or 0) + 1
+    out = store.write(fresh, "gold", _version_name("dim_product_master", version))
+    ledger.record(set(pending), version)
     return out
 
 
@@ -240,5 +264,5 @@ def upsert_master_by_delivery(spark: SparkSession, data_dir: str, run: RunContex
         merge_master_deliveries(store, feeds, batch, run)
     if batches:
         merge_master_deliveries(store, feeds, batches[-1], run)
-    return store.read("gold", "dim_product_master")
+    return read_current(store, DeliveryLedger(store, "master_deliveries"), "gold", "dim_product_master")
 
