@@ -95,19 +95,24 @@ def column_type_fit(feeds: dict[str, DataFrame]) -> DataFrame:
 
 
 def duplicate_skus(feeds: dict[str, DataFrame]) -> DataFrame:
-    """Skus carried by two or more rows, with distinct full rows and distinct codes."""
+    """Skus carried by two or more rows, with distinct full rows and distinct codes.
+
+    Rows are first counted per distinct full row (one shuffle of whole rows,
+    combined map-side), then the much smaller per-row counts are summed per
+    sku, so whole rows are never expanded once per distinct count.
+    """
     parts = []
     for t in CATALOGS:
         df = feeds[t]
+        sku, code = SKU_COLUMNS[t], FEED_CODES[t]
+        per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
         parts.append(
-            df.groupBy(F.col(SKU_COLUMNS[t]).alias("sku")).agg(
-                F.count(F.lit(1)).alias("row_count"),
-                F.count_distinct(F.struct(*df.columns)).alias("distinct_rows"),
-                F.count_distinct(FEED_CODES[t]).alias("distinct_codes"),
+            per_row.groupBy(F.col(sku).alias("sku")).agg(
+                F.sum("__n").cast("bigint").alias("row_count"),
+                F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),
+                F.count_distinct(code).cast("bigint").alias("distinct_codes"),
             ).where("row_count >= 2").select(
-                F.lit(FEED_SOURCE[t]).alias("source_system"), "sku",
-                F.col("row_count").cast("bigint"), F.col("distinct_rows").cast("bigint"),
-                F.col("distinct_codes").cast("bigint"),
+                F.lit(FEED_SOURCE[t]).alias("source_system"), "sku", "row_count", "distinct_rows", "distinct_codes"
             )
         )
     return _union(parts)
