@@ -242,16 +242,20 @@ def duplicate_descriptions(master: DataFrame) -> DataFrame:
 def brand_conflicts(records: DataFrame) -> DataFrame:
     """Products whose matched catalog rows disagree on brand key, with the surviving brand.
 
-    ``records`` are keyed records (see survivorship); the surviving brand is
-    settled in the same aggregation, so no join back to the attributes.
+    ``records`` are keyed records (see survivorship). Rows are first reduced
+    to one row per product, source and brand key holding that group's
+    greatest brand, so the distinct counts run over those few rows rather
+    than over every catalog row; the surviving brand is settled in the same
+    pass, so there is no join back to the attributes.
     """
     m = F.col("matched")
-    k = F.when(m, brand_key("brand"))
-    src_with_brand = F.when(k.isNotNull(), F.col("source_system"))
-    surviving = F.coalesce(*[F.max(F.when(m & (F.col("source_system") == s), F.col("brand"))) for s in (ECOM, POS, SUPPLIER)])
-    out = records.groupBy("natural_key").agg(
-        F.count_distinct(k).cast("bigint").alias("brand_keys"),
-        F.count_distinct(src_with_brand).cast("bigint").alias("sources_with_brand"),
+    per_key = records.groupBy(
+        "natural_key", "source_system", F.when(m, brand_key("brand")).alias("bk")
+    ).agg(F.max(F.when(m, F.col("brand"))).alias("b"))
+    surviving = F.coalesce(*[F.max(F.when(F.col("source_system") == s, F.col("b"))) for s in (ECOM, POS, SUPPLIER)])
+    out = per_key.groupBy("natural_key").agg(
+        F.count_distinct("bk").cast("bigint").alias("brand_keys"),
+        F.count_distinct(F.when(F.col("bk").isNotNull(), F.col("source_system"))).cast("bigint").alias("sources_with_brand"),
         surviving.alias("surviving_brand"),
     ).where("brand_keys >= 2")
     return out.select(
