@@ -144,13 +144,18 @@ def staged_channel_rows(pricing: DataFrame) -> DataFrame:
 
 
 def duplicate_current(pricing: DataFrame) -> DataFrame:
-    """Code and channel pairs with two or more distinct current rows."""
+    """Code and channel pairs with two or more distinct current rows.
+
+    Distinct rows are counted per price first, so the per-pair counts need
+    no distinct aggregate.
+    """
     rows = staged_channel_rows(pricing).where(
         F.col("current") & F.col("product_upc").isNotNull() & F.col("channel").isNotNull()
     ).distinct()
-    return rows.groupBy("product_upc", "channel").agg(
-        F.count(F.lit(1)).cast("bigint").alias("current_rows"),
-        F.count_distinct("price").cast("bigint").alias("distinct_prices"),
+    per_price = rows.groupBy("product_upc", "channel", "price").agg(F.count(F.lit(1)).alias("__n"))
+    return per_price.groupBy("product_upc", "channel").agg(
+        F.sum("__n").cast("bigint").alias("current_rows"),
+        F.count("price").cast("bigint").alias("distinct_prices"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
     ).where("current_rows >= 2")
@@ -193,12 +198,18 @@ def standardized_codes(feeds: dict[str, DataFrame]) -> DataFrame:
 
 
 def standardized_keys(feeds: dict[str, DataFrame]) -> DataFrame:
-    """Key registry on 14-digit codes with the raw variants and sources behind each."""
+    """Key registry on 14-digit codes with the raw variants and sources behind each.
+
+    Raw variants are counted over distinct (14-digit code, raw code) pairs
+    and sources as a bit mask, so no distinct aggregate expands the rows.
+    """
     codes = tagged_codes(feeds, CATALOGS).select("source_system", "code", gtin14("code").alias("g"))
-    pairs = codes.where(F.col("g").isNotNull()).select("g", "code", "source_system").distinct()
+    src = F.col("source_system")
+    bit = F.when(src == POS, 1).when(src == ECOM, 2).when(src == SUPPLIER, 4)
+    pairs = codes.where(F.col("g").isNotNull()).groupBy("g", "code").agg(F.bit_or(bit).alias("__m"))
     return pairs.groupBy(F.col("g").alias("natural_key")).agg(
-        F.count_distinct("code").cast("bigint").alias("raw_variants"),
-        F.count_distinct("source_system").cast("bigint").alias("sources"),
+        F.count(F.lit(1)).cast("bigint").alias("raw_variants"),
+        F.bit_count(F.bit_or("__m")).cast("bigint").alias("sources"),
     ).select("natural_key", surrogate_key("natural_key").alias("product_key"), "raw_variants", "sources")
 
 
