@@ -289,19 +289,31 @@ def supplier_coverage(staged_supplier: DataFrame, pos: DataFrame, ecom: DataFram
     """Per supplier name: offers, skus, codes, codes also sold in store or online, case codes.
 
     Offers are first reduced to distinct (supplier, sku, code) with their
-    row counts, so repeats never cross the join with the sold codes.
+    row counts, so repeats never cross the join with the sold codes. Code
+    counts come from one row per (supplier, code) and sku counts from one
+    row per (supplier, sku); the two per-supplier results are joined on the
+    supplier name (null is a supplier of its own).
     """
     offers = staged_supplier.groupBy("supplier_name", "supplier_sku", "gtin").agg(F.count(F.lit(1)).alias("n"))
     sold = pos.select(F.col("upc").alias("c")).unionByName(ecom.select(F.col("gtin").alias("c")))
     sold = sold.where(F.col("c").isNotNull()).distinct().withColumn("sold", F.lit(True))
-    flagged = offers.join(sold, offers["gtin"] == sold["c"], "left")
+    per_code = offers.where(F.col("gtin").isNotNull()).select("supplier_name", "gtin").distinct()
+    per_code = per_code.join(sold, per_code["gtin"] == sold["c"], "left")
     case = F.col("gtin").rlike(r"^[1-9][0-9]{13}\z")
-    return flagged.groupBy("supplier_name").agg(
-        F.sum("n").cast("bigint").alias("offers"),
-        F.count_distinct("supplier_sku").cast("bigint").alias("skus"),
-        F.count_distinct("gtin").cast("bigint").alias("codes"),
-        F.count_distinct(F.when(F.col("sold"), F.col("gtin"))).cast("bigint").alias("codes_sold"),
-        F.count_distinct(F.when(case, F.col("gtin"))).cast("bigint").alias("case_codes"),
+    codes = per_code.groupBy("supplier_name").agg(
+        F.count(F.lit(1)).cast("bigint").alias("codes"),
+        F.count_if(F.coalesce(F.col("sold"), F.lit(False))).cast("bigint").alias("codes_sold"),
+        F.count_if(case).cast("bigint").alias("case_codes"),
+    )
+    skus = offers.groupBy("supplier_name", "supplier_sku").agg(F.sum("n").alias("n")).groupBy("supplier_name").agg(
+        F.sum("n").cast("bigint").alias("offers"), F.count(F.lit(1)).cast("bigint").alias("skus"),
+    )
+    j = skus.join(codes, skus["supplier_name"].eqNullSafe(codes["supplier_name"]), "left")
+    zero = F.lit(0).cast("bigint")
+    return j.select(
+        skus["supplier_name"], "offers", "skus",
+        F.coalesce("codes", zero).alias("codes"), F.coalesce("codes_sold", zero).alias("codes_sold"),
+        F.coalesce("case_codes", zero).alias("case_codes"),
     )
 
 
