@@ -1,12 +1,8 @@
 """Linking product codes that one catalog sku carried over time.
 
-Codes and skus form a bipartite graph; its connected components group the
-codes of one item across re-coding. Components are found by min-label
-propagation: every code starts with itself as label, each sku takes the
-smallest label of its codes, each code the smallest label of its skus, until
-no label shrinks. Each round is two joins and two partially pre-aggregated
-groupings; lineage is cut with ``checkpoint`` every round, and only the
-count of changed labels reaches the driver.
+The codes of one sku form a star around its smallest code; the connected
+components of all stars group the codes of one item across re-coding.
+Lineage is cut with ``checkpoint`` every round.
 """
 
 from __future__ import annotations
@@ -34,23 +30,53 @@ def code_edges(catalogs: dict[str, DataFrame]) -> DataFrame:
     return out.distinct()
 
 
-def code_components(catalogs: dict[str, DataFrame], max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node, component`` for every node of an undirected graph of ``src, dst`` links.
+
+    ``component`` is the smallest node reachable. Each round first hangs every
+    node under the smallest neighbour of its neighbour, then under its own
+    smallest neighbour ("large star" and "small star"), so the depth of a
+    chain shrinks by a constant factor and the rounds grow with the logarithm
+    of the size. It ends when the links no longer change; only their count and
+    checksum reach the driver. Null ends and links to itself are ignored, so a
+    node without another link has no row.
+    """
+    checkpoint_root(edges.sparkSession)
+    links = (
+        edges.where("src <> dst")
+        .select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("low"))
+        .distinct()
+        .checkpoint()
+    )
+    seen = None
+    while True:
+        state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "low").cast("decimal(38,0)"))).first()
+        if state == seen:
+            return links.select("node", F.col("low").alias("component")).union(links.select("low", "low")).distinct()
+        seen = state
+        lowest = links.groupBy("node").agg(F.min("low").alias("lowest"))
+        links = links.join(lowest.withColumnRenamed("node", "low"), "low", "left").select(
+            "node", F.coalesce("lowest", "low").alias("low")
+        )
+        lowest = links.groupBy("node").agg(F.min("low").alias("lowest"))
+        links = (
+            links.join(lowest, "node")
+            .select(F.when(F.col("low") == F.col("lowest"), F.col("node")).otherwise(F.col("low")).alias("node"),
+                    F.col("lowest").alias("low"))
+            .distinct()
+            .checkpoint()
+        )
+
+
+def code_components(catalogs: dict[str, DataFrame]) -> DataFrame:
     """One row per code: the smallest code of its component and the component's size."""
-    spark = next(iter(catalogs.values())).sparkSession
-    checkpoint_root(spark)
-    edges = code_edges(catalogs).checkpoint()
-    labels = edges.select("code").distinct().withColumn("label", F.col("code")).checkpoint()
-    for _ in range(max_rounds):
-        node_label = edges.join(labels, "code").groupBy("node").agg(F.min("label").alias("label"))
-        code_label = edges.join(node_label, "node").groupBy("code").agg(F.min("label").alias("new"))
-        step = labels.join(code_label, "code", "left").select(
-            "code", F.col("label").alias("old"), F.least(F.col("label"), F.coalesce("new", "label")).alias("label")
-        ).checkpoint()
-        changed = step.where(F.col("label") < F.col("old")).limit(1).count()
-        labels = step.select("code", "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("bigint").alias("component_size"))
-    return labels.join(sizes, "label").select("code", F.col("label").alias("component_id"), "component_size")
+    links = code_edges(catalogs)
+    first = links.groupBy("node").agg(F.min("code").alias("src"))
+    linked = connected_components(links.join(first, "node").select("src", F.col("code").alias("dst")))
+    labels = (
+        links.select("code").distinct()
+        .join(linked.withColumnRenamed("node", "code"), "code", "left")
+        .select("code", F.coalesce("component", "code").alias("component_id"))
+    )
+    sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).cast("bigint").alias("component_size"))
+    return labels.join(sizes, "component_id").select("code", "component_id", "component_size")

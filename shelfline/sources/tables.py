@@ -2,8 +2,7 @@
 
 The raw feeds are Parquet tables named after the feed inside one folder.
 Storage for written layers and checkpoints comes from the session: the
-shared folder named by ``spark.checkpoint.dir`` when the cluster sets one,
-else the session's warehouse folder.
+shared folder named by ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -25,34 +24,40 @@ def read_feeds(spark: SparkSession, data_dir: str, names=FEEDS) -> dict[str, Dat
     return {n: read_table(spark, data_dir, n) for n in names}
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session.
+def storage_root(spark: SparkSession) -> str:
+    """The shared folder for tables and checkpoints that jobs write without a target.
 
-    Uses ``spark.checkpoint.dir`` when the cluster names one; only when it is
-    unset does it fall back to a folder under the session warehouse and set
-    it, so ``DataFrame.checkpoint`` has a shared home.
+    It is the folder ``spark.checkpoint.dir`` names. Only a local session may
+    leave it unset and then uses its warehouse folder; on a cluster that
+    folder may be local to each machine, so an unset one is an error.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
     conf = spark.conf.get("spark.checkpoint.dir", None)
-    if not conf:
-        conf = os.path.join(warehouse_root(spark), "_checkpoints")
-    sc.setCheckpointDir(conf)
-    return sc.getCheckpointDir() or conf
-
+    if conf:
+        return conf
+    if spark.sparkContext.master.split("[")[0] != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors and the driver share")
+    return os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_work")
 
-def warehouse_root(spark: SparkSession) -> str:
-    return spark.conf.get("spark.sql.warehouse.dir")
 
-
-def storage_root(spark: SparkSession) -> str:
-    """Where jobs without an explicit target keep their tables."""
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    return conf if conf else warehouse_root(spark)
+def checkpoint_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder, set below the storage root only when it is unset."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(os.path.join(storage_root(spark), "_checkpoints"))
+    return sc.getCheckpointDir()
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the storage root for one run of a job."""
     return os.path.join(storage_root(spark), "shelfline", purpose, uuid.uuid4().hex)
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """The rows written once to a new shared Parquet folder and read back.
+
+    Cuts lineage: later jobs read the files, so a lost executor costs no
+    recomputation. The written schema is passed on, which keeps empty tables readable.
+    """
+    folder = fresh_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

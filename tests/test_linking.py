@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from shelfline.operators.linking import code_components
+from shelfline.operators.linking import code_components, connected_components
 from shelfline.plans import linked
 from shelfline.sources.tables import read_feeds
 
@@ -61,3 +61,13 @@ def test_long_chain_and_sources_kept_apart(spark):
            for r in code_components({"pos_item": pos, "ecom_catalog": ecom, "supplier_catalog": sup}).collect()}
     assert {c: out[c] for c in "abcdef"} == {c: ("a", 6) for c in "abcdef"}
     assert out["x"] == ("x", 2) and out["y"] == ("x", 2)
+
+
+def test_long_chain_settles_in_few_rounds(spark):
+    n = 1500
+    chain = spark.range(n).selectExpr("id * 7919 % 1500 AS src", "(id + 1) * 7919 % 1500 AS dst").where("dst <> 0")
+    before = spark.sparkContext.statusTracker().getJobIdsForGroup(None)
+    out = connected_components(chain).groupBy("component").count().collect()
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup(None)) - len(before)
+    assert [(r.component, r["count"]) for r in out] == [(0, n)]
+    assert jobs < 150
