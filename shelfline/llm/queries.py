@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.llm import language, line_quality, mixing, near_duplicates, packing, quality_rules, token_files, toxicity
+from shelfline.llm import (
+    fingerprints,
+    language,
+    licenses,
+    line_quality,
+    mixing,
+    near_duplicates,
+    packing,
+    quality_rules,
+    token_files,
+    toxicity,
+)
 from shelfline.llm.sample import id_remainder
 from shelfline.sources.tables import read_table
 
@@ -72,3 +83,32 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose five-word shingles are at least 85 percent alike."""
     return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"), percent=85)
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    found = licenses.license_notices(read_table(spark, data_dir, "documents"))
+    exact = F.filter("found", lambda m: m["exact"])
+    starts = F.flatten(F.transform(exact, lambda m: m["starts"]))
+    names = lambda matches: F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda m: m["label"]))), ",")
+    return found.select(
+        "doc_id", "n_words", F.size(starts).cast("long").alias("n_base"), F.array_min(starts).cast("long").alias("first_word"),
+        F.array_max(starts).cast("long").alias("last_word"), names(exact).alias("base_labels"), names(F.col("found")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("found", lambda m: m["share"])), F.lit(0.0)).alias("score"),
+    )
+
+
+def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and of a version whose second half comes from the next document."""
+    blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    docs = fingerprints.with_next_text(read_table(spark, data_dir, "documents"), blocks)
+    n = F.length("text")
+    half = F.floor(n / 2).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), n - half), F.substring("next_text", F.lit(1), half))
+    texts = docs.withColumns({"n_chars": n.cast("long"), "edited": edited})
+    found = fingerprints.fingerprints(texts, ["text", "edited", "next_text"])
+    return found.select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), fingerprints.written(F.col("text_sketch")).alias("fingerprint"),
+        fingerprints.written(F.col("edited_sketch")).alias("edited_fingerprint"), fingerprints.likeness("text", "edited").alias("near_edited"),
+        fingerprints.likeness("text", "next_text").alias("near_next"),
+    )
