@@ -12,6 +12,13 @@ from pyspark.sql import DataFrame
 ROWS_AT_A_TIME = 512
 
 
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of the batches, at most ``ROWS_AT_A_TIME`` at once and never none."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS_AT_A_TIME):
+            yield batch.slice(start, ROWS_AT_A_TIME)
+
+
 def map_rows(df: DataFrame, columns: list[str], function: Callable[..., dict], schema: str) -> DataFrame:
     """Apply ``function`` to the values of ``columns`` in slices and return the columns it names.
 
@@ -21,11 +28,9 @@ def map_rows(df: DataFrame, columns: list[str], function: Callable[..., dict], s
     names = [part.split()[0] for part in schema.split(",")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, ROWS_AT_A_TIME):
-                part = batch.slice(start, ROWS_AT_A_TIME)
-                out = function(*(part.column(i).to_pylist() for i in range(len(columns))))
-                yield pa.RecordBatch.from_arrays([pa.array(out[n]) for n in names], names)
+        for part in slices(batches):
+            out = function(*(part.column(i).to_pylist() for i in range(len(columns))))
+            yield pa.RecordBatch.from_arrays([pa.array(out[n]) for n in names], names)
 
     return df.select(*columns).mapInArrow(run, schema)
 

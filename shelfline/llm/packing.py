@@ -80,8 +80,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) ->
 
     def cut(doc_ids, copies, texts):
         out = {name.split()[0]: [] for name in PIECES.split(", ")}
-        for doc_id, copy, text in zip(doc_ids, copies, texts, strict=True):
-            ids = encoder(tokenizer).encode(text) + end
+        for doc_id, copy, ids in zip(doc_ids, copies, encoder(tokenizer).encode(texts), strict=True):
+            ids += end
             total = len(ids) // 4
             first = (total - 1) % capacity + 1
             ends = range(first, total + 1, capacity)

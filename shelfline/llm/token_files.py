@@ -30,6 +30,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfline.llm.arrow import slices
 from shelfline.llm.tokens import encoder
 from shelfline.sources.tables import fresh_folder, stored
 
@@ -55,7 +56,7 @@ def train_dictionary(docs: DataFrame, tokenizer: str, rows: int = 2000, size: in
 
     def ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [encoder(tokenizer).encode(t)[:16_000] for t in batch.column("text").to_pylist()]
+            found = [x[:16_000] for x in encoder(tokenizer).encode(batch.column("text").to_pylist())]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], ["ids"])
 
     samples = [bytes(r.ids) for r in texts.select(F.substring("text", 1, 20_000).alias("text")).limit(2 * rows).mapInArrow(ids, "ids binary").collect()]
@@ -101,15 +102,15 @@ def write_tokens(docs: DataFrame, tokenizer: str, end_id: int, dictionary: bytes
         store, base = open_folder(folder)
         store.create_dir(base, recursive=True)
         path, out, index, at, part = f"{base}/{uuid.uuid4().hex}.tok", None, [], 36, None
-        for batch in batches:
-            if batch.num_rows and out is None:
+        for batch in slices(batches):
+            if out is None:
                 out, part = store.open_output_stream(path), batch.column("part")[0].as_py()
                 out.write(MAGIC + hashlib.sha256(dictionary).digest())
-            for doc_id, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text")), strict=True):
-                ids = encoder(tokenizer).encode(text) + end
-                frame = zstd.compress(ids)
+            texts = encoder(tokenizer).encode(batch.column("text").to_pylist())
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), texts, strict=True):
+                frame = zstd.compress(ids + end)
                 out.write(frame)
-                index.append((NULL_ID if doc_id is None else doc_id, at, len(frame), len(ids) // 4))
+                index.append((NULL_ID if doc_id is None else doc_id, at, len(frame), len(ids) // 4 + 1))
                 at += len(frame)
         if out is not None:
             out.write(np.array(index, INDEX).tobytes() + np.array([at, len(index)], "<u8").tobytes())

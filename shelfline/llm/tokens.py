@@ -1,32 +1,29 @@
 """Token ids of whole texts, with repeated words encoded once.
 
 The supported tokenizers (byte-level BPE files of the ``tokenizers`` library)
-treat what stands between single blanks independently. So each worker
-remembers the ids of words it has met and gives only new ones to the library.
-A text in which other white space touches a blank goes to the library whole.
+treat what stands between single blanks or line breaks independently. So each
+worker remembers the ids of words it has met and gives only new ones to the
+library, many at a time. A text with other white space beside a blank or line
+break goes to the library whole.
 """
 
 from __future__ import annotations
 
 import os
 import string
-import sys
-from array import array
 from functools import lru_cache
+from itertools import chain
+
+import numpy as np
 
 #: Words a worker remembers in each of its two generations.
-REMEMBERED = 300_000
-#: Letters up to here are their own normal form and lower-case one to one.
+REMEMBERED = 400_000
+#: Letters up to here are their own normal form.
 LAST_PLAIN_LETTER = "ÿ"
 #: Signs that never join the word before them; ">" may close a special token.
 STOPS = string.punctuation.replace(">", "")
-
-
-def byte_letters() -> dict[int, str]:
-    """The visible letter that byte-level BPE vocabularies write for each byte."""
-    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    hidden = [b for b in range(256) if b not in visible]
-    return {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+#: Words that the library gets in one text.
+TOGETHER = 200
 
 
 class TextEncoder:
@@ -37,68 +34,74 @@ class TextEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.model = self.tokenizer.model
-        self.letters = byte_letters()
-        #: Tokenizers with a word-end mark drop white space and lower-case; the others keep a word's blank.
-        self.keeps_blanks = self.model.end_of_word_suffix is None
-        self.line_break = self.whole("\n")
+        ending = self.tokenizer.model.end_of_word_suffix
+        #: Tokenizers with a word-end mark drop white space; the others begin a word with its blank.
+        self.keeps_blanks = ending is None
+        vocabulary = self.tokenizer.get_vocab()
+        self.borders = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.borders[[i for t, i in vocabulary.items() if (t.endswith(ending) if ending else t.startswith("Ġ"))]] = True
+        self.line_break = self.whole(["\n"])[0]
         self.known: dict[str, bytes | None] = {}
         self.older: dict[str, bytes | None] = {}
-
-    def whole(self, text: str) -> bytes:
-        """Ids of one text by the library alone."""
-        return self.pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
-
-    @staticmethod
-    def pack(ids: list[int]) -> bytes:
-        found = array("I", ids)
-        if sys.byteorder != "little":
-            found.byteswap()
-        return found.tobytes()
-
-    def piece(self, text: str) -> bytes:
-        """Ids of a blank-free piece, or of one with a blank in front; a plain word goes straight to the BPE model."""
-        word = text.lstrip(" ")
-        if word.isalpha() and max(word) <= LAST_PLAIN_LETTER:
-            shown = (text if self.keeps_blanks else word.lower()).encode().decode("latin-1").translate(self.letters)
-            return self.pack([t.id for t in self.model.tokenize(shown)])
-        return self.whole(text)
-
-    def learn(self, key: str, blank: str) -> bytes | None:
-        """Ids of what stands between two blanks, or None if white space touches one of them."""
-        if not key or key[0].isspace() or key[-1].isspace():
-            return None
-        if "\n" in key:
-            first, *lines = key.split("\n")
-            found = [self.recall(first, blank), *(self.recall(line, "") for line in lines)]
-            return None if None in found else self.line_break.join(found)
-        stem = key.rstrip(STOPS)
-        if stem == key or not stem or not stem[-1].isalpha():
-            return self.piece(blank + key)
-        return self.recall(stem, blank) + self.recall(key[len(stem):], "")
-
-    def recall(self, key: str, blank: str) -> bytes | None:
-        name = key if blank else "\n" + key  # no key that is remembered with its blank begins with a line break
-        if name in self.known:
-            return self.known[name]
-        found = self.known[name] = self.older[name] if name in self.older else self.learn(key, blank)
-        return found
-
-    def encode(self, text: str | None) -> bytes:
-        """Ids of a text; a null or empty one has none."""
-        if not text:
-            return b""
+        self.tails: dict[str, bytes] = {}
+
+    def whole(self, texts: list[str]) -> list[bytes]:
+        """Ids of texts by the library alone."""
+        return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def plain_words(self, words: list[str]) -> None:
+        """Learn words of plain letters that follow a blank."""
+        groups = [words[i : i + TOGETHER] for i in range(0, len(words), TOGETHER)]
+        for group, found in zip(groups, self.tokenizer.encode_batch_fast([" " + " ".join(g) for g in groups], add_special_tokens=False), strict=True):
+            ids = np.array(found.ids, "<u4")
+            cuts = 4 * np.flatnonzero(self.borders[ids])
+            cuts = [*cuts.tolist(), 4 * len(ids)] if self.keeps_blanks else [0, *(cuts + 4).tolist()]
+            data = ids.tobytes()
+            self.known.update(zip(group, [data[a:b] for a, b in zip(cuts, cuts[1:])], strict=True))
+
+    def learn(self, new: set[str]) -> None:
+        """Remember the ids of keys: what follows a blank up to the next one, or a line break and what follows it.
+
+        A key that white space touches gets None.
+        """
+        known, older, plain, ended, others = self.known, self.older, set(), [], []
+        for key in new:
+            if key in older:
+                known[key] = older[key]
+            elif (stem := key.rstrip(STOPS)).isalpha() and (stem.isascii() or max(stem) <= LAST_PLAIN_LETTER):
+                if stem not in known:
+                    plain.add(stem)
+                if stem != key:
+                    ended.append((key, stem))
+            else:
+                others.append(key)
+        self.plain_words(list(plain))
+        for key, stem in ended:
+            tail = key[len(stem) :]
+            if tail not in self.tails:
+                self.tails[tail] = self.whole([tail])[0]
+            known[key] = known[stem] + self.tails[tail]
+        own = [key[1:] if key[:1] == "\n" else " " + key for key in others]
+        for key, text, ids in zip(others, own, self.whole(own), strict=True):
+            word = text if key[:1] == "\n" else key
+            if not word or word[0].isspace() or word[-1].isspace():
+                known[key] = None
+            else:
+                known[key] = self.line_break + ids if key[0] == "\n" else ids
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Ids of each text; a null or empty one has none."""
         if len(self.known) > REMEMBERED:
             self.known, self.older = {}, self.known
-        first, *words = text.split(" ")
-        known = self.known
-        for word in set(words).difference(known):
-            self.recall(word, " ")
-        found = [self.recall(first, ""), *map(known.__getitem__, words)]
-        try:
-            return b"".join(found)
-        except TypeError:  # a None: white space in a row
-            return self.whole(text)
+        if len(self.tails) > REMEMBERED:
+            self.tails = {}
+        # A break in front stands for the one that a text's first word does not have.
+        words = [f"\n{text or ''}".replace("\n", " \n").split(" ")[1:] for text in texts]
+        self.learn(set(chain.from_iterable(words)).difference(self.known))
+        ids = [list(map(self.known.__getitem__, w)) for w in words]
+        apart = [i for i, found in enumerate(ids) if None in found]
+        done = dict(zip(apart, self.whole([texts[i] or "" for i in apart]), strict=True))
+        return [done[i] if i in done else b"".join(found)[len(self.line_break) :] for i, found in enumerate(ids)]
 
 
 @lru_cache(maxsize=4)
