@@ -19,7 +19,7 @@ from shelfline.config import CANONICAL_CHANNELS
 
 # A plain decimal number: optional sign, digits, optional fraction and
 # optional exponent, optionally surrounded by U+0020 spaces.
-PLAIN_DECIMAL = r"^ *[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)? *$"
+PLAIN_DECIMAL = r"^ *[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)? *\z"
 # Exactly twelve ASCII digits from start to end (\z: no final newline).
 TWELVE_DIGITS = r"^[0-9]{12}\z"
 

@@ -25,6 +25,8 @@ BETWEEN = "between"
 RELATIONSHIP = "relationship"
 EQUAL_ROWCOUNT = "equal_rowcount"
 
+#: Stored failing rows also show the columns that are null.
+WITH_NULLS = {"ignoreNullFields": "false"}
 ROW_KINDS = (NOT_NULL, DIGITS12, BETWEEN)
 
 REPORT_SCHEMA = StructType([
@@ -168,12 +170,12 @@ def failure_rows(relations: dict[str, DataFrame], checks: list[Check]) -> DataFr
             by_relation.setdefault(chk.relation, []).append(chk)
         else:
             v = violations(relations, chk)
-            parts.append(v.select(F.lit(chk.check_id).alias("check_id"), F.to_json(F.struct(*v.columns)).alias("row")))
+            parts.append(v.select(F.lit(chk.check_id).alias("check_id"), F.to_json(F.struct(*v.columns), WITH_NULLS).alias("row")))
     for rel, group in by_relation.items():
         df = relations[rel]
         failed = F.filter(F.array(*[F.when(row_violation(c), F.lit(c.check_id)) for c in group]), lambda x: x.isNotNull())
         tagged = df.select(failed.alias("__failed"), F.struct(*df.columns).alias("__row")).where(F.size("__failed") > 0)
-        parts.append(tagged.select(F.explode("__failed").alias("check_id"), F.to_json("__row").alias("row")))
+        parts.append(tagged.select(F.explode("__failed").alias("check_id"), F.to_json("__row", WITH_NULLS).alias("row")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

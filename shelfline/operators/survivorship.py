@@ -160,11 +160,12 @@ def attribute_lineage(catalogs: dict[str, DataFrame], priorities: dict[str, tupl
 def priorities_from_table(rules: DataFrame, max_rules: int = len(ATTRIBUTES) * len(SOURCES)) -> dict[str, tuple[str, ...]]:
     """Read a source priority table (attribute, source_system, priority) into ordered lists.
 
-    The table is configuration with one row per attribute and source, so it
-    is bounded by attributes x sources; a larger table is rejected rather
-    than pulled to the driver.
+    Repeated rules count once, with their best priority, so what reaches the
+    driver is bounded by attributes x sources; more than that holds unknown
+    names and is rejected.
     """
-    rows = rules.select("attribute", "source_system", "priority").limit(max_rules + 1).collect()
+    best = rules.groupBy("attribute", "source_system").agg(F.min("priority").alias("priority"))
+    rows = best.limit(max_rules + 1).collect()
     if len(rows) > max_rules:
         raise ValueError(f"source priority table holds more than {max_rules} rules")
     out: dict[str, list[tuple[int, str]]] = {}

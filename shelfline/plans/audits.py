@@ -183,15 +183,12 @@ def quarantine_reason(low=0, high=10000):
 def route_price_rows(pricing: DataFrame, store: LayerStore) -> tuple[DataFrame, DataFrame]:
     """Tag each row with its first failing reason and write clean and quarantined rows.
 
-    One pass tags and writes both outputs, partitioned by outcome, so the
-    input is scanned once and every row lands in exactly one table.
+    Every row lands in exactly one of ``bronze.clean_pricing`` and
+    ``audit.quarantined_pricing``, which has its reason.
     """
     tagged = pricing.withColumn("reason", quarantine_reason())
-    routed = tagged.withColumn("outcome", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
-    store.write(routed, "audit", "price_routing", partition_by=["outcome"])
-    stored = store.read("audit", "price_routing")
-    clean = stored.where(F.col("outcome") == "clean").drop("reason", "outcome")
-    quarantine = stored.where(F.col("outcome") == "quarantine").drop("outcome")
+    clean = store.write(tagged.where("reason IS NULL").drop("reason"), "bronze", "clean_pricing")
+    quarantine = store.write(tagged.where("reason IS NOT NULL"), "audit", "quarantined_pricing")
     return clean, quarantine
 
 

@@ -10,7 +10,7 @@ current.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -41,14 +41,21 @@ def delivery_days(catalogs: dict[str, DataFrame]) -> list[date]:
     return [r.day for r in days.distinct().orderBy("day").collect()]
 
 
-def latest_rows(rows: DataFrame, keys: list[str], ts: str = "extracted_at") -> DataFrame:
-    """Distinct rows holding the greatest timestamp of their key; tied distinct rows are all kept.
+def delivered_on(days: list[date]) -> F.Column:
+    """Rows of these UTC days; the range on the raw timestamp lets Parquet skip the other days' files."""
+    first = datetime.combine(min(days), time(), timezone.utc)
+    after = datetime.combine(max(days), time(), timezone.utc) + timedelta(days=1)
+    at = F.col("extracted_at")
+    return (at >= F.lit(first)) & (at < F.lit(after)) & delivery_day().isin(days)
+
+
+def latest_rows(distinct: DataFrame, keys: list[str], ts: str = "extracted_at") -> DataFrame:
+    """Rows holding the greatest timestamp of their key; tied rows are all kept.
 
     The per-key maximum aggregates partially before its shuffle, so a key
     carried by many rows does not overload one task; the join back is
     one-to-many on distinct rows and AQE splits a skewed key.
     """
-    distinct = rows.distinct()
     newest = distinct.groupBy(*keys).agg(F.max(ts).alias("__max"))
     cond = [distinct[k].eqNullSafe(newest[k]) for k in keys] + [distinct[ts] == newest["__max"]]
     return distinct.join(newest, cond, "left_semi")
@@ -59,7 +66,7 @@ def catalog_rows_as_snapshot(catalogs: dict[str, DataFrame]) -> DataFrame:
     for feed, df in catalogs.items():
         src, sku, code, name = CATALOG_FEEDS[feed]
         status = F.col("status") if "status" in df.columns else F.lit(None).cast("string")
-        part = df.select(
+        part = df.distinct().select(
             F.lit(src).alias("source_system"), F.col(sku).alias("sku"), F.col(code).alias("code"),
             F.col(name).alias("name"), F.col("brand"), status.alias("status"), F.col("extracted_at"),
         )
@@ -95,9 +102,9 @@ class DeliveryLedger:
         return max(versions) if versions else None
 
     def record(self, days: set[date], version: int) -> None:
-        rows = [(r.day, r.version) for r in self._rows()] + [(d, version) for d in sorted(days)]
-        df = self.store.spark.createDataFrame(rows, "day date, version int")
-        self.store.write(df.coalesce(1), "audit", self.name)
+        """Add an entry of its own for this merge; earlier entries are never rewritten."""
+        df = self.store.spark.createDataFrame([(d, version) for d in sorted(days)], "day date, version int")
+        self.store.write(df.coalesce(1), "audit", f"{self.name}/merge={version}")
         self._cached = None
 
 
@@ -115,7 +122,7 @@ def merge_snapshot_deliveries(store: LayerStore, catalogs: dict[str, DataFrame],
     ledger = DeliveryLedger(store, "snapshot_deliveries")
     pending = sorted(set(days) - ledger.done())
     if pending:
-        rows = catalog_rows_as_snapshot(catalogs).where(delivery_day().isin(pending))
+        rows = catalog_rows_as_snapshot({f: df.where(delivered_on(pending)) for f, df in catalogs.items()})
         current = read_current(store, ledger, "silver", "catalog_snapshot")
         if current is not None:
             rows = current.unionByName(rows)
@@ -149,7 +156,7 @@ def upsert_catalog_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_catalog_versions(catalogs: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Each catalog restricted to the newest export of every sku (distinct rows, ties kept)."""
-    return {feed: latest_rows(df, [CATALOG_FEEDS[feed][1]]) for feed, df in catalogs.items()}
+    return {feed: latest_rows(df.distinct(), [CATALOG_FEEDS[feed][1]]) for feed, df in catalogs.items()}
 
 
 def master_from_latest_snapshots(spark: SparkSession, data_dir: str, run: RunContext = FIXED_RUN_CONTEXT) -> DataFrame:
@@ -225,18 +232,18 @@ def merge_master_deliveries(store: LayerStore, feeds: dict[str, DataFrame], days
 
     Touched products are the natural keys of the raw codes delivered on
     those days; they are rebuilt from every catalog row delivered up to the
-    last of those days, then replace or join the stored rows by product key.
+    last day merged so far, then replace or join the stored rows by product key.
     """
     ledger = DeliveryLedger(store, "master_deliveries")
     pending = sorted(set(days) - ledger.done())
     if not pending:
         return read_current(store, ledger, "gold", "dim_product_master")
-    upto = pending[-1]
+    upto = max(ledger.done() | set(pending))  # a late day must not take products back to an older state
     so_far = {f: feeds[f].where(delivery_day() <= F.lit(upto)) for f in CATALOG_FEEDS}
     touched = None
     for feed, df in so_far.items():
         code = CATALOG_FEEDS[feed][2]
-        t = df.where(delivery_day().isin(pending) & F.col(code).isNotNull()).select(trim_spaces(code).alias("k"))
+        t = df.where(delivered_on(pending) & F.col(code).isNotNull()).select(trim_spaces(code).alias("k"))
         touched = t if touched is None else touched.union(t)
     touched = touched.distinct()
     restricted = {}

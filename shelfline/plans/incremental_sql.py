@@ -8,11 +8,12 @@ from shelfline.plans.reference_sql import _LAYERS
 
 CATALOG_SNAPSHOT_SQL = """
 WITH r AS (
-  SELECT DISTINCT 'pos' AS source_system, pos_sku AS sku, upc AS code, name, brand, status, extracted_at FROM pos_item
-  UNION SELECT 'ecom', ecom_sku, gtin, title, brand, status, extracted_at FROM ecom_catalog
-  UNION SELECT 'supplier', supplier_sku, gtin, description, brand, NULL, extracted_at FROM supplier_catalog)
-SELECT * FROM r
-WHERE extracted_at = (SELECT max(extracted_at) FROM r r2 WHERE r2.source_system = r.source_system AND r2.sku = r.sku)
+  SELECT 'pos' AS source_system, pos_sku AS sku, upc AS code, name, brand, status, extracted_at
+  FROM (SELECT DISTINCT * FROM pos_item)
+  UNION ALL SELECT 'ecom', ecom_sku, gtin, title, brand, status, extracted_at FROM (SELECT DISTINCT * FROM ecom_catalog)
+  UNION ALL SELECT 'supplier', supplier_sku, gtin, description, brand, NULL, extracted_at
+  FROM (SELECT DISTINCT * FROM supplier_catalog))
+SELECT * FROM r QUALIFY rank() OVER (PARTITION BY source_system, sku ORDER BY extracted_at DESC) = 1
 """
 
 _LATEST = """
@@ -34,12 +35,13 @@ MASTER_FROM_LATEST_SQL = _LATEST + _LAYERS_ON_LATEST.strip()[len("WITH"):] + "SE
 _HISTORY_RECORDS = re.sub(
     r"records AS \(.*?\),\nkeyed",
     """records AS (
-  SELECT upc AS raw_id, 'pos' AS src, name AS product_name, brand, category, size_value, size_uom,
-         subcategory, status, day FROM stg_pos_item
-  UNION ALL
-  SELECT gtin, 'ecom', title, brand, category, size_value, size_uom, NULL, status, day FROM stg_ecom_catalog
-  UNION ALL
-  SELECT gtin, 'supplier', description, brand, NULL, NULL, NULL, NULL, 'ACTIVE', day FROM stg_supplier_catalog),
+  SELECT 'pos' AS src, upc AS raw_id, name AS product_name, brand, category, subcategory, size_value, size_uom, status, day
+  FROM stg_pos_item
+  UNION ALL BY NAME
+  SELECT 'ecom' AS src, gtin AS raw_id, title AS product_name, brand, category, size_value, size_uom, status, day
+  FROM stg_ecom_catalog
+  UNION ALL BY NAME
+  SELECT 'supplier' AS src, gtin AS raw_id, description AS product_name, brand, day FROM stg_supplier_catalog),
 keyed""",
     _LAYERS.replace("'pos' AS source_system\n  FROM pos_item)",
                     "'pos' AS source_system, CAST(extracted_at AT TIME ZONE 'UTC' AS DATE) AS day\n  FROM pos_item)")
@@ -54,22 +56,15 @@ PRODUCT_HISTORY_SQL = _HISTORY_RECORDS + """
 , days AS (SELECT DISTINCT day AS d FROM records),
 per_day AS (
   SELECT k.product_key, k.natural_key, days.d,
-    coalesce(max(CASE WHEN r.src = 'ecom' AND r.raw_id = k.natural_key THEN r.product_name END),
-             max(CASE WHEN r.src = 'pos' AND r.raw_id = k.natural_key THEN r.product_name END),
-             max(CASE WHEN r.src = 'supplier' AND r.raw_id = k.natural_key THEN r.product_name END)) AS product_name,
-    coalesce(max(CASE WHEN r.src = 'ecom' AND r.raw_id = k.natural_key THEN r.brand END),
-             max(CASE WHEN r.src = 'pos' AND r.raw_id = k.natural_key THEN r.brand END),
-             max(CASE WHEN r.src = 'supplier' AND r.raw_id = k.natural_key THEN r.brand END)) AS brand,
-    coalesce(max(CASE WHEN r.src = 'pos' AND r.raw_id = k.natural_key THEN r.category END),
-             max(CASE WHEN r.src = 'ecom' AND r.raw_id = k.natural_key THEN r.category END)) AS category,
-    coalesce(max(CASE WHEN r.src = 'ecom' AND r.raw_id = k.natural_key THEN r.size_value END),
-             max(CASE WHEN r.src = 'pos' AND r.raw_id = k.natural_key THEN r.size_value END)) AS size_value,
-    coalesce(max(CASE WHEN r.src = 'ecom' AND r.raw_id = k.natural_key THEN r.size_uom END),
-             max(CASE WHEN r.src = 'pos' AND r.raw_id = k.natural_key THEN r.size_uom END)) AS size_uom,
-    max(CASE WHEN r.src = 'pos' AND r.raw_id = k.natural_key THEN r.subcategory END) AS subcategory,
-    coalesce(bool_or(r.raw_id = k.natural_key AND ((r.src = 'pos' AND r.status IS NOT NULL AND r.status <> 'DISCONTINUED')
-                     OR (r.src = 'ecom' AND r.status = 'ACTIVE'))), false) AS is_active,
-    CAST(count(DISTINCT CASE WHEN r.raw_id = k.natural_key THEN r.src END) AS BIGINT) AS source_count
+    first(product_name ORDER BY strpos('eps', src[1]), product_name DESC) FILTER (product_name IS NOT NULL AND raw_id = natural_key) AS product_name,
+    first(brand ORDER BY strpos('eps', src[1]), brand DESC) FILTER (brand IS NOT NULL AND raw_id = natural_key) AS brand,
+    first(category ORDER BY strpos('pe', src[1]), category DESC) FILTER (category IS NOT NULL AND raw_id = natural_key) AS category,
+    first(size_value ORDER BY strpos('ep', src[1]), size_value DESC) FILTER (size_value IS NOT NULL AND raw_id = natural_key) AS size_value,
+    first(size_uom ORDER BY strpos('ep', src[1]), size_uom DESC) FILTER (size_uom IS NOT NULL AND raw_id = natural_key) AS size_uom,
+    first(subcategory ORDER BY strpos('p', src[1]), subcategory DESC) FILTER (subcategory IS NOT NULL AND raw_id = natural_key) AS subcategory,
+    count(*) FILTER (raw_id = natural_key AND ((src = 'ecom' AND status = 'ACTIVE') OR (src = 'pos' AND status <> 'DISCONTINUED'))) > 0
+      AS is_active,
+    count(DISTINCT src) FILTER (raw_id = natural_key)::BIGINT AS source_count
   FROM keyed k JOIN records r ON trim(r.raw_id, ' ') = k.natural_key
   JOIN days ON r.day <= days.d
   GROUP BY k.product_key, k.natural_key, days.d),

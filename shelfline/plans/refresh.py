@@ -120,7 +120,7 @@ class ProductMasterRefresh:
                 return None
         report = self.store.read("audit", "check_report")
         if mode == STRICT:
-            failed = report.where("NOT passed").select("check_id").limit(50).collect()
+            failed = report.where("NOT passed").select("check_id").collect()  # at most one row a declared check
             if failed:
                 raise CheckFailed("failed checks: " + ", ".join(r.check_id for r in failed))
         return report

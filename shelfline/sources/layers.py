@@ -34,10 +34,11 @@ class LayerStore:
         return os.path.join(self.root, layer, name)
 
     def exists(self, layer: str, name: str) -> bool:
+        """Whether the table's folder holds anything that a finished write leaves: data files or partitions."""
         jvm = self.spark.sparkContext._jvm
         jpath = jvm.org.apache.hadoop.fs.Path(self.path(layer, name))
         fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(jvm.org.apache.hadoop.fs.Path(self.path(layer, name), "_SUCCESS"))
+        return fs.exists(jpath) and any(not x.getPath().getName().startswith(("_", ".")) for x in fs.listStatus(jpath))
 
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, name))
@@ -48,6 +49,8 @@ class LayerStore:
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(self.path(layer, name))
+        if partition_by and not self.exists(layer, name):  # no row, so no partition: keep the schema in an empty file
+            self.spark.createDataFrame([], df.schema).write.mode("overwrite").parquet(self.path(layer, name))
         return self.read(layer, name)
 
     def write_guarded(self, df: DataFrame, layer: str, name: str) -> DataFrame:

@@ -47,7 +47,7 @@ class UpsertLog:
         out = []
         for st in fs.listStatus(p):
             name = st.getPath().getName()
-            if st.isDirectory() and name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            if st.isDirectory() and name.startswith(prefix) and not fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_temporary")):
                 out.append(int(name[len(prefix):]))
         return sorted(out)
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import tempfile
 
-from shelfline.sources.layers import LayerStore
+import pytest
+
+from shelfline.sources.layers import LayerStore, SchemaChangeError
 
 
 def test_view_shows_rebuilt_table_without_republishing(spark):
@@ -22,3 +24,16 @@ def test_write_replaces_in_full(spark):
     store.write(spark.range(10).toDF("id"), "silver", "t")
     assert store.write(spark.range(3).toDF("id"), "silver", "t").count() == 3
     assert store.exists("silver", "t") and not store.exists("silver", "missing")
+
+
+def test_empty_partitioned_table_reads_back_and_guard_needs_no_marker_file(spark):
+    store = LayerStore(spark, tempfile.mkdtemp(prefix="store-"))
+    assert store.write(spark.createDataFrame([("a", 1)], "k string, v int"), "audit", "t", ["k"]).count() == 1
+    assert store.write(spark.createDataFrame([], "k string, v int"), "audit", "t", ["k"]).count() == 0
+    spark.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    try:
+        store.write(spark.range(3), "gold", "g")
+        with pytest.raises(SchemaChangeError):
+            store.write_guarded(spark.range(3).selectExpr("int(id) AS id"), "gold", "g")
+    finally:
+        spark.conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
