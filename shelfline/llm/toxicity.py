@@ -52,8 +52,8 @@ class FactorizationMachine:
         return 1 / (1 + np.exp(-np.clip(self.margins(rows), -30, 30)))
 
 
-def fit(rows: list[set[int]], labels: np.ndarray, least_strength: float = 15.0, n_factors: int = 4, passes: int = 40, seed: int = 5) -> FactorizationMachine:
-    """Fit by AdaGrad on the logistic loss.
+def fit(rows: list[np.ndarray], labels: np.ndarray, least_strength: float = 15.0, n_factors: int = 4, passes: int = 40, seed: int = 5) -> FactorizationMachine:
+    """Fit by AdaGrad on the logistic loss of rows of distinct hashed terms.
 
     Terms are kept that stand in four rows or more and whose share of label 1
     differs from the usual one by a chi-square of ``least_strength``. With no rows or one
@@ -63,9 +63,9 @@ def fit(rows: list[set[int]], labels: np.ndarray, least_strength: float = 15.0,
     machine = FactorizationMachine({}, np.zeros(0), np.zeros((0, n_factors)), float(np.log(share / (1 - share))))
     if not 0 < labels.sum() < len(labels):
         return machine
-    owner = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    terms, at, seen = np.unique(np.fromiter((t for r in rows for t in r), np.int64, len(owner)), return_inverse=True, return_counts=True)
-    ones = np.bincount(at, labels[owner], len(terms))
+    owner = np.repeat(np.arange(len(rows), dtype=np.int32), [len(r) for r in rows])
+    terms, at, seen = np.unique(np.concatenate(rows), return_inverse=True, return_counts=True)
+    ones = np.bincount(at[labels[owner] == 1], minlength=len(terms))
     expected = seen * labels.mean()
     kept = np.flatnonzero((seen >= 4) & ((ones - expected) ** 2 >= least_strength * expected * (1 - labels.mean())))
     place = np.full(len(terms), -1)
@@ -97,12 +97,12 @@ def toxicity_model(docs: DataFrame, labels: DataFrame, rows: int = 12_000) -> Fa
     """Fit on at most ``rows`` labelled documents; only their hashed terms reach the driver."""
     sample = labelled_sample(docs, labels, "toxic", rows)
 
-    def terms(texts, marks):
-        return {"terms": pa.array([sorted(hashed_terms(t)) for t in texts], pa.list_(pa.int64())), "label": pa.array(marks, pa.int32())}
+    def terms(doc_ids, texts, marks):
+        found = [np.sort(np.fromiter(hashed_terms(t), np.uint32)).tobytes() for t in texts]
+        return {"doc_id": pa.array(doc_ids, pa.int64()), "terms": pa.array(found, pa.binary()), "label": pa.array(marks, pa.int32())}
 
-    table = map_rows(sample.select("text", "label"), ["text", "label"], terms, "terms array<long>, label int").toArrow()
-    found = sorted(zip(map(tuple, table["terms"].to_pylist()), table["label"].to_pylist(), strict=True))  # rows arrive in any order
-    return fit([set(t) for t, _ in found], np.array([y for _, y in found], float))
+    found = map_rows(sample, ["doc_id", "text", "label"], terms, "doc_id long, terms binary, label int").toArrow().sort_by("doc_id")
+    return fit([np.frombuffer(t.as_buffer(), np.uint32) for t in found["terms"]], found["label"].to_numpy().astype(float))
 
 
 def toxicity_scores(docs: DataFrame, model: FactorizationMachine, threshold: float = 0.5) -> DataFrame:
