@@ -85,8 +85,11 @@ def attach_prices(attributes: DataFrame, prices: DataFrame) -> DataFrame:
     return attributes.join(p, "upc_gtin", "left")
 
 
-def product_master(attributes: DataFrame, prices: DataFrame, run: RunContext) -> DataFrame:
-    """Gold product dimension: attributes, current prices, gap, best price, grade, audit columns."""
+def product_master(attributes: DataFrame, prices: DataFrame, run: RunContext, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Gold product dimension: attributes, current prices, gap, best price, grade, audit columns.
+
+    ``keep`` names further attribute columns to carry through.
+    """
     joined = attach_prices(attributes, prices)
     s, w = F.col("price_store"), F.col("price_ecom")
     return joined.select(
@@ -97,4 +100,5 @@ def product_master(attributes: DataFrame, prices: DataFrame, run: RunContext) ->
         completeness_grade(F.col("product_name"), F.col("brand"), s, w).alias("data_quality_status"),
         "source_count", "loaded_at", "run_id",
         utc_timestamp(run.gold_at).alias("gold_processed_at"),
+        *keep,
     )

@@ -111,20 +111,28 @@ def settle(records: DataFrame, priorities: dict[str, tuple[str, ...]], extra: li
     return records.groupBy("natural_key").agg(*priority_aggregates(priorities), *extra)
 
 
-def product_attributes(
-    catalogs: dict[str, DataFrame],
-    run: RunContext,
-    preset: Preset = AS_WRITTEN,
-) -> DataFrame:
-    """One surviving record per natural key with activity flag, source count and audit columns."""
-    pri = preset.priorities
-    grouped = settle(
+def settled_products(catalogs: dict[str, DataFrame], preset: Preset = AS_WRITTEN) -> DataFrame:
+    """Per natural key, all that its attributes, activity and source count are decided from."""
+    return settle(
         keyed_records(catalogs, preset),
-        pri,
+        preset.priorities,
         [active_flag(), source_mask(), F.bool_or("matched").alias("__any")],
     )
+
+
+def merge_settled(settled: DataFrame) -> DataFrame:
+    """One row per natural key from settled rows of separate deliveries, as if settled from all rows at once."""
+    merged = [
+        (F.bit_or(c) if c == "__mask" else F.max(c)).alias(c) for c in settled.columns if c != "natural_key"
+    ]
+    return settled.groupBy("natural_key").agg(*merged)
+
+
+def attribute_records(settled: DataFrame, run: RunContext, preset: Preset = AS_WRITTEN) -> DataFrame:
+    """The surviving record of each settled product with audit columns."""
+    pri = preset.priorities
     any_match = F.coalesce(F.col("__any"), F.lit(False))
-    return grouped.select(
+    return settled.select(
         surrogate_key("natural_key").alias("product_key"),
         F.col("natural_key").alias("upc_gtin"),
         *[surviving_value(a, pri.get(a, ())) for a in ATTRIBUTES],
@@ -135,6 +143,15 @@ def product_attributes(
     )
 
 
+def product_attributes(
+    catalogs: dict[str, DataFrame],
+    run: RunContext,
+    preset: Preset = AS_WRITTEN,
+) -> DataFrame:
+    """One surviving record per natural key with activity flag, source count and audit columns."""
+    return attribute_records(settled_products(catalogs, preset), run, preset)
+
+
 def survive_configured(catalogs: dict[str, DataFrame], priorities: dict[str, tuple[str, ...]]) -> DataFrame:
     """Surviving attributes driven by a priority list per attribute."""
     grouped = settle(keyed_records(catalogs, AS_WRITTEN), priorities)

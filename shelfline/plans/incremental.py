@@ -1,11 +1,11 @@
 """Incremental maintenance across daily catalog deliveries.
 
 A delivery is the set of catalog rows exported on one UTC day. Jobs here
-merge deliveries into stored tables and record merged days in a ledger, so
-a rerun or a restart skips what is done and re-merging a day changes
-nothing. Each merge writes a new version folder of its table and never
-overwrites the version it reads; the ledger records which version is
-current.
+merge deliveries one by one into stored tables and record merged days in a
+ledger, so a rerun or a restart skips what is done and re-merging a day
+changes nothing. A merge adds one part holding only the keys its delivery
+touched and never rewrites earlier parts; readers combine the rows of each
+key, and a merge now and then folds the parts into one.
 """
 
 from __future__ import annotations
@@ -17,8 +17,17 @@ from pyspark.sql import functions as F
 
 from shelfline.config import AS_WRITTEN, ATTRIBUTES, ECOM, FIXED_RUN_CONTEXT, POS, SUPPLIER, RunContext
 from shelfline.functions.columns import surrogate_key, trim_spaces, utc_date
-from shelfline.operators import cleanse
-from shelfline.operators.survivorship import active_flag, keyed_records, priority_aggregates, source_mask, surviving_value
+from shelfline.operators import cleanse, pricing
+from shelfline.operators.survivorship import (
+    active_flag,
+    attribute_records,
+    keyed_records,
+    merge_settled,
+    priority_aggregates,
+    settled_products,
+    source_mask,
+    surviving_value,
+)
 from shelfline.plans.build import MasterBuild
 from shelfline.sources.layers import LayerStore
 from shelfline.sources.tables import fresh_folder, read_feeds
@@ -41,12 +50,10 @@ def delivery_days(catalogs: dict[str, DataFrame]) -> list[date]:
     return [r.day for r in days.distinct().orderBy("day").collect()]
 
 
-def delivered_on(days: list[date]) -> F.Column:
-    """Rows of these UTC days; the range on the raw timestamp lets Parquet skip the other days' files."""
-    first = datetime.combine(min(days), time(), timezone.utc)
-    after = datetime.combine(max(days), time(), timezone.utc) + timedelta(days=1)
-    at = F.col("extracted_at")
-    return (at >= F.lit(first)) & (at < F.lit(after)) & delivery_day().isin(days)
+def delivered_on(day: date) -> F.Column:
+    """Rows of this UTC day, as a range on the raw timestamp so that Parquet skips the other days' row groups."""
+    start = datetime.combine(day, time(), timezone.utc)
+    return (F.col("extracted_at") >= F.lit(start)) & (F.col("extracted_at") < F.lit(start + timedelta(days=1)))
 
 
 def latest_rows(distinct: DataFrame, keys: list[str], ts: str = "extracted_at") -> DataFrame:
@@ -74,84 +81,73 @@ def catalog_rows_as_snapshot(catalogs: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-class DeliveryLedger:
-    """Delivery days merged into a versioned table, and the table version each merge wrote.
+class DeliveryLog:
+    """A stored table that grows by one part per merged delivery, with the ledger of merged days.
 
-    A merge writes a new version folder of its table and then records its
-    days with that version here; the ledger write is the commit point, so a
-    merge stopped before it is simply redone under the same version number.
+    A merge writes its part and then one mark ``<part>.<day>`` in the ledger
+    folder, which commits it: without the mark nobody reads the part, and the
+    merge is redone under the same number. Neither committed parts nor marks
+    are ever rewritten. A part marked ``full`` replaces all parts before it.
+    One writer at a time.
     """
 
-    def __init__(self, store: LayerStore, name: str):
+    PARTS_BEFORE_FOLDING = 16
+
+    def __init__(self, store: LayerStore, layer: str, name: str):
         self.store = store
+        self.layer = layer
         self.name = name
-        self._cached: list | None = None
-
-    def _rows(self) -> list:
-        """Ledger rows (one per merged day, bounded by the calendar), read once per ledger object."""
-        if self._cached is None:
-            exists = self.store.exists("audit", self.name)
-            self._cached = self.store.read("audit", self.name).collect() if exists else []
-        return self._cached
+        marks = [m.split(".") for m in store.entries("audit", f"{name}_deliveries")]
+        self.merged = {int(part): what for part, what in marks}
 
-    def done(self) -> set[date]:
-        return {r.day for r in self._rows()}
+    def days(self) -> set[date]:
+        return {date.fromisoformat(what) for what in self.merged.values() if what != "full"}
 
-    def current_version(self) -> int | None:
-        versions = [r.version for r in self._rows()]
-        return max(versions) if versions else None
+    def parts(self) -> list[int]:
+        """Numbers of the parts that make up the table now."""
+        first = max((part for part, what in self.merged.items() if what == "full"), default=0)
+        return sorted(part for part in self.merged if part >= first)
 
-    def record(self, days: set[date], version: int) -> None:
-        """Add an entry of its own for this merge; earlier entries are never rewritten."""
-        df = self.store.spark.createDataFrame([(d, version) for d in sorted(days)], "day date, version int")
-        self.store.write(df.coalesce(1), "audit", f"{self.name}/merge={version}")
-        self._cached = None
+    def read(self) -> DataFrame:
+        """All rows of the current parts; there must be one."""
+        return self.store.spark.read.parquet(*[self._path(part) for part in self.parts()])
 
+    def add(self, rows: DataFrame, what: str) -> None:
+        """Store the rows of a delivery (``what`` is its day) or of all deliveries so far (``full``)."""
+        part = max(self.merged, default=0) + 1
+        rows.write.mode("overwrite").parquet(self._path(part))
+        self.commit(part, what)
 
-def _version_name(name: str, version: int) -> str:
-    return f"{name}/_v={version}"
+    def commit(self, part: int, what: str) -> None:
+        self.store.mark("audit", f"{self.name}_deliveries", f"{part}.{what}")
+        self.merged[part] = what
 
+    def _path(self, part: int) -> str:
+        return self.store.path(self.layer, f"{self.name}/merge-{part}")
 
-def read_current(store: LayerStore, ledger: DeliveryLedger, layer: str, name: str) -> DataFrame | None:
-    version = ledger.current_version()
-    return None if version is None else store.read(layer, _version_name(name, version))
 
+def current_snapshot(log: DeliveryLog) -> DataFrame:
+    """The newest row of every source and sku over the merged deliveries; tied rows are all kept."""
+    return latest_rows(log.read(), ["source_system", "sku"])
 
-def merge_snapshot_deliveries(store: LayerStore, catalogs: dict[str, DataFrame], days: list[date]) -> DataFrame:
-    """Merge the given delivery days into the stored snapshot; already merged days are skipped."""
-    ledger = DeliveryLedger(store, "snapshot_deliveries")
-    pending = sorted(set(days) - ledger.done())
-    if pending:
-        rows = catalog_rows_as_snapshot({f: df.where(delivered_on(pending)) for f, df in catalogs.items()})
-        current = read_current(store, ledger, "silver", "catalog_snapshot")
-        if current is not None:
-            rows = current.unionByName(rows)
-        version = (ledger.current_version() or 0) + 1
-        store.write(latest_rows(rows, ["source_system", "sku"]), "silver", _version_name("catalog_snapshot", version))
-        ledger.record(set(pending), version)
-    return read_current(store, ledger, "silver", "catalog_snapshot")
 
-
-def weekly_batches(days: list[date]) -> list[list[date]]:
-    weeks: dict[tuple[int, int], list[date]] = {}
-    for d in days:
-        weeks.setdefault(tuple(d.isocalendar()[:2]), []).append(d)
-    return [weeks[k] for k in sorted(weeks)]
+def merge_snapshot_deliveries(log: DeliveryLog, catalogs: dict[str, DataFrame], days: list[date]) -> DataFrame:
+    """Merge the given deliveries one by one into the stored snapshot; merged days are skipped."""
+    for day in sorted(set(days) - log.days()):
+        log.add(catalog_rows_as_snapshot({f: df.where(delivered_on(day)) for f, df in catalogs.items()}), str(day))
+        if len(log.parts()) > log.PARTS_BEFORE_FOLDING:
+            log.add(current_snapshot(log), "full")
+    return current_snapshot(log)
 
 
 def upsert_catalog_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the catalog deliveries week by week into one snapshot per source and sku."""
+    """Merge every daily catalog delivery into one snapshot per source and sku."""
     catalogs = read_feeds(spark, data_dir, tuple(CATALOG_FEEDS))
-    store = LayerStore(spark, fresh_folder(spark, "upsert_catalog_snapshots"))
-    batches = weekly_batches(delivery_days(catalogs))
-    for batch in batches:
-        merge_snapshot_deliveries(store, catalogs, batch)
-    # Re-merging a delivery already merged is absorbed.
-    if batches:
-        merge_snapshot_deliveries(store, catalogs, batches[0])
-    return read_current(store, DeliveryLedger(store, "snapshot_deliveries"), "silver", "catalog_snapshot").select(
-        *SNAPSHOT_COLUMNS
-    )
+    log = DeliveryLog(LayerStore(spark, fresh_folder(spark, "upsert_catalog_snapshots")), "silver", "catalog_snapshot")
+    days = delivery_days(catalogs)
+    if not days:
+        return catalog_rows_as_snapshot(catalogs)
+    return merge_snapshot_deliveries(log, catalogs, days).select(*SNAPSHOT_COLUMNS)
 
 
 def latest_catalog_versions(catalogs: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -227,49 +223,34 @@ def product_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Master maintained by delivery -----------------------------------------------------------------
 
-def merge_master_deliveries(store: LayerStore, feeds: dict[str, DataFrame], days: list[date], run: RunContext) -> DataFrame:
-    """Recompute the products touched by the given delivery days and merge them into the stored master.
+def current_master(log: DeliveryLog, prices: DataFrame, run: RunContext) -> DataFrame:
+    """The master over the merged deliveries; ``prices`` holds the current prices, one row per code."""
+    return pricing.product_master(attribute_records(merge_settled(log.read()), run), prices, run)
 
-    Touched products are the natural keys of the raw codes delivered on
-    those days; they are rebuilt from every catalog row delivered up to the
-    last day merged so far, then replace or join the stored rows by product key.
+
+def merge_master_deliveries(log: DeliveryLog, catalogs: dict[str, DataFrame], days: list[date]) -> None:
+    """Merge the given deliveries one by one into the stored products; merged days are skipped.
+
+    A product is stored as what its master record is settled from: the
+    greatest value per attribute and source, the activity flag and the
+    sources. These only grow as rows arrive, so merging the touched products
+    reads the new delivery alone, and late days may come in any order.
     """
-    ledger = DeliveryLedger(store, "master_deliveries")
-    pending = sorted(set(days) - ledger.done())
-    if not pending:
-        return read_current(store, ledger, "gold", "dim_product_master")
-    upto = max(ledger.done() | set(pending))  # a late day must not take products back to an older state
-    so_far = {f: feeds[f].where(delivery_day() <= F.lit(upto)) for f in CATALOG_FEEDS}
-    touched = None
-    for feed, df in so_far.items():
-        code = CATALOG_FEEDS[feed][2]
-        t = df.where(delivered_on(pending) & F.col(code).isNotNull()).select(trim_spaces(code).alias("k"))
-        touched = t if touched is None else touched.union(t)
-    touched = touched.distinct()
-    restricted = {}
-    for feed, df in so_far.items():
-        code = CATALOG_FEEDS[feed][2]
-        restricted[feed] = df.join(touched, trim_spaces(df[code]) == touched["k"], "left_semi")
-    prices = feeds["pricing"].join(touched, feeds["pricing"]["product_upc"] == touched["k"], "left_semi")
-    fresh = MasterBuild({**restricted, "pricing": prices}, run).dim_product_master
-    old = read_current(store, ledger, "gold", "dim_product_master")
-    if old is not None:
-        kept = old.join(fresh.select("product_key"), "product_key", "left_anti")
-        fresh = kept.unionByName(fresh)
-    version = (ledger.current_version() or 0) + 1
-    out = store.write(fresh, "gold", _version_name("dim_product_master", version))
-    ledger.record(set(pending), version)
-    return out
+    for day in sorted(set(days) - log.days()):
+        delivered = MasterBuild({f: df.where(delivered_on(day)) for f, df in catalogs.items()}, FIXED_RUN_CONTEXT)
+        log.add(settled_products(delivered.staged_catalogs), str(day))
+        if len(log.parts()) > log.PARTS_BEFORE_FOLDING:
+            log.add(merge_settled(log.read()), "full")
 
 
 def upsert_master_by_delivery(spark: SparkSession, data_dir: str, run: RunContext = FIXED_RUN_CONTEXT) -> DataFrame:
-    """Maintain the stored master week by week of deliveries; a re-applied week changes nothing."""
+    """Maintain the master by every daily catalog delivery instead of rebuilding it from all of them."""
     feeds = read_feeds(spark, data_dir)
-    store = LayerStore(spark, fresh_folder(spark, "upsert_master_by_delivery"))
-    batches = weekly_batches(delivery_days({f: feeds[f] for f in CATALOG_FEEDS}))
-    for batch in batches:
-        merge_master_deliveries(store, feeds, batch, run)
-    if batches:
-        merge_master_deliveries(store, feeds, batches[-1], run)
-    return read_current(store, DeliveryLedger(store, "master_deliveries"), "gold", "dim_product_master")
-
+    catalogs = {f: feeds[f] for f in CATALOG_FEEDS}
+    log = DeliveryLog(LayerStore(spark, fresh_folder(spark, "upsert_master_by_delivery")), "silver", "settled_products")
+    days = delivery_days(catalogs)
+    build = MasterBuild(feeds, run)
+    if not days:
+        return build.dim_product_master
+    merge_master_deliveries(log, catalogs, days)
+    return log.store.write(current_master(log, build.s_product_pricing, run), "gold", "dim_product_master")

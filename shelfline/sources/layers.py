@@ -33,12 +33,23 @@ class LayerStore:
             raise ValueError(f"unknown layer {layer}")
         return os.path.join(self.root, layer, name)
 
+    def _folder(self, layer: str, name: str):
+        jpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path(layer, name))
+        return jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+    def entries(self, layer: str, name: str) -> list[str]:
+        """Names in the table's folder that a finished write leaves: data files, partitions or marks."""
+        fs, jpath = self._folder(layer, name)
+        names = [x.getPath().getName() for x in fs.listStatus(jpath)] if fs.exists(jpath) else []
+        return [n for n in names if not n.startswith(("_", "."))]
+
     def exists(self, layer: str, name: str) -> bool:
-        """Whether the table's folder holds anything that a finished write leaves: data files or partitions."""
-        jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(self.path(layer, name))
-        fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(jpath) and any(not x.getPath().getName().startswith(("_", ".")) for x in fs.listStatus(jpath))
+        return bool(self.entries(layer, name))
+
+    def mark(self, layer: str, name: str, entry: str) -> None:
+        """Add an empty file to a folder of marks; it appears as a whole or not at all."""
+        fs, jpath = self._folder(layer, f"{name}/{entry}")
+        fs.create(jpath).close()
 
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, name))

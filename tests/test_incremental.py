@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import pytest
 
+from shelfline.config import FIXED_RUN_CONTEXT
 from shelfline.plans import incremental
 from shelfline.plans import incremental_sql as sql
+from shelfline.plans.build import MasterBuild
+from shelfline.plans.incremental import DeliveryLog
 from shelfline.plans.reference_sql import PRODUCT_MASTER_SQL
+from shelfline.sources.layers import LayerStore
+from shelfline.sources.tables import fresh_folder, read_feeds
 from tests.compare import assert_same, spark_rows
 from tests.conftest import duck
 
@@ -23,14 +28,41 @@ def test_incremental_matches_batch(spark, odd_dir, name, query):
     assert_same(getattr(incremental, name)(spark, odd_dir), duck(odd_dir), query)
 
 
-def test_remerging_a_delivery_changes_nothing(spark, odd_dir):
-    from shelfline.sources.layers import LayerStore
-    from shelfline.sources.tables import fresh_folder, read_feeds
+def _log(spark, layer: str, name: str) -> DeliveryLog:
+    return DeliveryLog(LayerStore(spark, fresh_folder(spark, "merge-test")), layer, name)
+
 
+def _first_days(spark, odd_dir, n: int):
+    """The feeds with only the first deliveries, and their days."""
     feeds = read_feeds(spark, odd_dir)
-    store = LayerStore(spark, fresh_folder(spark, "remerge-test"))
     cats = {f: feeds[f] for f in incremental.CATALOG_FEEDS}
-    days = incremental.delivery_days(cats)
-    first = spark_rows(incremental.merge_snapshot_deliveries(store, cats, days[:5]))
-    again = spark_rows(incremental.merge_snapshot_deliveries(store, cats, days[:5]))
+    days = incremental.delivery_days(cats)[:n]
+    return feeds, {f: df.where(incremental.delivery_day().isin(days)) for f, df in cats.items()}, days
+
+
+def test_remerging_a_delivery_changes_nothing(spark, odd_dir):
+    _, cats, days = _first_days(spark, odd_dir, 3)
+    log = _log(spark, "silver", "catalog_snapshot")
+    first = spark_rows(incremental.merge_snapshot_deliveries(log, cats, days))
+    again = spark_rows(incremental.merge_snapshot_deliveries(DeliveryLog(log.store, log.layer, log.name), cats, days))
     assert first == again and len(first) > 0
+
+
+def test_master_merged_out_of_order_after_a_stop_equals_the_batch(spark, odd_dir, monkeypatch):
+    feeds, cats, days = _first_days(spark, odd_dir, 5)
+    batch = MasterBuild({**feeds, **cats}, FIXED_RUN_CONTEXT)
+    monkeypatch.setattr(DeliveryLog, "PARTS_BEFORE_FOLDING", 2)
+    log = _log(spark, "silver", "settled_products")
+
+    def merge(some):
+        incremental.merge_master_deliveries(DeliveryLog(log.store, log.layer, log.name), cats, some)
+
+    merge(days[3:])
+    with monkeypatch.context() as stopped:  # after the part is written, before its ledger mark
+        stopped.setattr(DeliveryLog, "commit", lambda *_: (_ for _ in ()).throw(InterruptedError))
+        with pytest.raises(InterruptedError):
+            merge(days[:1])
+    merge(days)
+    merged = DeliveryLog(log.store, log.layer, log.name)
+    master = incremental.current_master(merged, batch.s_product_pricing, FIXED_RUN_CONTEXT)
+    assert spark_rows(master) == spark_rows(batch.dim_product_master)
