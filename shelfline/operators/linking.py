@@ -7,10 +7,10 @@ Lineage is cut with ``checkpoint`` every round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.functions.columns import trim_spaces
+from shelfline.functions.columns import gtin14, trim_spaces
 from shelfline.sources.tables import checkpoint_root
 
 SKU_AND_CODE = {"pos_item": ("pos", "pos_sku", "upc"), "ecom_catalog": ("ecom", "ecom_sku", "gtin"),
@@ -68,11 +68,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
 
 
-def code_components(catalogs: dict[str, DataFrame]) -> DataFrame:
-    """One row per code: the smallest code of its component and the component's size."""
+def identifies_item() -> Column:
+    """Whether a code can be read and is not the all-zero placeholder that many unrelated items carry."""
+    return F.coalesce(gtin14("code") != "0" * 14, F.lit(False))
+
+
+def code_components(catalogs: dict[str, DataFrame], linking: Column | None = None) -> DataFrame:
+    """One row per code: the smallest code of its component and the component's size.
+
+    With ``linking``, a condition on ``code``, other codes link nothing and stay alone.
+    """
     links = code_edges(catalogs)
-    first = links.groupBy("node").agg(F.min("code").alias("src"))
-    linked = connected_components(links.join(first, "node").select("src", F.col("code").alias("dst")))
+    used = links if linking is None else links.where(linking)
+    first = used.groupBy("node").agg(F.min("code").alias("src"))
+    linked = connected_components(used.join(first, "node").select("src", F.col("code").alias("dst")))
     labels = (
         links.select("code").distinct()
         .join(linked.withColumnRenamed("node", "code"), "code", "left")

@@ -2,13 +2,15 @@
 
 Each job takes a Spark session and the folder holding the raw feed tables,
 builds its relation with the operators and, where the layer is meant to be
-stored, writes it to a fresh folder under the session's storage root and
-returns what was stored. All jobs use a fixed run context unless one is
+stored, writes it below ``target``, replacing the table there, and returns
+what was stored; without a target it takes a fresh folder under the
+session's storage root. All jobs use a fixed run context unless one is
 passed, so reruns reproduce their output exactly.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,51 +30,52 @@ def build(spark: SparkSession, data_dir: str, run: RunContext = FIXED_RUN_CONTEX
     return MasterBuild(read_feeds(spark, data_dir), run, preset)
 
 
-def _store(spark: SparkSession, purpose: str) -> LayerStore:
-    return LayerStore(spark, fresh_folder(spark, purpose))
+def _store(spark: SparkSession, purpose: str, target: str | None) -> LayerStore:
+    return LayerStore(spark, target or fresh_folder(spark, purpose))
 
 
-def stage_pos_item(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_pos_item(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Bronze POS items, stored as ``bronze.stg_pos_item``."""
-    return _store(spark, "stage_pos_item").write(build(spark, data_dir).stg_pos_item, "bronze", "stg_pos_item")
+    return _store(spark, "stage_pos_item", target).write(build(spark, data_dir).stg_pos_item, "bronze", "stg_pos_item")
 
 
-def stage_ecom_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_ecom_catalog(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Bronze web catalog, stored as ``bronze.stg_ecom_catalog``."""
     b = build(spark, data_dir)
-    return _store(spark, "stage_ecom_catalog").write(b.stg_ecom_catalog, "bronze", "stg_ecom_catalog")
+    return _store(spark, "stage_ecom_catalog", target).write(b.stg_ecom_catalog, "bronze", "stg_ecom_catalog")
 
 
-def stage_supplier_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_supplier_catalog(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Bronze supplier offers, stored as ``bronze.stg_supplier_catalog``."""
     b = build(spark, data_dir)
-    return _store(spark, "stage_supplier_catalog").write(b.stg_supplier_catalog, "bronze", "stg_supplier_catalog")
+    return _store(spark, "stage_supplier_catalog", target).write(b.stg_supplier_catalog, "bronze", "stg_supplier_catalog")
 
 
-def stage_pricing(spark: SparkSession, data_dir: str, run: RunContext = FIXED_RUN_CONTEXT) -> DataFrame:
+def stage_pricing(spark: SparkSession, data_dir: str, target: str | None = None,
+                  run: RunContext = FIXED_RUN_CONTEXT) -> DataFrame:
     """Bronze prices, published as the view ``stg_pricing`` over the stored raw price table."""
-    store = _store(spark, "stage_pricing")
+    store = _store(spark, "stage_pricing", target)
     raw = store.write(read_table(spark, data_dir, "pricing"), "raw", "pricing")
     staged = MasterBuild({"pricing": raw}, run).stg_pricing
     staged.createOrReplaceTempView("stg_pricing")
     return spark.table("stg_pricing")
 
 
-def product_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_keys(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Silver key registry, stored as ``silver.s_product_keys``."""
-    return _store(spark, "product_keys").write(build(spark, data_dir).s_product_keys, "silver", "s_product_keys")
+    return _store(spark, "product_keys", target).write(build(spark, data_dir).s_product_keys, "silver", "s_product_keys")
 
 
-def product_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_attributes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Silver surviving attributes, stored as ``silver.s_product_attributes``."""
     b = build(spark, data_dir)
-    return _store(spark, "product_attributes").write(b.s_product_attributes, "silver", "s_product_attributes")
+    return _store(spark, "product_attributes", target).write(b.s_product_attributes, "silver", "s_product_attributes")
 
 
-def product_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_pricing(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Silver current prices, stored as ``silver.s_product_pricing``."""
     b = build(spark, data_dir)
-    return _store(spark, "product_pricing").write(b.s_product_pricing, "silver", "s_product_pricing")
+    return _store(spark, "product_pricing", target).write(b.s_product_pricing, "silver", "s_product_pricing")
 
 
 def product_master_plan(spark: SparkSession, data_dir: str, run: RunContext = FIXED_RUN_CONTEXT) -> DataFrame:
@@ -80,14 +83,14 @@ def product_master_plan(spark: SparkSession, data_dir: str, run: RunContext = FI
     return build(spark, data_dir, run).dim_product_master
 
 
-def product_master(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_master(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Gold product master, stored as ``gold.dim_product_master``."""
-    return _store(spark, "product_master").write(product_master_plan(spark, data_dir), "gold", "dim_product_master")
+    return _store(spark, "product_master", target).write(product_master_plan(spark, data_dir), "gold", "dim_product_master")
 
 
-def product_master_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_master_view(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The stored master published as the view ``v_product_master``."""
-    store = _store(spark, "product_master_view")
+    store = _store(spark, "product_master_view", target)
     store.write(product_master_plan(spark, data_dir), "gold", "dim_product_master")
     return store.publish_view("v_product_master", "gold", "dim_product_master")
 
@@ -124,6 +127,12 @@ def survive_configured(spark: SparkSession, data_dir: str) -> DataFrame:
     return survivorship.survive_configured(b.staged_catalogs, rules)
 
 
+def master_by_source_priority(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product master with attributes settled by the ``source_priority`` table instead of the fixed orders."""
+    rules = survivorship.priorities_from_table(read_table(spark, data_dir, "source_priority"))
+    return build(spark, data_dir, preset=replace(AS_WRITTEN, priorities=rules)).dim_product_master
+
+
 def attribute_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which source supplied each surviving attribute of each product."""
     b = build(spark, data_dir)

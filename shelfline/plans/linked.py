@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfline.config import AS_WRITTEN, ATTRIBUTES, CORRECTED, FIXED_RUN_CONTEXT, RunContext
 from shelfline.functions.columns import surrogate_key, utc_timestamp
 from shelfline.operators import cleanse, pricing
-from shelfline.operators.linking import code_components
+from shelfline.operators.linking import code_components, identifies_item
 from shelfline.operators.survivorship import active_flag, priority_aggregates, source_mask, stack_sources, surviving_value
 from shelfline.sources.tables import read_feeds
 
@@ -55,14 +55,16 @@ def component_master(feeds: dict[str, DataFrame], components: DataFrame, run: Ru
         F.col("component_id").alias("upc_gtin"), "channel", "price", "is_current"
     )
     prices = pricing.current_channel_prices(priced)
-    master = pricing.product_master(attributes, prices, run)
-    return master.join(attributes.select("product_key", "component_size"), "product_key")
+    return pricing.product_master(attributes, prices, run, keep=("component_size",))
 
 
 def master_by_code_component(spark: SparkSession, data_dir: str, run: RunContext = FIXED_RUN_CONTEXT) -> DataFrame:
-    """One master record per linked group of codes, with the group's size."""
+    """One master record per linked group of codes, with the group's size.
+
+    Placeholder and unreadable codes do not link items.
+    """
     feeds = read_feeds(spark, data_dir)
-    components = code_components({f: feeds[f] for f in CATALOGS})
+    components = code_components({f: feeds[f] for f in CATALOGS}, identifies_item())
     return component_master(feeds, components, run)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from shelfline.operators.linking import code_components, connected_components
+from shelfline.operators.linking import code_components, connected_components, identifies_item
 from shelfline.plans import linked
 from shelfline.sources.tables import read_feeds
 
@@ -71,3 +71,13 @@ def test_long_chain_settles_in_few_rounds(spark):
     jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup(None)) - len(before)
     assert [(r.component, r["count"]) for r in out] == [(0, n)]
     assert jobs < 150
+
+
+def test_placeholder_and_unreadable_codes_link_nothing_when_excluded(spark):
+    ts = dt.datetime(2026, 1, 5)
+    # Made-up items 1 and 2 share only the placeholder and an unreadable code; item 3 was re-coded.
+    rows = [("1", "000000000000"), ("1", "4.1E+11"), ("1", "111111111117"), ("2", "000000000000"), ("2", "4.1E+11"),
+            ("2", "222222222224"), ("3", "333333333331"), ("3", "444444444448")]
+    pos = spark.createDataFrame([(s, c, ts) for s, c in rows], "pos_sku string, upc string, extracted_at timestamp")
+    out = {r.code: r.component_id for r in code_components({"pos_item": pos}, identifies_item()).collect()}
+    assert out == {**{c: c for _, c in rows}, "444444444448": "333333333331"}
