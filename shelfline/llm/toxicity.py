@@ -52,12 +52,42 @@ class FactorizationMachine:
         return 1 / (1 + np.exp(-np.clip(self.margins(rows), -30, 30)))
 
 
+def partners(owner: np.ndarray, at: np.ndarray, labels: np.ndarray, holders: np.ndarray, n_terms: int) -> np.ndarray:
+    """Terms that change the share of label 1 among the rows of a holder, such as a word that is toxic only beside another.
+
+    ``owner`` (ascending) and ``at`` give the row and the term of each entry. The
+    log-likelihood ratio must be so large that chance alone brings less than one
+    term over all pairs looked at.
+    """
+    starts = np.searchsorted(owner, np.arange(len(labels) + 1))
+    held = np.flatnonzero(np.isin(at, holders))
+    held = held[np.argsort(at[held], kind="stable")]
+    cuts = np.searchsorted(at[held], holders), np.searchsorted(at[held], holders, "right")
+    least = 2 * np.log(2.0 * max(1, len(holders)) * n_terms)
+    found = np.zeros(n_terms, bool)
+    for start, stop in zip(*cuts, strict=True):
+        own = owner[held[start:stop]]
+        share = labels[own].mean()
+        if not 0 < share < 1:
+            continue
+        ones, zeros = (
+            np.bincount(np.concatenate([at[starts[r] : starts[r + 1]] for r in own[labels[own] == label]]), minlength=n_terms) for label in (1, 0)
+        )
+        # Even rows of one label only cannot bring the others to that ratio.
+        open_terms = np.flatnonzero(~found & (-2 * np.log(min(share, 1 - share)) * (ones + zeros) >= least))
+        a, b = ones[open_terms], zeros[open_terms]
+        ratio = 2 * (a * np.log(np.maximum(a, 1) / ((a + b) * share)) + b * np.log(np.maximum(b, 1) / ((a + b) * (1 - share))))
+        found[open_terms[ratio >= least]] = True
+    return np.flatnonzero(found)
+
+
 def fit(rows: list[np.ndarray], labels: np.ndarray, least_strength: float = 15.0, n_factors: int = 4, passes: int = 40, seed: int = 5) -> FactorizationMachine:
     """Fit by AdaGrad on the logistic loss of rows of distinct hashed terms.
 
     Terms are kept that stand in four rows or more and whose share of label 1
-    differs from the usual one by a chi-square of ``least_strength``. With no rows or one
-    label only, every score is that label's share.
+    differs from the usual one by a chi-square of ``least_strength``, and their
+    ``partners``, which may look harmless alone. With no rows or one label only,
+    every score is that label's share.
     """
     share = (labels.sum() + 0.5) / (len(labels) + 1)
     machine = FactorizationMachine({}, np.zeros(0), np.zeros((0, n_factors)), float(np.log(share / (1 - share))))
@@ -68,6 +98,10 @@ def fit(rows: list[np.ndarray], labels: np.ndarray, least_strength: float = 15.0
     ones = np.bincount(at[labels[owner] == 1], minlength=len(terms))
     expected = seen * labels.mean()
     kept = np.flatnonzero((seen >= 4) & ((ones - expected) ** 2 >= least_strength * expected * (1 - labels.mean())))
+    single = np.zeros(len(rows), bool)  # copies are no further evidence that terms act together
+    single[list({(r.tobytes(), label): i for i, (r, label) in enumerate(zip(rows, labels, strict=True))}.values())] = True
+    once = single[owner]
+    kept = np.union1d(kept, partners(owner[once], at[once], labels, kept, len(terms)))
     place = np.full(len(terms), -1)
     place[kept] = np.arange(len(kept))
     used = place[at] >= 0

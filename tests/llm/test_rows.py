@@ -25,6 +25,16 @@ def test_held_out_labels(spark, small_dir, query, label):
     assert held_out_accuracy(spark, small_dir, query, label) > 0.9
 
 
+def test_pair_of_words_that_are_harmless_alone():
+    # Made-up rows of hashed terms: label 1 where 1 and 2 stand together or 3 stands; the others say nothing.
+    rng = np.random.default_rng(4)
+    marks = rng.random((12_000, 3)) < (0.03, 0.3, 0.2)
+    rows = [np.concatenate([np.flatnonzero(m) + 1, np.unique(rng.integers(10, 500, 20))]).astype(np.uint32) for m in marks]
+    machine = toxicity.fit(rows, (marks[:, 0] & marks[:, 1] | marks[:, 2]).astype(float))
+    margins = machine.margins([[machine.terms[t] for t in terms if t in machine.terms] for terms in ([1, 2], [1], [2], [], [3])])
+    assert (margins > 0).tolist() == [True, False, False, False, True]
+
+
 def test_held_out_languages(spark, small_dir, docs):
     known = {r.doc_id: r.lang for r in docs.select("doc_id", "lang").collect()}
     rows = [r for r in queries.document_languages(spark, small_dir).collect() if r.held_out]
