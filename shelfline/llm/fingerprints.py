@@ -24,13 +24,22 @@ TABLES = 3
 CELLS = 8
 #: Digests in a part of a larger sketch, on average.
 PART = 6
-#: A paragraph ends at a line break or at a sentence end before a word in A to E, so one-line texts have several too.
-PARAGRAPH_END = r"\n|(?<=[.!?]) (?=[A-E])"
+#: A paragraph ends at a line break or at the end of a sentence, which needs no blank after a full-width mark.
+PARAGRAPH_END = r"[\n\r\x{2028}\x{2029}]|[ \t](?<=[.!?\x{2026}\x{61F}\x{6D4}\x{964}][\"')\x{BB}\x{201D}\x{2019}]?[ \t])|(?<=[\x{3002}\x{FF01}\x{FF1F}])"
+#: Characters from which on a paragraph is cut further.
+LONG = 100
+#: Pieces of a long paragraph, read byte by byte: each ends after one of the characters whose last byte leaves 3 when
+#: divided by 8, so versions of a text are cut alike after an edit; without any, it ends after 128 bytes.
+PIECE = r"(?s).{32,127}?[%s](?![\x80-\xBF])|.{1,128}" % "".join(rf"\x{c:02X}" for c in range(3, 0xC0, 8))
 
 
 def paragraph_digests(text: Column) -> Column:
-    """Distinct 64-bit digests of the non-blank paragraphs."""
-    parts = F.filter(F.split(text, PARAGRAPH_END), lambda p: F.trim(p) != "")
+    """Distinct 64-bit digests of the non-blank paragraphs, long ones in pieces."""
+
+    def pieces(p: Column) -> Column:
+        return F.when(F.length(p) < LONG, F.array(p)).otherwise(F.regexp_extract_all(F.decode(p.cast("binary"), "ISO-8859-1"), F.lit(PIECE), F.lit(0)))
+
+    parts = F.filter(F.flatten(F.transform(F.split(text, PARAGRAPH_END), pieces)), lambda p: F.trim(p) != "")
     return F.array_distinct(F.transform(parts, lambda p: F.xxhash64(p)))
 
 
@@ -96,9 +105,12 @@ def differing(a: Column, b: Column, difference: Column) -> Column:
     even then (about one pair in a billion) are compared directly.
     """
 
-    def part(number: Column, parts: Column) -> Column:
-        own = lambda digests: F.filter(digests, lambda d: F.pmod(F.call_function("shiftrightunsigned", d, F.lit(40)), parts) == number)
-        both = F.struct(own(a).alias("a"), own(b).alias("b"))
+    def dealt(x: Column, is_own: Callable[[Column], Column], parts: Column) -> Column:
+        own = lambda digests: F.filter(digests, lambda d: is_own(F.pmod(F.call_function("shiftrightunsigned", d, F.lit(40)), parts)))
+        return F.struct(own(x["a"]).alias("a"), own(x["b"]).alias("b"))
+
+    def part(x: Column, number: Column, parts: Column) -> Column:
+        both = dealt(x, lambda n: n == number, parts)
         tries: list[Callable[[Column], Column]] = [
             lambda x, size=size: peel(subtract(sketch(x["a"], size), sketch(x["b"], size)), size) for size in (CELLS, 4 * CELLS, 16 * CELLS)
         ]
@@ -106,7 +118,14 @@ def differing(a: Column, b: Column, difference: Column) -> Column:
         return let(both, lambda x: F.coalesce(*(t(x) for t in tries), exact(x)))
 
     def over_parts(parts: Column) -> Column:
-        return F.aggregate(F.sequence(F.lit(0).cast("long"), parts - 1), F.lit(0), lambda total, i: total + part(i, parts))
+        width = F.ceil(F.sqrt(parts))  # dealt first into so many parts at a time, so that long texts are not searched for each
+
+        def several(first: Column) -> Column:
+            numbers = F.sequence(first, F.least(first + width, parts) - 1)
+            some = dealt(F.struct(a.alias("a"), b.alias("b")), lambda n: (n >= first) & (n < first + width), parts)
+            return let(some, lambda x: F.aggregate(numbers, F.lit(0), lambda total, i: total + part(x, i, parts)))
+
+        return F.aggregate(F.sequence(F.lit(0).cast("long"), parts - 1, width), F.lit(0), lambda total, first: total + several(first))
 
     larger = let(F.ceil((F.size(a) + F.size(b)) / (2 * PART)), over_parts)
     return F.coalesce(peel(difference, CELLS), larger)

@@ -102,6 +102,25 @@ def test_fingerprints_recover_the_exact_difference(spark):
         assert got[i] == pytest.approx(1 - len(a ^ b) / (len(a) + len(b)) if a or b else 1.0)
 
 
+def test_texts_on_one_line_keep_the_likeness_of_their_unchanged_half(spark):
+    # Made-up texts of random letters: sentences, none, other scripts with and without blanks or marks, and one letter with blanks.
+    rng = np.random.default_rng(6)
+
+    def text(letters, end="", blank=" "):
+        word = lambda: "".join(rng.choice(list(letters), rng.integers(2, 9)))
+        return blank.join(word() + (end if i % 9 == 8 else "") for i in range(300))
+
+    cyrillic, han = "абвгдежзиклмнопрст", "".join(map(chr, range(0x4E00, 0x4F00)))
+    kinds = [("uvwxyz", "."), ("etaoinshrdlu",), (cyrillic,), (cyrillic, "!"), (han, "", ""), (han, "。", ""), ("กขคงจฉชซ", "", ""), ("a",)]
+    rows = []
+    for i, kind in enumerate(kinds):
+        a, b = text(*kind), text(*kind)
+        rows.append((i, a, a[: len(a) // 2] + b[len(b) // 2 :], b))
+    found = fingerprints.fingerprints(spark.createDataFrame(rows, "i int, a string, edited string, b string"), ["a", "edited", "b"])
+    for r in found.select("i", fingerprints.likeness("a", "edited").alias("edited"), fingerprints.likeness("a", "b").alias("other")).collect():
+        assert 0.35 < r.edited < 0.65 and r.other < 0.1, r
+
+
 def test_next_text_wraps_around(spark, odd_docs, no_docs):
     for blocks in (1, 3, 50):
         rows = {r.doc_id: r.next_text for r in fingerprints.with_next_text(odd_docs, blocks).collect()}
