@@ -88,6 +88,19 @@ def test_licence_phrases_against_plain_search(spark):
     assert [found[i].n_words for i in range(7)] == [5, 19, 4, 3, 8, 0, 0]
 
 
+def test_licence_texts_and_notices_with_a_missing_word(spark):
+    # Made-up documents around the usual wording, with clause numbers, changed words and filler.
+    mit, bsd, isc, apache, gpl2, _ = (t.text for t in licenses.PARAGRAPHS)
+    filler = "x " * 75
+    texts = [
+        filler + mit.replace("furnished", "given") + filler, bsd.replace("Redistributions", "1. Redistributions"), isc, apache, gpl2,
+        "Licensed under the Apache License 2.0", "Licensed under CC BY-SA 4.0", "Permission is granted to any person",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: {m.label for m in r.found if not m.exact} for r in licenses.license_notices(docs).collect()}
+    assert [found[i] for i in range(8)] == [{"mit-text"}, {"bsd-text"}, {"isc-text"}, {"apache-2.0"}, {"gpl-2.0"}, {"apache-2.0"}, {"cc-by-sa-4.0"}, set()]
+
+
 def test_fingerprints_recover_the_exact_difference(spark):
     # Made-up lines; the versions differ in few, many and all paragraphs.
     def text(numbers):
