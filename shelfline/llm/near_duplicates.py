@@ -12,7 +12,8 @@
 4. Each group compares full sets. A class is compared only with those not yet
    joined to it, so dense groups do not cost all their pairs.
 
-The chance to miss a pair right at the threshold is below one in 100,000.
+The chance to miss a pair right at the threshold is below one in a billion
+(from 48 percent on).
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ from shelfline.sources.tables import stored
 
 SHINGLE = 5
 COORDINATES = 32
+#: Chance to miss a pair right at the threshold.
+MISSED = 1e-9
 #: Classes that one task compares at once.
 GROUP = 4000
 
@@ -64,9 +67,16 @@ def signature(found: np.ndarray) -> np.ndarray:
 
 
 def least_matches(percent: int) -> int:
-    """Coordinates in which sets of that similarity agree, but for a chance of about one in 100,000."""
-    p = percent / 100
-    return max(1, math.floor(COORDINATES * p - 4.5 * math.sqrt(COORDINATES * p * (1 - p))))
+    """Coordinates in which sets of that similarity agree, but for a chance below ``MISSED``.
+
+    Under 48 percent all of them may differ more often than that.
+    """
+    p, below = percent / 100, 0.0
+    for matches in range(COORDINATES):
+        below += math.comb(COORDINATES, matches) * p**matches * (1 - p) ** (COORDINATES - matches)
+        if below >= MISSED:
+            return max(1, matches)
+    return COORDINATES
 
 
 def stars(n: int, partners: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:

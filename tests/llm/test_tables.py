@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 from itertools import accumulate
+from math import comb
 from zlib import crc32
 
 import numpy as np
@@ -113,6 +114,13 @@ def made_up_copies(spark, seed=1):
     return texts, spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
 
 
+def test_pairs_at_the_threshold_are_hardly_ever_missed():
+    n = near_duplicates.COORDINATES
+    for percent in (70, 80, 85, 95):
+        p, matches = percent / 100, near_duplicates.least_matches(percent)
+        assert matches > 1 and sum(comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(matches)) < 1e-9
+
+
 def test_near_duplicates_against_all_pairs(spark, no_docs, odd_docs):
     texts, docs = made_up_copies(spark)
     sets = []
