@@ -8,15 +8,25 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-#: Rows that one call of a batch function sees, so that its memory stays small whatever Spark's own batch size.
+#: Rows and bytes that one call of a batch function sees, so that its memory stays small whatever Spark's own batch
+#: size. A single longer row is passed on alone.
 ROWS_AT_A_TIME = 512
+BYTES_AT_A_TIME = 16 << 20
 
 
 def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows of the batches, at most ``ROWS_AT_A_TIME`` at once and never none."""
+    """The rows of the batches in small parts, never an empty one."""
     for batch in batches:
-        for start in range(0, batch.num_rows, ROWS_AT_A_TIME):
-            yield batch.slice(start, ROWS_AT_A_TIME)
+        left = [batch] if batch.num_rows else []
+        while left:
+            part = left.pop()
+            n = part.num_rows
+            if n > ROWS_AT_A_TIME:
+                left += [part.slice(ROWS_AT_A_TIME), part.slice(0, ROWS_AT_A_TIME)]
+            elif n > 1 and part.nbytes > BYTES_AT_A_TIME:
+                left += [part.slice(n // 2), part.slice(0, n // 2)]
+            else:
+                yield part
 
 
 def map_rows(df: DataFrame, columns: list[str], function: Callable[..., dict], schema: str) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.llm import (
+    close_vectors,
+    filter_audit,
     fingerprints,
     language,
     licenses,
@@ -85,6 +87,17 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"), percent=85)
 
 
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove by language, in every order they can run in."""
+    failed = filter_audit.failed_filters(read_table(spark, data_dir, "documents"))
+    return filter_audit.audit_orders(failed, read_table(spark, data_dir, "labels"))
+
+
+def near_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings linked by a cosine of 0.95 or more."""
+    return close_vectors.near_vectors(read_table(spark, data_dir, "embeddings"))
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence phrases and notices in every document."""
     found = licenses.license_notices(read_table(spark, data_dir, "documents"))
