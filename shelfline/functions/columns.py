@@ -125,12 +125,16 @@ def name_key(c: str | Column) -> Column:
     return F.trim(collapsed, F.lit(" "))
 
 
-def utc_timestamp(dt) -> Column:
-    """A timestamp literal for a naive-UTC or aware datetime, independent of the session zone."""
+def utc_micros(dt) -> int:
+    """Microseconds since 1970 of a naive-UTC or aware datetime."""
     if dt.tzinfo is not None:
         dt = dt.astimezone(timezone.utc).replace(tzinfo=None)
-    micros = calendar.timegm(dt.timetuple()) * 1_000_000 + dt.microsecond
-    return F.timestamp_micros(F.lit(micros))
+    return calendar.timegm(dt.timetuple()) * 1_000_000 + dt.microsecond
+
+
+def utc_timestamp(dt) -> Column:
+    """A timestamp literal for a naive-UTC or aware datetime, independent of the session zone."""
+    return F.timestamp_micros(F.lit(utc_micros(dt)))
 
 
 def utc_date(ts: str | Column) -> Column:

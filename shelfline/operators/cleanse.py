@@ -9,15 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.config import AS_WRITTEN, ECOM, POS, SUPPLIER, Preset, RunContext
+from shelfline.config import AS_WRITTEN, CANONICAL_CHANNELS, ECOM, POS, SUPPLIER, Preset, RunContext
 from shelfline.functions.columns import (
     blank_to_null,
-    canonical_channel,
     parse_plain_decimal,
     sentinel_to_null,
     trim_spaces,
     upper_code,
-    utc_timestamp,
+    utc_micros,
 )
 
 
@@ -74,15 +73,23 @@ def stage_supplier(raw: DataFrame, preset: Preset = AS_WRITTEN, keep: tuple[str,
     )
 
 
+def staged_price_columns(run: RunContext, preset: Preset = AS_WRITTEN) -> list[str]:
+    """The staged price relation as SQL expressions over the raw feed, which a view can keep as text."""
+    known = ", ".join(f"'{c}'" for c in CANONICAL_CHANNELS)
+    code = "trim(BOTH ' ' FROM CAST(product_upc AS STRING))" if preset.trim_ids else "CAST(product_upc AS STRING)"
+    run_id = run.run_id.replace("\\", "\\\\").replace("'", "\\'")
+    return [
+        f"{code} AS upc_gtin",
+        f"CASE WHEN lower(channel) IN ({known}) THEN lower(channel) ELSE channel END AS channel",
+        "CAST(price AS DECIMAL(10,2)) AS price",
+        "`current` AS is_current",
+        "valid_from",
+        "valid_to",
+        f"timestamp_micros({utc_micros(run.loaded_at)}) AS loaded_at",
+        f"'{run_id}' AS run_id",
+    ]
+
+
 def stage_pricing(raw: DataFrame, run: RunContext, preset: Preset = AS_WRITTEN) -> DataFrame:
     """Price records with canonical channel names and the run's audit columns."""
-    return raw.select(
-        _id("product_upc", preset).alias("upc_gtin"),
-        canonical_channel("channel").alias("channel"),
-        F.col("price").cast("decimal(10,2)").alias("price"),
-        F.col("current").alias("is_current"),
-        F.col("valid_from"),
-        F.col("valid_to"),
-        utc_timestamp(run.loaded_at).alias("loaded_at"),
-        F.lit(run.run_id).alias("run_id"),
-    )
+    return raw.selectExpr(*staged_price_columns(run, preset))

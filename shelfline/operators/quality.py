@@ -156,26 +156,46 @@ def run_check_suite(spark: SparkSession, relations: dict[str, DataFrame], checks
     return _as_report(out)
 
 
+def rows_with_values(df: DataFrame, check: Check, values: DataFrame) -> DataFrame:
+    """The rows of ``df`` that hold one of the offending values of a uniqueness or value check.
+
+    Only values are shuffled against the rows, and adaptive execution splits a
+    value that a large share of the rows carries over several tasks.
+    """
+    return df.join(values.select(F.col(check.column).alias("__value")), F.col(check.column) == F.col("__value"), "left_semi")
+
+
 def failure_rows(relations: dict[str, DataFrame], checks: list[Check]) -> DataFrame:
-    """Every offending row of every check as (check_id, row as JSON text).
+    """Every offending row of every check: ``check_id, offending_value, affected_rows, row`` (the row as JSON text).
 
     Row-level checks of one relation share a single scan: each row is
     tagged with the ids of all row-level checks it fails and emitted once
-    per failed check. The other kinds contribute their violation rows.
+    per failed check. For uniqueness and accepted values these are all rows
+    that carry an offending value. Different row counts give one row that
+    holds both, with their difference as ``affected_rows``.
     """
+    shape = ("check_id", "offending_value", "affected_rows", "row")
+    one = F.lit(1).cast("bigint").alias("affected_rows")
     parts: list[DataFrame] = []
     by_relation: dict[str, list[Check]] = {}
     for chk in checks:
         if chk.kind in ROW_KINDS:
             by_relation.setdefault(chk.relation, []).append(chk)
+            continue
+        rows, value, affected = violations(relations, chk), F.lit(None).cast("string"), one
+        if chk.kind == EQUAL_ROWCOUNT:
+            affected = F.abs(F.col("left_rows") - F.col("right_rows")).cast("bigint").alias("affected_rows")
         else:
-            v = violations(relations, chk)
-            parts.append(v.select(F.lit(chk.check_id).alias("check_id"), F.to_json(F.struct(*v.columns), WITH_NULLS).alias("row")))
+            value = F.col(chk.column).cast("string")
+        if chk.kind in (UNIQUE, ACCEPTED_VALUES):
+            rows = rows_with_values(relations[chk.relation], chk, rows)
+        parts.append(rows.select(F.lit(chk.check_id), value, affected, F.to_json(F.struct(*rows.columns), WITH_NULLS)).toDF(*shape))
     for rel, group in by_relation.items():
         df = relations[rel]
-        failed = F.filter(F.array(*[F.when(row_violation(c), F.lit(c.check_id)) for c in group]), lambda x: x.isNotNull())
-        tagged = df.select(failed.alias("__failed"), F.struct(*df.columns).alias("__row")).where(F.size("__failed") > 0)
-        parts.append(tagged.select(F.explode("__failed").alias("check_id"), F.to_json("__row", WITH_NULLS).alias("row")))
+        failed = F.array(*[F.when(row_violation(c), F.struct(F.lit(c.check_id), F.col(c.column).cast("string"))) for c in group])
+        tagged = df.select(F.filter(failed, lambda x: x.isNotNull()).alias("__failed"), F.struct(*df.columns).alias("__row"))
+        tagged = tagged.where(F.size("__failed") > 0).select(F.inline("__failed"), one, F.to_json("__row", WITH_NULLS))
+        parts.append(tagged.toDF(*shape))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -183,7 +203,7 @@ def failure_rows(relations: dict[str, DataFrame], checks: list[Check]) -> DataFr
 
 
 def report_from_failures(spark: SparkSession, stored: DataFrame, checks: list[Check]) -> DataFrame:
-    """The report computed from stored failure rows: each stored row is one failure.
+    """The report computed from stored failure rows.
 
     The declared checks are configuration (a few dozen rows), so they are
     built as a small local relation and joined to the per-check counts.
@@ -192,11 +212,19 @@ def report_from_failures(spark: SparkSession, stored: DataFrame, checks: list[Ch
         [(c.check_id, c.relation, c.column, c.kind) for c in checks],
         "check_id string, relation string, column_name string, kind string",
     )
-    counts = stored.groupBy("check_id").agg(F.count(F.lit(1)).alias("n"))
-    joined = declared.join(counts, "check_id", "left").withColumn(
-        "failures", F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
+    values = stored.groupBy("check_id", "offending_value").agg(F.count(F.lit(1)).alias("rows"))
+    counts = values.groupBy("check_id").agg(F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("values"))
+    by_value = F.col("kind").isin(UNIQUE, ACCEPTED_VALUES)
+    failures = F.coalesce(F.when(by_value, F.col("values")).otherwise(F.col("rows")), F.lit(0)).cast("bigint")
+    return _as_report(declared.join(counts, "check_id", "left").withColumn("failures", failures))
+
+
+def failures_by_value(report: DataFrame, stored: DataFrame) -> DataFrame:
+    """One row for each failing check and offending value, with the number of rows it affects."""
+    values = stored.groupBy("check_id", "offending_value").agg(F.sum("affected_rows").alias("affected_rows"))
+    return values.join(report, "check_id").select(
+        "check_id", "relation", "column_name", "kind", "failures", "offending_value", "affected_rows"
     )
-    return _as_report(joined)
 
 
 class CheckFailed(RuntimeError):

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.config import AS_WRITTEN, CORRECTED, FIXED_RUN_CONTEXT, RunContext
-from shelfline.operators import pricing, survivorship
+from shelfline.operators import cleanse, pricing, survivorship
 from shelfline.plans.build import MasterBuild
 from shelfline.sources.layers import LayerStore
 from shelfline.sources.tables import fresh_folder, read_feeds, read_table
@@ -55,10 +55,8 @@ def stage_pricing(spark: SparkSession, data_dir: str, target: str | None = None,
                   run: RunContext = FIXED_RUN_CONTEXT) -> DataFrame:
     """Bronze prices, published as the view ``stg_pricing`` over the stored raw price table."""
     store = _store(spark, "stage_pricing", target)
-    raw = store.write(read_table(spark, data_dir, "pricing"), "raw", "pricing")
-    staged = MasterBuild({"pricing": raw}, run).stg_pricing
-    staged.createOrReplaceTempView("stg_pricing")
-    return spark.table("stg_pricing")
+    store.write(read_table(spark, data_dir, "pricing"), "raw", "pricing")
+    return store.publish_view("stg_pricing", "raw", "pricing", cleanse.staged_price_columns(run), "bronze")
 
 
 def product_keys(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -12,31 +12,45 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfline.config import AS_WRITTEN, FIXED_RUN_CONTEXT, Preset, RunContext
 from shelfline.operators import cleanse, identity, pricing, survivorship
-from shelfline.operators.quality import CheckFailed, failure_rows, report_from_failures
+from shelfline.operators.quality import CheckFailed, failure_rows, failures_by_value, report_from_failures
 from shelfline.plans.checks import DECLARED_CHECKS, check_report
-from shelfline.plans.core import product_master_plan
+from shelfline.plans.core import build
 from shelfline.sources.layers import LayerStore
-from shelfline.sources.tables import FEEDS, checkpoint_root, fresh_folder, read_feeds
+from shelfline.sources.named import NamedLayers
+from shelfline.sources.tables import FEEDS, fresh_folder, read_feeds, stored
 
 STRICT = "strict"
 REPORT_ONLY = "report_only"
 
+#: Layer and name of every stored table.
+STORED_TABLES = [
+    *(("raw", f) for f in FEEDS),
+    ("bronze", "stg_pos_item"), ("bronze", "stg_ecom_catalog"), ("bronze", "stg_supplier_catalog"),
+    ("silver", "s_product_keys"), ("silver", "s_product_attributes"), ("silver", "s_product_pricing"),
+    ("gold", "dim_product_master"),
+]
 
-@dataclass
+
+@dataclass(frozen=True)
 class Step:
+    """One relation of the refresh: its ``layer.name``, the relations it is built from, and how."""
+
     name: str
+    reads: tuple[str, ...]
     action: Callable[[], object]
 
 
 class ProductMasterRefresh:
-    """Rebuilds every layer of the product master into a ``LayerStore``."""
+    """Rebuilds every layer of the product master into a ``LayerStore`` or ``NamedLayers``."""
 
-    def __init__(self, spark: SparkSession, feeds: dict[str, DataFrame], store: LayerStore,
+    def __init__(self, spark: SparkSession, feeds: dict[str, DataFrame], store: LayerStore | NamedLayers,
                  run: RunContext = FIXED_RUN_CONTEXT, preset: Preset = AS_WRITTEN):
         self.spark = spark
         self.feeds = feeds
@@ -44,26 +58,18 @@ class ProductMasterRefresh:
         self.run = run
         self.preset = preset
 
-    # Stored relations, read back from the store.
     def stored(self) -> dict[str, DataFrame]:
-        s = self.store
-        rel = {f: s.read("raw", f) for f in FEEDS}
-        rel["stg_pos_item"] = s.read("bronze", "stg_pos_item")
-        rel["stg_ecom_catalog"] = s.read("bronze", "stg_ecom_catalog")
-        rel["stg_supplier_catalog"] = s.read("bronze", "stg_supplier_catalog")
-        rel["stg_pricing"] = self.staged_pricing_view()
-        rel["s_product_keys"] = s.read("silver", "s_product_keys")
-        rel["s_product_attributes"] = s.read("silver", "s_product_attributes")
-        rel["s_product_pricing"] = s.read("silver", "s_product_pricing")
-        rel["dim_product_master"] = s.read("gold", "dim_product_master")
-        rel["v_product_master"] = s.publish_view("v_product_master", "gold", "dim_product_master")
-        return rel
-
-    def staged_pricing_view(self) -> DataFrame:
-        """Bronze prices are a view over the stored raw price table, not a copy."""
-        view = cleanse.stage_pricing(self.store.read("raw", "pricing"), self.run, self.preset)
-        view.createOrReplaceTempView("stg_pricing")
-        return view
+        """All relations as stored, by name."""
+        found = {name: self.store.read(layer, name) for layer, name in STORED_TABLES}
+        return {**found, "stg_pricing": self.publish_prices(), "v_product_master": self.publish_master()}
+
+    def publish_prices(self) -> DataFrame:
+        """Bronze prices are a view over the raw price table, not a copy."""
+        columns = cleanse.staged_price_columns(self.run, self.preset)
+        return self.store.publish_view("stg_pricing", "raw", "pricing", columns, "bronze")
+
+    def publish_master(self) -> DataFrame:
+        return self.store.publish_view("v_product_master", "gold", "dim_product_master")
 
     def _staged_catalogs(self) -> dict[str, DataFrame]:
         s = self.store
@@ -73,34 +79,36 @@ class ProductMasterRefresh:
             "supplier": s.read("bronze", "stg_supplier_catalog"),
         }
 
-    def steps(self, mode: str = STRICT) -> Iterator[Step]:
+    def steps(self) -> Iterator[Step]:
+        """Every relation, each after those it reads."""
         s, run, preset = self.store, self.run, self.preset
+
+        def table(name: str, reads: tuple[str, ...], build: Callable[[], DataFrame]) -> Step:
+            return Step(name, reads, lambda: s.write(build(), *name.split(".")))
+
         for f in FEEDS:
-            yield Step(f"raw.{f}", lambda f=f: s.write(self.feeds[f], "raw", f))
-        yield Step("bronze.stg_pos_item",
-                   lambda: s.write(cleanse.stage_pos(s.read("raw", "pos_item"), preset), "bronze", "stg_pos_item"))
-        yield Step("bronze.stg_ecom_catalog",
-                   lambda: s.write(cleanse.stage_ecom(s.read("raw", "ecom_catalog"), preset),
-                                   "bronze", "stg_ecom_catalog"))
-        yield Step("bronze.stg_supplier_catalog",
-                   lambda: s.write(cleanse.stage_supplier(s.read("raw", "supplier_catalog"), preset),
-                                   "bronze", "stg_supplier_catalog"))
-        yield Step("bronze.stg_pricing", self.staged_pricing_view)
-        yield Step("silver.s_product_keys",
-                   lambda: s.write(identity.product_keys(self._staged_catalogs(), preset), "silver", "s_product_keys"))
-        yield Step("silver.s_product_attributes",
-                   lambda: s.write(survivorship.product_attributes(self._staged_catalogs(), run, preset),
-                                   "silver", "s_product_attributes"))
-        yield Step("silver.s_product_pricing",
-                   lambda: s.write(pricing.product_pricing(self.staged_pricing_view(), run),
-                                   "silver", "s_product_pricing"))
-        yield Step("gold.dim_product_master",
-                   lambda: s.write(pricing.product_master(s.read("silver", "s_product_attributes"),
-                                                          s.read("silver", "s_product_pricing"), run),
-                                   "gold", "dim_product_master"))
-        yield Step("gold.v_product_master", lambda: s.publish_view("v_product_master", "gold", "dim_product_master"))
-        yield Step("audit.check_failures", self.store_failures)
-        yield Step("audit.check_report", self.write_report)
+            yield table(f"raw.{f}", (), lambda f=f: self.feeds[f])
+        stages = {"pos_item": cleanse.stage_pos, "ecom_catalog": cleanse.stage_ecom, "supplier_catalog": cleanse.stage_supplier}
+        for f, stage in stages.items():
+            yield table(f"bronze.stg_{f}", (f"raw.{f}",), lambda f=f, stage=stage: stage(s.read("raw", f), preset))
+        yield Step("bronze.stg_pricing", ("raw.pricing",), self.publish_prices)
+        staged = tuple(f"bronze.stg_{f}" for f in stages)
+        yield table("silver.s_product_keys", staged, lambda: identity.product_keys(self._staged_catalogs(), preset))
+        yield table("silver.s_product_attributes", staged,
+                    lambda: survivorship.product_attributes(self._staged_catalogs(), run, preset))
+        yield table("silver.s_product_pricing", ("bronze.stg_pricing",), lambda: pricing.product_pricing(self.publish_prices(), run))
+        yield table("gold.dim_product_master", ("silver.s_product_attributes", "silver.s_product_pricing"),
+                    lambda: pricing.product_master(s.read("silver", "s_product_attributes"), s.read("silver", "s_product_pricing"), run))
+        yield Step("gold.v_product_master", ("gold.dim_product_master",), self.publish_master)
+
+    def derived_steps(self, changed: str) -> list[Step]:
+        """The steps whose relations are built from a changed relation, directly or through others."""
+        reached, found = {changed}, []
+        for step in self.steps():
+            if reached & set(step.reads):
+                reached.add(step.name)
+                found.append(step)
+        return found
 
     def store_failures(self) -> DataFrame:
         """Replace all stored failures with this run's offending rows, partitioned by check."""
@@ -112,13 +120,18 @@ class ProductMasterRefresh:
         report = report_from_failures(self.spark, stored, DECLARED_CHECKS)
         return self.store.write(report.coalesce(1), "audit", "check_report")
 
-    def execute(self, mode: str = STRICT, until: str | None = None) -> DataFrame | None:
-        """Run the steps in order; ``until`` stops after the named step (a partial run)."""
-        for step in self.steps(mode):
+    def build_layers(self, until: str | None = None) -> None:
+        """Write every relation in order; ``until`` stops after the named one (a partial run)."""
+        for step in self.steps():
             step.action()
-            if until is not None and step.name == until:
-                return None
-        report = self.store.read("audit", "check_report")
+            if step.name == until:
+                return
+
+    def execute(self, mode: str = STRICT) -> DataFrame:
+        """Write every relation, store the rows that fail a check and return the report."""
+        self.build_layers()
+        self.store_failures()
+        report = self.write_report()
         if mode == STRICT:
             failed = report.where("NOT passed").select("check_id").collect()  # at most one row a declared check
             if failed:
@@ -141,62 +154,39 @@ def store_check_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("audit", "check_failures")
 
 
-def restart_refresh_after_stop(spark: SparkSession, data_dir: str, stop_after: str = "silver.s_product_keys") -> DataFrame:
-    """Stop a refresh after some layers, run it again, and return the stored gold master."""
-    store = LayerStore(spark, fresh_folder(spark, "restart_refresh_after_stop"))
+def check_failures_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failing checks with each offending value and the stored rows it affects, for data stewards."""
+    store = LayerStore(spark, fresh_folder(spark, "check_failures_summary"))
     job = ProductMasterRefresh(spark, read_feeds(spark, data_dir), store)
-    job.execute(REPORT_ONLY, until=stop_after)
-    job.execute(REPORT_ONLY)
-    return store.read("gold", "dim_product_master")
+    return failures_by_value(job.execute(REPORT_ONLY), store.read("audit", "check_failures"))
+
+
+def publish_named_layers(spark: SparkSession, data_dir: str, prefix: str = "main", run: RunContext = FIXED_RUN_CONTEXT) -> DataFrame:
+    """Store every layer under lasting names and count what a later session reads by them."""
+    ProductMasterRefresh(spark, read_feeds(spark, data_dir), NamedLayers(spark, prefix), run).build_layers()
+    later = NamedLayers(spark.newSession(), prefix)
+    views = [("bronze", "stg_pricing"), ("gold", "v_product_master")]
+    counts = [
+        later.read(layer, name).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(later.schema(layer)).alias("schema_name"), F.lit(name).alias("relation"), F.lit(kind).alias("kind"), "row_count"
+        )
+        for kind, relations in (("table", STORED_TABLES), ("view", views)) for layer, name in relations
+    ]
+    return reduce(DataFrame.union, counts)
 
 
 def run_check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """All declared checks over the raw feeds and the layers built from them.
 
-    The derived layers (keys, attributes, prices, master) are each checked
-    by several checks; they are built once and cut from their lineage with
-    a reliable checkpoint, so the feeds are read once for all of them
-    instead of once per check. Raw feeds and staging projections stay lazy
-    scans. The master also stands for its view.
+    The derived layers (keys, attributes, prices, master) are each read by
+    several checks, so they are built once and stored; a check then reads only
+    the columns it needs. Raw feeds and staging projections stay lazy scans.
+    The master also stands for its view.
     """
-    from shelfline.operators import pricing as price_ops
-    from shelfline.plans.core import build
-
-    checkpoint_root(spark)
     b = build(spark, data_dir)
     rel = b.relations()
-    rel["s_product_keys"] = b.s_product_keys.checkpoint(eager=True)
-    rel["s_product_attributes"] = b.s_product_attributes.checkpoint(eager=True)
-    rel["s_product_pricing"] = b.s_product_pricing.checkpoint(eager=True)
-    master = price_ops.product_master(rel["s_product_attributes"], rel["s_product_pricing"], b.run)
-    rel["dim_product_master"] = rel["v_product_master"] = master.checkpoint(eager=True)
+    for name in ("s_product_keys", "s_product_attributes", "s_product_pricing"):
+        rel[name] = stored(rel[name], "check-suite")
+    master = pricing.product_master(rel["s_product_attributes"], rel["s_product_pricing"], b.run)
+    rel["dim_product_master"] = rel["v_product_master"] = stored(master, "check-suite")
     return check_report(spark, rel)
-
-
-def write_schema_guarded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the master, try three replacements, and return what the store holds.
-
-    A replacement with ``source_count`` as int and one with an extra column
-    are refused and leave the table as it was; the same schema is accepted.
-    """
-    from pyspark.sql import functions as F
-
-    from shelfline.sources.layers import SchemaChangeError
-
-    store = LayerStore(spark, fresh_folder(spark, "write_schema_guarded"))
-    master = product_master_plan(spark, data_dir)
-    store.write_guarded(master, "gold", "dim_product_master")
-    stored = store.read("gold", "dim_product_master")
-    attempts = [
-        stored.withColumn("source_count", F.col("source_count").cast("int")),
-        stored.withColumn("extra", F.lit(1)),
-    ]
-    for attempt in attempts:
-        try:
-            store.write_guarded(attempt, "gold", "dim_product_master")
-        except SchemaChangeError:
-            pass
-        else:
-            raise AssertionError("a schema change was accepted")
-    store.write_guarded(master, "gold", "dim_product_master")
-    return store.read("gold", "dim_product_master")

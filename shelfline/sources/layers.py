@@ -8,6 +8,7 @@ no copy and show a rebuilt table without being republished.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -76,8 +77,8 @@ class LayerStore:
                 raise SchemaChangeError(f"{layer}.{name}: stored {stored} differs from incoming {incoming}")
         return self.write(df, layer, name)
 
-    def publish_view(self, view: str, layer: str, name: str) -> DataFrame:
-        """Session view over a stored table: SQL text over its folder, no copy."""
+    def publish_view(self, view: str, layer: str, name: str, columns: Sequence[str] = ("*",), view_layer: str | None = None) -> DataFrame:
+        """Session view of SQL expressions over a stored table: SQL text over its folder, no copy."""
         location = self.path(layer, name).replace("`", "``")
-        self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{view}` AS SELECT * FROM parquet.`{location}`")
+        self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{view}` AS SELECT {', '.join(columns)} FROM parquet.`{location}`")
         return self.spark.table(view)

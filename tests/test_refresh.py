@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from shelfline.operators.quality import CheckFailed
+from shelfline.operators.quality import CheckFailed, failures_by_value
 from shelfline.plans import refresh
 from shelfline.plans.core import product_master_plan
 from shelfline.sources.layers import LayerStore, SchemaChangeError
@@ -42,20 +42,32 @@ def test_stopped_run_recovers(spark, odd_dir):
     for stop in ("raw.pricing", "silver.s_product_attributes", "gold.dim_product_master"):
         store = LayerStore(spark, tempfile.mkdtemp(prefix="refresh-"))
         job = refresh.ProductMasterRefresh(spark, read_feeds(spark, odd_dir), store)
-        job.execute(refresh.REPORT_ONLY, until=stop)
+        job.build_layers(until=stop)
         job.execute(refresh.REPORT_ONLY)
         assert _snapshot(store) == _snapshot(clean)
     master = store.read("gold", "dim_product_master")
     assert master.select("product_key").distinct().count() == master.count()
 
 
-def test_report_equals_failure_rows_per_check(spark, odd_dir):
+def test_stored_rows_add_up_to_the_report(spark, odd_dir):
     store = LayerStore(spark, tempfile.mkdtemp(prefix="refresh-"))
-    report = refresh.ProductMasterRefresh(spark, read_feeds(spark, odd_dir), store).execute(refresh.REPORT_ONLY)
-    stored = store.read("audit", "check_failures").groupBy("check_id").count()
-    joined = report.join(stored, "check_id", "left").select("failures", F.coalesce("count", F.lit(0)).alias("n"))
-    assert joined.where("failures <> n").count() == 0
-    assert report.where("passed").count() + report.where("NOT passed").count() == 44
+    job = refresh.ProductMasterRefresh(spark, read_feeds(spark, odd_dir), store)
+    report = {r.check_id: r for r in job.execute(refresh.REPORT_ONLY).collect()}
+    assert len(report) == 44
+    rows = store.read("audit", "check_failures")
+    summary = failures_by_value(store.read("audit", "check_report"), rows).collect()
+    assert {r.check_id for r in summary} == {c for c, r in report.items() if not r.passed}
+    for check_id, r in report.items():
+        mine = [x for x in summary if x.check_id == check_id]
+        if r.kind in ("unique", "accepted_values"):
+            assert len(mine) == r.failures
+        elif r.kind != "equal_rowcount":
+            assert sum(x.affected_rows for x in mine) == r.failures
+    # Every row of a repeated sku is stored with all its columns.
+    pos = store.read("raw", "pos_item")
+    repeated = pos.groupBy("pos_sku").count().where("count > 1")
+    wanted = sorted(r[0] for r in pos.join(repeated, "pos_sku").select(F.to_json(F.struct(*pos.columns), {"ignoreNullFields": "false"})).collect())
+    assert sorted(r.row for r in rows.where("check_id = 'pos_item.pos_sku.unique'").collect()) == wanted and wanted
 
 
 def test_schema_guard(spark, small_dir):
