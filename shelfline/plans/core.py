@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfline.config import AS_WRITTEN, CORRECTED, FIXED_RUN_CONTEXT, RunContext
 from shelfline.operators import cleanse, pricing, survivorship
+from shelfline.operators.price_history import price_history
 from shelfline.plans.build import MasterBuild
 from shelfline.sources.layers import LayerStore
 from shelfline.sources.tables import fresh_folder, read_feeds, read_table
@@ -125,10 +126,11 @@ def survive_configured(spark: SparkSession, data_dir: str) -> DataFrame:
     return survivorship.survive_configured(b.staged_catalogs, rules)
 
 
-def master_by_source_priority(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product master with attributes settled by the ``source_priority`` table instead of the fixed orders."""
+def master_from_source_priority(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The product master with attributes settled by the ``source_priority`` table, stored as ``gold.dim_product_master``."""
     rules = survivorship.priorities_from_table(read_table(spark, data_dir, "source_priority"))
-    return build(spark, data_dir, preset=replace(AS_WRITTEN, priorities=rules)).dim_product_master
+    master = build(spark, data_dir, preset=replace(AS_WRITTEN, priorities=rules)).dim_product_master
+    return _store(spark, "master_from_source_priority", target).write(master, "gold", "dim_product_master")
 
 
 def attribute_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,6 +145,12 @@ def prices_as_of(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
     return pricing.prices_valid_on(build(spark, data_dir).stg_pricing, as_of)
 
 
+def price_history_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dated store and web price of every product over all validity ranges."""
+    b = build(spark, data_dir)
+    return price_history(b.stg_pricing, b.s_product_keys)
+
+
 def current_prices_all_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Highest current price and row count per code and staged channel, in long form."""
     staged = build(spark, data_dir).stg_pricing

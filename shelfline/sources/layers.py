@@ -65,6 +65,11 @@ class LayerStore:
             self.spark.createDataFrame([], df.schema).write.mode("overwrite").parquet(self.path(layer, name))
         return self.read(layer, name)
 
+    def append(self, df: DataFrame, layer: str, name: str) -> DataFrame:
+        """Add rows to a stored table of the same columns and return a DataFrame reading all of it."""
+        df.write.mode("append").parquet(self.path(layer, name))
+        return self.read(layer, name)
+
     def write_guarded(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         """Replace the table only if column names, order and types stay the same.
 

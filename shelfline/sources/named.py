@@ -55,6 +55,11 @@ class NamedLayers:
         self.spark.sql(f"ALTER TABLE {self.table(layer, next_name)} RENAME TO {self.table(layer, name)}")
         return self.read(layer, name)
 
+    def append(self, df: DataFrame, layer: str, name: str) -> DataFrame:
+        """Add rows to a stored table of the same columns and return a DataFrame reading all of it."""
+        df.select(self.read(layer, name).columns).write.insertInto(self.table(layer, name))
+        return self.read(layer, name)
+
     def publish_view(self, view: str, layer: str, name: str, columns: Sequence[str] = ("*",), view_layer: str | None = None) -> DataFrame:
         """A lasting view of SQL expressions over a table; it shows new rows once the table is replaced."""
         schema = view_layer or layer

@@ -20,7 +20,7 @@ def test_priority_row_decides_the_surviving_value(spark, odd_dir):
     changed = rules.withColumn("priority", F.coalesce(first, "priority").cast("int"))
     changed.write.parquet(os.path.join(folder, "source_priority.parquet"))
     before = {r.upc_gtin: r.product_name for r in core.product_master_plan(spark, odd_dir).collect()}
-    after = {r.upc_gtin: r.product_name for r in core.master_by_source_priority(spark, folder).collect()}
+    after = {r.upc_gtin: r.product_name for r in core.master_from_source_priority(spark, folder).collect()}
     offered = {
         r.gtin: r.name
         for r in read_table(spark, odd_dir, "supplier_catalog").where("trim(description) <> ''")
