@@ -299,7 +299,7 @@ def supplier_coverage(staged_supplier: DataFrame, pos: DataFrame, ecom: DataFram
     sold = sold.where(F.col("c").isNotNull()).distinct().withColumn("sold", F.lit(True))
     per_code = offers.where(F.col("gtin").isNotNull()).select("supplier_name", "gtin").distinct()
     per_code = per_code.join(sold, per_code["gtin"] == sold["c"], "left")
-    case = F.col("gtin").rlike(r"^[1-9][0-9]{13}\z")
+    case = F.col("gtin").rlike(r"^(?!00)[0-9]{14}\z")
     codes = per_code.groupBy("supplier_name").agg(
         F.count(F.lit(1)).cast("bigint").alias("codes"),
         F.count_if(F.coalesce(F.col("sold"), F.lit(False))).cast("bigint").alias("codes_sold"),

@@ -200,7 +200,7 @@ SUPPLIER_COVERAGE_SQL = _LAYERS + """
 SELECT supplier_name, CAST(count(*) AS BIGINT) AS offers, CAST(count(DISTINCT supplier_sku) AS BIGINT) AS skus,
        CAST(count(DISTINCT gtin) AS BIGINT) AS codes,
        CAST(count(DISTINCT CASE WHEN gtin IN (SELECT c FROM sold) THEN gtin END) AS BIGINT) AS codes_sold,
-       CAST(count(DISTINCT CASE WHEN regexp_full_match(gtin, '[1-9][0-9]{13}') THEN gtin END) AS BIGINT) AS case_codes
+       CAST(count(DISTINCT CASE WHEN regexp_full_match(gtin, '(0[1-9]|[1-9][0-9])[0-9]{12}') THEN gtin END) AS BIGINT) AS case_codes
 FROM stg_supplier_catalog GROUP BY supplier_name
 """
 

@@ -10,6 +10,7 @@ key, and a merge now and then folds the parts into one.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -50,10 +51,12 @@ def delivery_days(catalogs: dict[str, DataFrame]) -> list[date]:
     return [r.day for r in days.distinct().orderBy("day").collect()]
 
 
-def delivered_on(day: date) -> F.Column:
-    """Rows of this UTC day, as a range on the raw timestamp so that Parquet skips the other days' row groups."""
+def delivered_on(df: DataFrame, day: date) -> DataFrame:
+    """Rows of this UTC day. Tables from ``deliveries_by_day`` are read from the day's folder only."""
+    if "delivery" in df.columns:
+        return df.where(F.col("delivery") == F.lit(day)).drop("delivery")
     start = datetime.combine(day, time(), timezone.utc)
-    return (F.col("extracted_at") >= F.lit(start)) & (F.col("extracted_at") < F.lit(start + timedelta(days=1)))
+    return df.where((F.col("extracted_at") >= F.lit(start)) & (F.col("extracted_at") < F.lit(start + timedelta(days=1))))
 
 
 def latest_rows(distinct: DataFrame, keys: list[str], ts: str = "extracted_at") -> DataFrame:
@@ -81,6 +84,14 @@ def catalog_rows_as_snapshot(catalogs: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def deliveries_by_day(store: LayerStore, catalogs: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The catalogs stored once with a folder for each delivery day, so that a merge reads only its own day."""
+    return {
+        feed: store.write(df.withColumn("delivery", delivery_day()).repartition("delivery"), "raw", f"{feed}_by_day", partition_by=["delivery"])
+        for feed, df in catalogs.items()
+    }
+
+
 class DeliveryLog:
     """A stored table that grows by one part per merged delivery, with the ledger of merged days.
 
@@ -112,10 +123,14 @@ class DeliveryLog:
         """All rows of the current parts; there must be one."""
         return self.store.spark.read.parquet(*[self._path(part) for part in self.parts()])
 
-    def add(self, rows: DataFrame, what: str) -> None:
-        """Store the rows of a delivery (``what`` is its day) or of all deliveries so far (``full``)."""
+    def add(self, rows: DataFrame, what: str, before: Callable[[DataFrame], None] = lambda part: None) -> None:
+        """Store the rows of a delivery (``what`` is its day) or of all deliveries so far (``full``).
+
+        ``before`` gets the stored rows and runs before they are committed.
+        """
         part = max(self.merged, default=0) + 1
         rows.write.mode("overwrite").parquet(self._path(part))
+        before(self.store.spark.read.schema(rows.schema).parquet(self._path(part)))
         self.commit(part, what)
 
     def commit(self, part: int, what: str) -> None:
@@ -134,7 +149,7 @@ def current_snapshot(log: DeliveryLog) -> DataFrame:
 def merge_snapshot_deliveries(log: DeliveryLog, catalogs: dict[str, DataFrame], days: list[date]) -> DataFrame:
     """Merge the given deliveries one by one into the stored snapshot; merged days are skipped."""
     for day in sorted(set(days) - log.days()):
-        log.add(catalog_rows_as_snapshot({f: df.where(delivered_on(day)) for f, df in catalogs.items()}), str(day))
+        log.add(catalog_rows_as_snapshot({f: delivered_on(df, day) for f, df in catalogs.items()}), str(day))
         if len(log.parts()) > log.PARTS_BEFORE_FOLDING:
             log.add(current_snapshot(log), "full")
     return current_snapshot(log)
@@ -147,7 +162,7 @@ def upsert_catalog_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     days = delivery_days(catalogs)
     if not days:
         return catalog_rows_as_snapshot(catalogs)
-    return merge_snapshot_deliveries(log, catalogs, days).select(*SNAPSHOT_COLUMNS)
+    return merge_snapshot_deliveries(log, deliveries_by_day(log.store, catalogs), days).select(*SNAPSHOT_COLUMNS)
 
 
 def latest_catalog_versions(catalogs: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -223,28 +238,60 @@ def product_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Master maintained by delivery -----------------------------------------------------------------
 
-def current_master(log: DeliveryLog, prices: DataFrame, run: RunContext) -> DataFrame:
-    """The master over the merged deliveries; ``prices`` holds the current prices, one row per code."""
-    return pricing.product_master(attribute_records(merge_settled(log.read()), run), prices, run)
+def bucket_of(key: str, buckets: int) -> F.Column:
+    """The bucket of a product in tables that are merged by key."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int").alias("bucket")
 
 
-def merge_master_deliveries(log: DeliveryLog, catalogs: dict[str, DataFrame], days: list[date]) -> None:
-    """Merge the given deliveries one by one into the stored products; merged days are skipped.
+class StoredMaster:
+    """The stored product master, kept complete while deliveries are merged into it by product.
 
-    A product is stored as what its master record is settled from: the
-    greatest value per attribute and source, the activity flag and the
-    sources. These only grow as rows arrive, so merging the touched products
-    reads the new delivery alone, and late days may come in any order.
+    The table is split into buckets by product code. A merge rewrites only the
+    buckets with a touched product; the others keep their files.
+    """
+
+    def __init__(self, store: LayerStore, prices: DataFrame, run: RunContext, buckets: int = 8):
+        self.store = store
+        self.run = run
+        self.buckets = buckets
+        priced = prices.withColumn("bucket", bucket_of("upc_gtin", buckets))
+        self.prices = store.write(priced.repartition("bucket"), "silver", "s_product_pricing", partition_by=["bucket"])
+
+    def read(self) -> DataFrame:
+        return self.store.read("gold", "dim_product_master").select(*pricing.MASTER_COLUMNS)
+
+    def merge(self, settled: DataFrame, delivered: DataFrame) -> None:
+        """Insert or replace the products of ``delivered``, settled from all rows of ``settled`` and ``delivered``."""
+        buckets = [r.bucket for r in delivered.select("bucket").distinct().collect()]  # at most ``self.buckets``
+        touched, here = delivered.select("natural_key"), F.col("bucket").isin(buckets)
+        rows = settled.where(here).join(touched, "natural_key", "left_semi").unionByName(delivered).drop("bucket")
+        master = pricing.product_master(attribute_records(merge_settled(rows), self.run), self.prices.where(here), self.run)
+        master = master.withColumn("bucket", bucket_of("upc_gtin", self.buckets))
+        if self.store.exists("gold", "dim_product_master"):
+            old = self.store.read("gold", "dim_product_master").where(here)
+            master = master.unionByName(old.join(touched, old["upc_gtin"] == touched["natural_key"], "left_anti"))
+        self.store.replace_partitions(master.repartition("bucket"), "gold", "dim_product_master", "bucket")
+
+
+def merge_master_deliveries(log: DeliveryLog, catalogs: dict[str, DataFrame], days: list[date], master: StoredMaster) -> None:
+    """Merge the given deliveries one by one into the stored master; merged days are skipped.
+
+    The log keeps what each product is settled from: the greatest value per
+    attribute and source, the activity flag and the sources. These only grow
+    as rows arrive, so a merge reads the new delivery and the logged rows of its
+    products, and late days may come in any order. A day is committed after the
+    master holds it; a merge that was stopped is redone with the same result.
     """
     for day in sorted(set(days) - log.days()):
-        delivered = MasterBuild({f: df.where(delivered_on(day)) for f, df in catalogs.items()}, FIXED_RUN_CONTEXT)
-        log.add(settled_products(delivered.staged_catalogs), str(day))
+        delivered = MasterBuild({f: delivered_on(df, day) for f, df in catalogs.items()}, FIXED_RUN_CONTEXT)
+        settled = settled_products(delivered.staged_catalogs).withColumn("bucket", bucket_of("natural_key", master.buckets))
+        log.add(settled.sortWithinPartitions("bucket"), str(day), lambda part: master.merge(log.read() if log.parts() else part.limit(0), part))
         if len(log.parts()) > log.PARTS_BEFORE_FOLDING:
-            log.add(merge_settled(log.read()), "full")
+            log.add(merge_settled(log.read()).sortWithinPartitions("bucket"), "full")
 
 
 def upsert_master_by_delivery(spark: SparkSession, data_dir: str, run: RunContext = FIXED_RUN_CONTEXT) -> DataFrame:
-    """Maintain the master by every daily catalog delivery instead of rebuilding it from all of them."""
+    """Maintain the stored master by every daily catalog delivery instead of rebuilding it from all of them."""
     feeds = read_feeds(spark, data_dir)
     catalogs = {f: feeds[f] for f in CATALOG_FEEDS}
     log = DeliveryLog(LayerStore(spark, fresh_folder(spark, "upsert_master_by_delivery")), "silver", "settled_products")
@@ -252,5 +299,6 @@ def upsert_master_by_delivery(spark: SparkSession, data_dir: str, run: RunContex
     build = MasterBuild(feeds, run)
     if not days:
         return build.dim_product_master
-    merge_master_deliveries(log, catalogs, days)
-    return log.store.write(current_master(log, build.s_product_pricing, run), "gold", "dim_product_master")
+    master = StoredMaster(log.store, build.s_product_pricing, run)
+    merge_master_deliveries(log, deliveries_by_day(log.store, catalogs), days, master)
+    return master.read()

@@ -65,6 +65,10 @@ class LayerStore:
             self.spark.createDataFrame([], df.schema).write.mode("overwrite").parquet(self.path(layer, name))
         return self.read(layer, name)
 
+    def replace_partitions(self, df: DataFrame, layer: str, name: str, column: str) -> None:
+        """Replace those partitions of the table that ``df`` has rows of; it may have been read from the table."""
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(self.path(layer, name))
+
     def append(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         """Add rows to a stored table of the same columns and return a DataFrame reading all of it."""
         df.write.mode("append").parquet(self.path(layer, name))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfline.config import FIXED_RUN_CONTEXT
 from shelfline.plans import incremental
@@ -48,21 +49,39 @@ def test_remerging_a_delivery_changes_nothing(spark, odd_dir):
     assert first == again and len(first) > 0
 
 
-def test_master_merged_out_of_order_after_a_stop_equals_the_batch(spark, odd_dir, monkeypatch):
+def test_master_is_complete_after_every_merge_and_stop(spark, odd_dir, monkeypatch):
     feeds, cats, days = _first_days(spark, odd_dir, 5)
-    batch = MasterBuild({**feeds, **cats}, FIXED_RUN_CONTEXT)
     monkeypatch.setattr(DeliveryLog, "PARTS_BEFORE_FOLDING", 2)
     log = _log(spark, "silver", "settled_products")
+    prices = MasterBuild(feeds, FIXED_RUN_CONTEXT).s_product_pricing
 
     def merge(some):
-        incremental.merge_master_deliveries(DeliveryLog(log.store, log.layer, log.name), cats, some)
+        master = incremental.StoredMaster(log.store, prices, FIXED_RUN_CONTEXT)
+        incremental.merge_master_deliveries(DeliveryLog(log.store, log.layer, log.name), cats, some, master)
+        return spark_rows(master.read())
 
-    merge(days[3:])
-    with monkeypatch.context() as stopped:  # after the part is written, before its ledger mark
+    def batch(some):
+        part = {f: df.where(incremental.delivery_day().isin(some)) for f, df in cats.items()}
+        return spark_rows(MasterBuild({**feeds, **part}, FIXED_RUN_CONTEXT).dim_product_master)
+
+    assert merge(days[3:]) == batch(days[3:])
+    with monkeypatch.context() as stopped:  # after the master is merged, before the day's ledger mark
         stopped.setattr(DeliveryLog, "commit", lambda *_: (_ for _ in ()).throw(InterruptedError))
         with pytest.raises(InterruptedError):
             merge(days[:1])
-    merge(days)
-    merged = DeliveryLog(log.store, log.layer, log.name)
-    master = incremental.current_master(merged, batch.s_product_pricing, FIXED_RUN_CONTEXT)
-    assert spark_rows(master) == spark_rows(batch.dim_product_master)
+    assert merge(days[:2]) == batch(days[:2] + days[3:])
+    assert merge(days) == batch(days)
+
+
+def test_untouched_buckets_keep_their_files(spark, odd_dir):
+    feeds, cats, days = _first_days(spark, odd_dir, 3)
+    log = _log(spark, "silver", "settled_products")
+    master = incremental.StoredMaster(log.store, MasterBuild(feeds, FIXED_RUN_CONTEXT).s_product_pricing, FIXED_RUN_CONTEXT)
+    incremental.merge_master_deliveries(log, cats, days[:2], master)
+    files = lambda: {f for f in master.store.read("gold", "dim_product_master").inputFiles()}
+    before = files()
+    # A made-up delivery of one product.
+    one = {f: df.where("false") for f, df in cats.items()}
+    one["pos_item"] = cats["pos_item"].where("upc = trim(upc) AND upc <> ''").orderBy("upc").limit(1).withColumn("extracted_at", F.lit(days[2]).cast("timestamp"))
+    incremental.merge_master_deliveries(log, one, days, master)
+    assert len(before - files()) == 1 and len(before & files()) == len(before) - 1 > 0
