@@ -4,177 +4,173 @@ A fingerprint is an invertible Bloom lookup sketch. Each paragraph's digest
 goes to one cell in each of three tables; a cell holds the number, the XOR of
 the digests and the XOR of their check hashes. Subtracting two sketches leaves
 only paragraphs that differ. Cells with one of them reveal its digest, which is
-taken out of its other cells, and so on until all are recovered. When that gets
-stuck, the digests are split over more and larger sketches.
+taken out of its other cells, and so on until all are recovered.
 
-Everything is a DataFrame expression on one row.
+The tables grow with the text, in powers of two, so a larger sketch folds onto a
+smaller one. If two sketches differ in more digests than they can hold, larger
+ones are made for that pair.
+
+Digests and cells are rows of DataFrames that stay in the partition of their
+document; filling and peeling are aggregations over them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm.binding import let
+from shelfline.sources.tables import stored
 
 TABLES = 3
-#: Cells in each table of a fingerprint.
-CELLS = 8
-#: Digests in a part of a larger sketch, on average.
-PART = 6
-#: A paragraph ends at a line break or at the end of a sentence, which needs no blank after a full-width mark.
-PARAGRAPH_END = r"[\n\r\x{2028}\x{2029}]|[ \t](?<=[.!?\x{2026}\x{61F}\x{6D4}\x{964}][\"')\x{BB}\x{201D}\x{2019}]?[ \t])|(?<=[\x{3002}\x{FF01}\x{FF1F}])"
-#: Characters from which on a paragraph is cut further.
-LONG = 100
-#: Pieces of a long paragraph, read byte by byte: each ends after one of the characters whose last byte leaves 3 when
-#: divided by 8, so versions of a text are cut alike after an edit; without any, it ends after 128 bytes.
-PIECE = r"(?s).{32,127}?[%s](?![\x80-\xBF])|.{1,128}" % "".join(rf"\x{c:02X}" for c in range(3, 0xC0, 8))
+#: Cells in each table of the smallest fingerprint.
+LEAST_CELLS = 8
+#: Steps in which digests are recovered; each looks at one table.
+STEPS = 12
+#: How often a pair gets larger sketches before its digests are compared themselves.
+RETRIES = 2
+#: Bytes from which on a line is cut further.
+LONG = 128
+#: Pieces of a long line, read byte by byte: each ends after one of the characters whose last byte leaves 3 when
+#: divided by 8, so versions of a text are cut alike after an edit; without any, it ends after 192 bytes.
+PIECE = r"(?s).{64,191}?[%s](?![\x80-\xBF])|.{1,192}" % "".join(rf"\x{c:02X}" for c in range(3, 0xC0, 8))
 
 
 def paragraph_digests(text: Column) -> Column:
-    """Distinct 64-bit digests of the non-blank paragraphs, long ones in pieces."""
+    """Distinct 64-bit digests of the non-blank lines, long ones in pieces."""
 
     def pieces(p: Column) -> Column:
-        return F.when(F.length(p) < LONG, F.array(p)).otherwise(F.regexp_extract_all(F.decode(p.cast("binary"), "ISO-8859-1"), F.lit(PIECE), F.lit(0)))
+        return F.when(F.octet_length(p) < LONG, F.array(p)).otherwise(F.regexp_extract_all(F.decode(p.cast("binary"), "ISO-8859-1"), F.lit(PIECE), F.lit(0)))
 
-    parts = F.filter(F.flatten(F.transform(F.split(text, PARAGRAPH_END), pieces)), lambda p: F.trim(p) != "")
+    parts = F.filter(F.flatten(F.transform(F.split(text, r"[\n\r\x{2028}\x{2029}]"), pieces)), lambda p: F.trim(p) != "")
     return F.array_distinct(F.transform(parts, lambda p: F.xxhash64(p)))
 
 
-def cell(number: Column, digest: Column, check: Column) -> Column:
-    return F.struct(number.cast("int").alias("n"), digest.cast("long").alias("digest"), check.cast("long").alias("check"))
+def cells_for(digests: Column) -> Column:
+    """Cells in each table for so many digests: a power of two, at least as many."""
+    return F.greatest(F.lit(LEAST_CELLS), F.pow(F.lit(2), F.ceil(F.log2(F.greatest(digests, F.lit(1))))).cast("int"))
 
 
 def check_hash(digest: Column) -> Column:
-    return F.xxhash64(digest, F.lit(1))
-
-
-def sketch(digests: Column, cells: int) -> Column:
-    """The cells of all tables, one table after the other."""
-
-    def fill(place: Column) -> Column:
-        own = F.filter(digests, lambda d: is_in(d, place, cells))
-        return F.aggregate(
-            own, cell(F.lit(0), F.lit(0), F.lit(0)),
-            lambda c, d: cell(c["n"] + 1, c["digest"].bitwiseXOR(d), c["check"].bitwiseXOR(check_hash(d))),
-        )
-
-    return F.transform(F.sequence(F.lit(0), F.lit(TABLES * cells - 1)), fill)
-
+    return F.xxhash64(digest, F.lit(1)).bitwiseAND(F.lit(0xFFFFFFFF))
 
-def is_in(digest: Column, place: Column, cells: int) -> Column:
-    """Whether a digest belongs to the cell at a place: each table reads other bits of it."""
-    table = F.shiftright(place, cells.bit_length() - 1)
-    bits = F.call_function("shiftrightunsigned", digest, table * 12)
-    return bits.bitwiseAND(F.lit(cells - 1)) == place.bitwiseAND(F.lit(cells - 1))
 
+def places(digest: Column) -> list[tuple[int, Column]]:
+    """Each table, and the bits of a digest that give its cell there in a table of any size."""
+    return [(t, F.call_function("shiftrightunsigned", digest, F.lit(20 * t)).bitwiseAND(F.lit(0xFFFFF)).cast("int")) for t in range(TABLES)]
 
-def subtract(a: Column, b: Column) -> Column:
-    return F.zip_with(a, b, lambda x, y: cell(x["n"] - y["n"], x["digest"].bitwiseXOR(y["digest"]), x["check"].bitwiseXOR(y["check"])))
 
+def added(cells: DataFrame, keys: list[str], *more: Column) -> DataFrame:
+    """Cells with the same place added up; empty ones are dropped."""
+    xor = [F.bit_xor(c).alias(c) for c in ("digest", "check")]
+    return cells.groupBy(*keys, "t", "cell").agg(F.sum("n").cast("int").alias("n"), *xor, *more).where("t < 0 OR n <> 0 OR digest <> 0")
 
-def peel(difference: Column, cells: int, rounds: int = 12) -> Column:
-    """Number of digests recovered from a difference of sketches, or null if some are left."""
 
-    def take(state: Column, _: Column) -> Column:
-        single = F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (c["check"] == check_hash(c["digest"])))
-        return let(F.array_distinct(single), lambda found: F.when(F.size(found) == 0, state).otherwise(take_out(state, found)))
+def sketches(digests: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys, t, cell, n, digest, check`` of sketches with ``m`` cells in a table; ``digests`` has ``keys, n, digest``, with ``m`` among the keys."""
+    at = F.array(*[F.struct(F.lit(t).alias("t"), bits.bitwiseAND(F.col("m") - 1).alias("cell")) for t, bits in places(F.col("digest"))])
+    return added(digests.select(*keys, "n", "digest", check_hash(F.col("digest")).alias("check"), F.inline(at)), keys)
 
-    def take_out(state: Column, single: Column) -> Column:
-        def without(c: Column, place: Column) -> Column:
-            return F.aggregate(
-                F.filter(single, lambda s: is_in(s["digest"], place, cells)), c,
-                lambda a, s: cell(a["n"] - s["n"], a["digest"].bitwiseXOR(s["digest"]), a["check"].bitwiseXOR(s["check"])),
-            )
 
-        return F.struct(F.transform(state["cells"], without).alias("cells"), (state["found"] + F.size(single)).alias("found"))
+def peeled(difference: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys, differing`` from differences of sketches: the number of digests recovered, or null if some are left.
 
-    start = F.struct(difference.alias("cells"), F.lit(0).alias("found"))
-    empty = lambda s: F.forall(s["cells"], lambda c: (c["n"] == 0) & (c["digest"] == 0))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(rounds)), start, take, lambda s: F.when(empty(s), s["found"]))
-
-
-def differing(a: Column, b: Column, difference: Column) -> Column:
-    """Number of digests that only one of two documents has, from the difference of their sketches.
-
-    Where the fingerprints hold too many to recover, the digests are dealt into
-    parts with a sketch each; a part that gets stuck is tried with four and
-    sixteen times the cells. Digests that all tables hold in the same cells
-    even then (about one pair in a billion) are compared directly.
+    A digest is in one cell of a table, so a step that looks at one table finds
+    it once. A row of table -1 counts what was found. Equal sketches have no row.
     """
-
-    def dealt(x: Column, is_own: Callable[[Column], Column], parts: Column) -> Column:
-        own = lambda digests: F.filter(digests, lambda d: is_own(F.pmod(F.call_function("shiftrightunsigned", d, F.lit(40)), parts)))
-        return F.struct(own(x["a"]).alias("a"), own(x["b"]).alias("b"))
-
-    def part(x: Column, number: Column, parts: Column) -> Column:
-        both = dealt(x, lambda n: n == number, parts)
-        tries: list[Callable[[Column], Column]] = [
-            lambda x, size=size: peel(subtract(sketch(x["a"], size), sketch(x["b"], size)), size) for size in (CELLS, 4 * CELLS, 16 * CELLS)
-        ]
-        exact = lambda x: F.size(F.array_except(x["a"], x["b"])) + F.size(F.array_except(x["b"], x["a"]))
-        return let(both, lambda x: F.coalesce(*(t(x) for t in tries), exact(x)))
-
-    def over_parts(parts: Column) -> Column:
-        width = F.ceil(F.sqrt(parts))  # dealt first into so many parts at a time, so that long texts are not searched for each
-
-        def several(first: Column) -> Column:
-            numbers = F.sequence(first, F.least(first + width, parts) - 1)
-            some = dealt(F.struct(a.alias("a"), b.alias("b")), lambda n: (n >= first) & (n < first + width), parts)
-            return let(some, lambda x: F.aggregate(numbers, F.lit(0), lambda total, i: total + part(x, i, parts)))
-
-        return F.aggregate(F.sequence(F.lit(0).cast("long"), parts - 1, width), F.lit(0), lambda total, first: total + several(first))
-
-    larger = let(F.ceil((F.size(a) + F.size(b)) / (2 * PART)), over_parts)
-    return F.coalesce(peel(difference, CELLS), larger)
-
-
-def likeness(a: str, b: str) -> Column:
-    """Share of their paragraphs that two texts have in common, from columns that ``fingerprints`` added.
-
-    It is 1 if neither has any.
+    left = difference.withColumn("found", F.lit(0))
+    row = lambda t, cell, n, digest, check, found: F.struct(
+        F.lit(t).alias("t"), cell.alias("cell"), n.alias("n"), digest.alias("digest"), check.alias("check"), found.alias("found")
+    )
+    same, none = [F.col(c) for c in ("t", "cell", "n", "digest", "check", "found")], F.lit(0)
+    for step in range(STEPS):
+        table = step % TABLES
+        single = (F.col("t") == table) & (F.abs("n") == 1) & (F.col("check") == check_hash(F.col("digest")))
+        out = [row(t, bits.bitwiseAND(F.col("m") - 1), -F.col("n"), F.col("digest"), F.col("check"), none) for t, bits in places(F.col("digest")) if t != table]
+        taken = F.array(row(-1, none, none, none.cast("long"), none.cast("long"), F.lit(1)), *out)
+        moved = left.select(*keys, "m", F.inline(F.when(single, taken).otherwise(F.array(F.struct(*same)))))
+        left = added(moved, [*keys, "m"], F.sum("found").cast("int").alias("found"))
+    return left.groupBy(*keys).agg(F.when(F.max("t") < 0, F.sum("found")).alias("differing"))
+
+
+def written(cells: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys, fingerprint``: sketches as text, the cells of a table and then table, cell, number, digests and check hashes of each used cell."""
+    listed = F.array_sort(F.collect_list(F.struct("t", "cell", "n", "digest", "check")))
+    text = lambda c: F.concat_ws(".", c["t"], c["cell"], c["n"], F.hex(c["digest"]), F.hex(c["check"]))
+    return cells.groupBy(*keys, "m").agg(listed.alias("cells")).select(*keys, F.concat_ws("-", F.col("m"), F.transform("cells", text)).alias("fingerprint"))
+
+
+def read_fingerprints(texts: DataFrame, keys: list[str], column: str) -> DataFrame:
+    """The cells of written fingerprints, as ``sketches`` gives them."""
+    cells = texts.select(*keys, F.split(column, "-").alias("c")).select(*keys, F.get("c", F.lit(0)).cast("int").alias("m"), F.explode(F.slice("c", 2, F.size("c"))).alias("c"))
+    part = lambda i: F.split_part("c", F.lit("."), F.lit(i))
+    number = lambda i: F.conv(part(i), 16, -10).cast("long")
+    return cells.select(*keys, "m", part(1).cast("int").alias("t"), part(2).cast("int").alias("cell"), part(3).cast("int").alias("n"), number(4).alias("digest"), number(5).alias("check"))
+
+
+def pair_differences(cells: DataFrame, keys: list[str]) -> DataFrame:
+    """The differences of sketches; ``cells`` has ``sign`` 1 or -1 for the two of a pair and folds onto ``least`` cells in a table."""
+    folded = cells.select(*keys, F.col("least").alias("m"), "t", F.col("cell").bitwiseAND(F.col("least") - 1).alias("cell"), (F.col("n") * F.col("sign")).alias("n"), "digest", "check")
+    return added(folded, [*keys, "m"])
+
+
+def signed_digests(texts: DataFrame, first: str, others: list[str], larger: int) -> DataFrame:
+    """``row, pair, m, n, digest``: the digests of a row's first text and, with ``n`` -1, of every other one, for sketches that hold both."""
+    pairs = [
+        F.struct(F.lit(i).alias("pair"), (cells_for(F.size(first) + F.size(c)) * larger).alias("m"), F.lit(n).alias("n"), F.col(of).alias("digests"))
+        for i, c in enumerate(others, 1) for n, of in ((1, first), (-1, c))
+    ]
+    return texts.select("row", F.inline(F.array(*pairs))).select("row", "pair", "m", "n", F.explode("digests").alias("digest"))
+
+
+def differing_digests(texts: DataFrame, cells: DataFrame, first: str, others: list[str]) -> DataFrame:
+    """``row, pair, differing``: digests that only one of two texts has; equal texts have no row.
+
+    The fingerprints are subtracted first. Pairs that differ in more than those
+    hold get larger sketches. Digests that share all their cells even then (about
+    one pair in a billion) are compared themselves.
     """
-
-    def compare(x: Column) -> Column:
-        total = F.size(x["a"]) + F.size(x["b"])
-        return F.when(total == 0, 1.0).otherwise(1 - differing(x["a"], x["b"], x["difference"]) / total)
-
-    difference = subtract(F.col(f"{a}_sketch"), F.col(f"{b}_sketch"))
-    return let(F.struct(F.col(f"{a}_digests").alias("a"), F.col(f"{b}_digests").alias("b"), difference.alias("difference")), compare)
-
-
-def written(cells: Column) -> Column:
-    """A sketch as text: number and digest sum of each cell in hexadecimal."""
-    return F.array_join(F.transform(cells, lambda c: F.concat(F.hex(c["n"]), F.lit("."), F.hex(c["digest"]))), "-")
-
-
-def with_next_text(docs: DataFrame, blocks: int) -> DataFrame:
-    """``doc_id, text, next_text``: each document with the text after it by ``doc_id``; the first follows the last.
-
-    Documents are dealt into blocks of neighbouring ids, cut at quantiles. The
-    first document of a block also goes to the end of the block before, so one
-    shuffle by block is enough. Null texts become empty; null ids come first.
+    sides = [F.struct(F.lit(i).alias("pair"), F.col(f"least_{i}").alias("least"), F.lit(1).alias("sign")) for i in range(1, len(others) + 1)]
+    other = F.array(F.struct(F.col("text").alias("pair"), F.get(F.array(*[F.col(f"least_{i}") for i in range(1, len(others) + 1)]), F.col("text") - 1).alias("least"), F.lit(-1).alias("sign")))
+    both = cells.select("row", "m", "t", "cell", "n", "digest", "check", F.inline(F.when(F.col("text") == 0, F.array(*sides)).otherwise(other)))
+    keys = ["row", "pair"]
+    found = stored(peeled(pair_differences(both, keys), keys), "fingerprints-compared")
+    done, stuck = found.where("differing IS NOT NULL"), found.where("differing IS NULL").select(*keys)
+    for retry in range(RETRIES):
+        again = texts.join(stuck.select("row").distinct(), "row")
+        digests = signed_digests(again, first, others, 4**retry).join(stuck, keys, "left_semi")
+        found = stored(peeled(sketches(digests.repartition("row"), [*keys, "m"]), keys), "fingerprints-compared")
+        done, stuck = done.union(found.where("differing IS NOT NULL")), found.where("differing IS NULL").select(*keys)
+    exact = signed_digests(texts.join(stuck.select("row").distinct(), "row"), first, others, 1).join(stuck, keys, "left_semi")
+    return done.union(exact.groupBy(*keys, "digest").agg(F.sum("n").alias("n")).groupBy(*keys).agg(F.count_if(F.col("n") != 0).cast("int")))
+
+
+def compared(texts: DataFrame, first: str, others: list[str], shown: list[str]) -> DataFrame:
+    """``row``, ``<column>_fingerprint`` of every column in ``shown``, and the likeness ``near_<other>`` of the first text to each other one.
+
+    ``texts`` has ``row``, a unique number, and the texts' digests. The likeness is
+    the share of their paragraphs that two texts have in common, 1 if neither has any.
     """
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    shares = [i / blocks for i in range(blocks)]
-    cuts = docs.agg(F.min("doc_id"), F.percentile_approx("doc_id", shares, max(10_000, 10 * blocks))).first()
-    bounds = sorted({cuts[0], *cuts[1]}) if cuts[0] is not None else [0]
-    width = max(1, int(len(bounds) ** 0.5))  # two short searches instead of one long
-    count = lambda values: F.size(F.filter(values, lambda b: b <= F.col("doc_id")))
-    outer = F.greatest(count(F.array(*map(F.lit, bounds[::width]))) - 1, F.lit(0)) * width
-    block = F.greatest(outer + count(F.slice(F.array(*map(F.lit, bounds)), outer + 1, width)) - 1, F.lit(0))
-    placed = docs.withColumn("block", block)
-    begins = F.get(F.array(*map(F.lit, bounds)), F.col("block")) == F.col("doc_id")
-    here, before = F.struct(F.col("block"), F.lit(False).alias("extra")), F.struct(F.pmod(F.col("block") - 1, F.lit(len(bounds))).alias("block"), F.lit(True).alias("extra"))
-    copies = placed.select("doc_id", "text", F.explode(F.when(begins, F.array(here, before)).otherwise(F.array(here))).alias("at"))
-    order = Window.partitionBy("at.block").orderBy("at.extra", F.col("doc_id").asc_nulls_first(), F.xxhash64("text"))
-    return copies.withColumn("next_text", F.coalesce(F.lead("text").over(order), F.col("text"))).where("NOT at.extra").select("doc_id", "text", "next_text")
-
-
-def fingerprints(texts: DataFrame, columns: list[str]) -> DataFrame:
-    """Adds ``<column>_digests`` and ``<column>_sketch`` for every text column."""
-    for c in columns:
-        texts = texts.withColumn(f"{c}_digests", paragraph_digests(F.col(c)))
-    return texts.withColumns({f"{c}_sketch": let(F.col(f"{c}_digests"), lambda d: sketch(d, CELLS)) for c in columns})
+    columns = [first, *others]
+    cells = [cells_for(F.size(c)) for c in columns]
+    least = [F.least(cells[0], m).alias(f"least_{i}") for i, m in enumerate(cells) if i]
+    lists = F.array(*[F.struct(F.lit(i).alias("text"), m.alias("m"), F.col(c).alias("digests")) for i, (c, m) in enumerate(zip(columns, cells))])
+    digests = texts.repartition("row").select("row", *least, F.inline(lists)).select("*", F.lit(1).alias("n"), F.explode("digests").alias("digest")).drop("digests")
+    own = sketches(digests, ["row", "text", "m", *(f"least_{i}" for i in range(1, len(columns)))])
+    differing = differing_digests(texts, own, first, others).groupBy("row").agg(*[F.max(F.when(F.col("pair") == i, F.col("differing"))).alias(f"d_{i}") for i in range(1, len(columns))])
+    prints = written(own.where(F.col("text").isin([columns.index(c) for c in shown])), ["row", "text"]).groupBy("row").agg(
+        *[F.max(F.when(F.col("text") == columns.index(c), F.col("fingerprint"))).alias(f"{c}_fingerprint") for c in shown]
+    )
+    total = lambda c: F.size(first) + F.size(c)
+    near = [F.when(total(c) == 0, 1.0).otherwise(1 - F.coalesce(f"d_{i}", F.lit(0)) / total(c)).alias(f"near_{c}") for i, c in enumerate(others, 1)]
+    blank = F.lit(str(LEAST_CELLS))
+    return texts.join(prints, "row", "left").join(differing, "row", "left").select("row", *[F.coalesce(f"{c}_fingerprint", blank).alias(f"{c}_fingerprint") for c in shown], *near)
+
+
+def written_difference(prints: DataFrame, a: str, b: str) -> DataFrame:
+    """``row, differing`` for two columns of written fingerprints: null if they differ in more digests than they hold."""
+    size = lambda c: F.split_part(c, F.lit("-"), F.lit(1)).cast("int")
+    sized = prints.withColumn("least", F.least(size(F.col(a)), size(F.col(b))))
+    cells = [read_fingerprints(sized, ["row", "least"], c).withColumn("sign", F.lit(sign)) for c, sign in ((a, 1), (b, -1))]
+    return prints.select("row").join(peeled(pair_differences(cells[0].union(cells[1]), ["row"]), ["row"]).withColumn("unequal", F.lit(True)), "row", "left").select(
+        "row", F.when(F.col("unequal"), F.col("differing")).otherwise(0).alias("differing")
+    )

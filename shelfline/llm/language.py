@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfline.llm.arrow import map_rows
+from shelfline.llm.arrow import map_rows, slices
 
 #: N-grams in a profile.
 PROFILE = 300
@@ -83,10 +83,11 @@ def language_profiles(docs: DataFrame, rows: int = 2000) -> Profiles:
     known = docs.where("lang IS NOT NULL AND text IS NOT NULL")
     shares = known.groupBy("lang").count().select("lang", (F.lit(rows) / F.col("count")).alias("share"))
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
-    chosen = known.join(shares, "lang").where(chance < F.col("share")).select("lang", "text")
+    # One row a language, fewer than the profiles hold, so no text is shuffled.
+    chosen = known.join(F.broadcast(shares), "lang").where(chance < F.col("share")).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             texts = pa.Table.from_batches([batch])
             for language in texts["lang"].unique().to_pylist():
                 own = texts.filter(pa.compute.equal(texts["lang"], language))["text"].to_pylist()

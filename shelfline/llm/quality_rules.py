@@ -16,7 +16,7 @@ from shelfline.llm.arrow import map_rows
 from shelfline.llm.sample import labelled_sample
 
 WHITE = b" \t\n\x0b\x0c\r"
-SYMBOLS = b"[#*$%&|<>]"
+SYMBOLS = b"#*$%&|<>"
 LEAST_WORDS, MOST_REPEATED_PERCENT = 50, 50
 #: Buckets for hashed words and word pairs, then for hashed character triples.
 WORD_BUCKETS, TRIPLE_BUCKETS = 1 << 16, 1 << 16

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from shelfline.llm import (
     close_vectors,
     filter_audit,
-    fingerprints,
     language,
     licenses,
     line_quality,
@@ -109,19 +108,3 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_max(starts).cast("long").alias("last_word"), names(exact).alias("base_labels"), names(F.col("found")).alias("labels"),
         F.coalesce(F.array_max(F.transform("found", lambda m: m["share"])), F.lit(0.0)).alias("score"),
     )
-
-
-def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprints of every document and of a version whose second half comes from the next document."""
-    blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    docs = fingerprints.with_next_text(read_table(spark, data_dir, "documents"), blocks)
-    n = F.length("text")
-    half = F.floor(n / 2).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), n - half), F.substring("next_text", F.lit(1), half))
-    texts = docs.withColumns({"n_chars": n.cast("long"), "edited": edited})
-    found = fingerprints.fingerprints(texts, ["text", "edited", "next_text"])
-    return found.select(
-        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), fingerprints.written(F.col("text_sketch")).alias("fingerprint"),
-        fingerprints.written(F.col("edited_sketch")).alias("edited_fingerprint"), fingerprints.likeness("text", "edited").alias("near_edited"),
-        fingerprints.likeness("text", "next_text").alias("near_next"),
-    )

@@ -8,6 +8,7 @@ from zlib import crc32
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shelfline.llm import fingerprints, language, licenses, line_quality, queries, quality_rules, toxicity
 from tests.llm.conftest import ODD_TEXTS
@@ -48,9 +49,9 @@ def test_quality_counts_against_plain_loops():
         windows = Counter(tuple(words[i : i + 3]) for i in range(len(words) - 2))
         repeated = {j for i in range(len(words) - 2) if windows[tuple(words[i : i + 3])] > 1 for j in range(i, i + 3)}
         lines = [x for x in (text or "").split("\n") if x.strip(" \t\x0b\x0c\r")]
-        return len(words), sum(map(len, words)), sum(c in "[#*$%&|<>]" for c in text or ""), len(lines) - len(set(lines)), len(repeated)
+        return len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text or ""), len(lines) - len(set(lines)), len(repeated)
 
-    made_up = ["a b c a b c", "x x x x", "# a | b\n# a | b\n\n", "é é é ü", "a b c d a b c e b c d"]
+    made_up = ["[a] b", "a b c a b c", "x x x x", "# a | b\n# a | b\n\n", "é é é ü", "a b c d a b c e b c d"]
     for text in [*ODD_TEXTS, *made_up]:
         assert quality_rules.rule_counts(text) == slow(text)
 
@@ -101,18 +102,41 @@ def test_licence_texts_and_notices_with_a_missing_word(spark):
     assert [found[i] for i in range(8)] == [{"mit-text"}, {"bsd-text"}, {"isc-text"}, {"apache-2.0"}, {"gpl-2.0"}, {"apache-2.0"}, {"cc-by-sa-4.0"}, set()]
 
 
-def test_fingerprints_recover_the_exact_difference(spark):
-    # Made-up lines; the versions differ in few, many and all paragraphs.
+def compared_texts(spark, rows, others=("b",)):
+    """Fingerprints and likeness of the first text of each row to the others."""
+    names = ["a", *others]
+    texts = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "row long, " + ", ".join(f"{n} string" for n in names))
+    digests = texts.select("row", *[fingerprints.paragraph_digests(F.col(n)).alias(n) for n in names])
+    return fingerprints.compared(digests, "a", list(others), names)
+
+
+def test_fingerprints_recover_the_exact_difference(spark, monkeypatch):
+    # Made-up lines; the versions differ in few, many and all paragraphs, and in length.
     def text(numbers):
         return "\n".join(f"line {n}" for n in numbers)
 
-    pairs = [(range(40), range(2, 41)), (range(300), range(150, 450)), (range(90), range(100, 190)), ([], []), ([1], []), ([5, 5, 6], [6, 5])]
-    rows = [(i, text(a), text(b)) for i, (a, b) in enumerate(pairs)]
-    found = fingerprints.fingerprints(spark.createDataFrame(rows, "i int, a string, b string"), ["a", "b"])
-    got = {r.i: r.likeness for r in found.select("i", fingerprints.likeness("a", "b").alias("likeness")).collect()}
-    for i, (a, b) in enumerate(pairs):
-        a, b = set(a), set(b)
-        assert got[i] == pytest.approx(1 - len(a ^ b) / (len(a) + len(b)) if a or b else 1.0)
+    pairs = [(range(40), range(2, 41)), (range(300), range(150, 450)), (range(90), range(100, 190)), ([], []), ([1], []), ([5, 5, 6], [6, 5]), (range(2000), range(9))]
+    want = [1 - len({*a} ^ {*b}) / (len({*a}) + len({*b})) if a or b else 1.0 for a, b in pairs]
+    rows = [(text(a), text(b)) for a, b in pairs]
+    for steps, retries in ((12, 2), (2, 1), (1, 0)):  # with fewer steps, larger sketches and then the digests themselves decide
+        monkeypatch.setattr(fingerprints, "STEPS", steps)
+        monkeypatch.setattr(fingerprints, "RETRIES", retries)
+        found = {r.row: r.near_b for r in compared_texts(spark, rows).collect()}
+        assert [found[i] for i in range(len(pairs))] == pytest.approx(want)
+
+
+def test_written_fingerprints_tell_the_difference_later(spark):
+    # Made-up versions of 200 texts: a tenth of the lines is new, and every tenth text is new as a whole.
+    text = lambda numbers: "\n".join(f"line {n}" for n in numbers)
+    rows = [(text(range(i, 2 * i)), text(range(i + i // 10, 2 * i + i // 10) if i % 10 else range(-i, 0))) for i in range(200)]
+    prints = compared_texts(spark, rows).select("row", "a_fingerprint", "b_fingerprint").collect()
+    assert {r.row for r in prints if r.a_fingerprint == r.b_fingerprint} == {i for i, (a, b) in enumerate(rows) if a == b}
+    frame = spark.createDataFrame(prints)
+    found = {r.row: r.differing for r in fingerprints.written_difference(frame, "a_fingerprint", "b_fingerprint").collect()}
+    want = {i: len({*a.split("\n")} ^ {*b.split("\n")}) for i, (a, b) in enumerate(rows)}
+    decoded = {i for i, n in found.items() if n is not None}
+    assert {i for i in range(200) if i % 10} <= decoded | {i for i in range(200) if want[i] > 0.8 * i}
+    assert all(found[i] == want[i] for i in decoded)
 
 
 def test_texts_on_one_line_keep_the_likeness_of_their_unchanged_half(spark):
@@ -126,17 +150,8 @@ def test_texts_on_one_line_keep_the_likeness_of_their_unchanged_half(spark):
     cyrillic, han = "абвгдежзиклмнопрст", "".join(map(chr, range(0x4E00, 0x4F00)))
     kinds = [("uvwxyz", "."), ("etaoinshrdlu",), (cyrillic,), (cyrillic, "!"), (han, "", ""), (han, "。", ""), ("กขคงจฉชซ", "", ""), ("a",)]
     rows = []
-    for i, kind in enumerate(kinds):
+    for kind in kinds:
         a, b = text(*kind), text(*kind)
-        rows.append((i, a, a[: len(a) // 2] + b[len(b) // 2 :], b))
-    found = fingerprints.fingerprints(spark.createDataFrame(rows, "i int, a string, edited string, b string"), ["a", "edited", "b"])
-    for r in found.select("i", fingerprints.likeness("a", "edited").alias("edited"), fingerprints.likeness("a", "b").alias("other")).collect():
-        assert 0.35 < r.edited < 0.65 and r.other < 0.1, r
-
-
-def test_next_text_wraps_around(spark, odd_docs, no_docs):
-    for blocks in (1, 3, 50):
-        rows = {r.doc_id: r.next_text for r in fingerprints.with_next_text(odd_docs, blocks).collect()}
-        n = len(ODD_TEXTS)
-        assert rows == {i: ODD_TEXTS[(i + 1) % n] or "" for i in range(n)}
-    assert fingerprints.with_next_text(no_docs, 3).count() == 0
+        rows.append((a, a[: len(a) // 2] + b[len(b) // 2 :], b))
+    for r in compared_texts(spark, rows, ("edited", "b")).collect():
+        assert 0.35 < r.near_edited < 0.65 and r.near_b < 0.1, r
