@@ -6,8 +6,17 @@ views under their own names. The tests run them in DuckDB and compare.
 
 from __future__ import annotations
 
-from shelfline.plans.reference_sql import _LAYERS
-
+# Staged catalog rows beside the product whose code they carry; products without such a row stay.
+_MATCHED = """
+WITH records AS (
+  SELECT 'pos' AS src, upc AS raw_id, name AS product_name, brand, category, subcategory, size_value, size_uom FROM stg_pos_item
+  UNION ALL BY NAME
+  SELECT 'ecom' AS src, gtin AS raw_id, title AS product_name, brand, category, size_value, size_uom FROM stg_ecom_catalog
+  UNION ALL BY NAME
+  SELECT 'supplier' AS src, gtin AS raw_id, description AS product_name, brand FROM stg_supplier_catalog),
+keyed AS (SELECT DISTINCT natural_key, product_key FROM s_product_keys),
+matched AS (SELECT k.natural_key, k.product_key, r.* FROM keyed k LEFT JOIN records r ON r.raw_id = k.natural_key)
+"""
 _CANON = "CASE WHEN lower(channel) IN ('store', 'ecom') THEN lower(channel) ELSE channel END"
 _PLAIN = "' *[+-]?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)? *'"
 _CODES = """
@@ -78,7 +87,7 @@ GROUP BY source_system, code
 
 OUT_OF_RANGE_PRICES_SQL = "SELECT * FROM pricing WHERE price IS NOT NULL AND (price < 0 OR price > 10000)"
 
-UNMATCHED_PRICES_SQL = _LAYERS + """
+UNMATCHED_PRICES_SQL = """
 SELECT * FROM pricing p
 WHERE p.product_upc IS NOT NULL AND NOT EXISTS (SELECT 1 FROM s_product_keys k WHERE k.natural_key = p.product_upc)
 """
@@ -178,7 +187,7 @@ SELECT brand_key, CAST(count(*) AS BIGINT) AS spellings, CAST(sum(n) AS BIGINT)
 FROM s WHERE brand_key IS NOT NULL GROUP BY brand_key HAVING count(*) >= 2
 """
 
-BRAND_CONFLICTS_SQL = _LAYERS + f"""
+BRAND_CONFLICTS_SQL = _MATCHED + f"""
 , k AS (SELECT product_key, natural_key, src, {_BRAND_KEY.format(c='brand')} AS bk FROM matched WHERE src IS NOT NULL)
 SELECT k.product_key, k.natural_key AS upc_gtin, CAST(count(DISTINCT bk) AS BIGINT) AS brand_keys,
        CAST(count(DISTINCT CASE WHEN bk IS NOT NULL THEN src END) AS BIGINT) AS sources_with_brand,
@@ -187,7 +196,7 @@ FROM k JOIN s_product_attributes a ON a.product_key = k.product_key
 GROUP BY k.product_key, k.natural_key HAVING count(DISTINCT bk) >= 2
 """
 
-BRAND_SUMMARY_SQL = _LAYERS + """
+BRAND_SUMMARY_SQL = """
 SELECT brand, CAST(count(*) AS BIGINT) AS products,
        CAST(count(*) FILTER (WHERE is_active) AS BIGINT) AS active_products,
        CAST(count(best_price) AS BIGINT) AS priced_products,
@@ -195,8 +204,8 @@ SELECT brand, CAST(count(*) AS BIGINT) AS products,
 FROM dim_product_master WHERE brand IS NOT NULL GROUP BY brand ORDER BY products DESC, brand LIMIT 50
 """
 
-SUPPLIER_COVERAGE_SQL = _LAYERS + """
-, sold AS (SELECT upc AS c FROM pos_item WHERE upc IS NOT NULL UNION SELECT gtin FROM ecom_catalog WHERE gtin IS NOT NULL)
+SUPPLIER_COVERAGE_SQL = """
+WITH sold AS (SELECT upc AS c FROM pos_item WHERE upc IS NOT NULL UNION SELECT gtin FROM ecom_catalog WHERE gtin IS NOT NULL)
 SELECT supplier_name, CAST(count(*) AS BIGINT) AS offers, CAST(count(DISTINCT supplier_sku) AS BIGINT) AS skus,
        CAST(count(DISTINCT gtin) AS BIGINT) AS codes,
        CAST(count(DISTINCT CASE WHEN gtin IN (SELECT c FROM sold) THEN gtin END) AS BIGINT) AS codes_sold,
@@ -204,7 +213,7 @@ SELECT supplier_name, CAST(count(*) AS BIGINT) AS offers, CAST(count(DISTINCT su
 FROM stg_supplier_catalog GROUP BY supplier_name
 """
 
-SOURCE_COMBINATIONS_SQL = _LAYERS + """
+SOURCE_COMBINATIONS_SQL = _MATCHED + """
 , p AS (SELECT m.product_key, coalesce(string_agg(DISTINCT m.src, '+' ORDER BY m.src), '') AS sources
         FROM matched m GROUP BY m.product_key)
 SELECT p.sources, CAST(count(*) AS BIGINT) AS products,
@@ -212,7 +221,7 @@ SELECT p.sources, CAST(count(*) AS BIGINT) AS products,
 FROM p JOIN s_product_attributes a ON a.product_key = p.product_key GROUP BY p.sources
 """
 
-COMPLETENESS_BY_CATEGORY_SQL = _LAYERS + """
+COMPLETENESS_BY_CATEGORY_SQL = """
 SELECT category, data_quality_status, CAST(count(*) AS BIGINT) AS products,
        CAST(count(*) FILTER (WHERE is_active) AS BIGINT) AS active_products
 FROM dim_product_master GROUP BY ALL
@@ -253,12 +262,12 @@ FROM grid g LEFT JOIN r ON r.channel = g.channel AND r.valid_from <= g.month_sta
 GROUP BY g.month_start, g.channel
 """
 
-PRICE_VARIANCE_ALERTS_SQL = _LAYERS + """
+PRICE_VARIANCE_ALERTS_SQL = """
 SELECT product_key, upc_gtin, product_name, category, price_store, price_ecom, price_variance_pct
 FROM dim_product_master WHERE price_variance_pct > 20
 """
 
-PRICE_VARIANCE_BY_CATEGORY_SQL = _LAYERS + """
+PRICE_VARIANCE_BY_CATEGORY_SQL = """
 SELECT category, CAST(count(*) AS BIGINT) AS products,
        CAST(count(*) FILTER (WHERE price_store IS NOT NULL AND price_ecom IS NOT NULL) AS BIGINT) AS priced_both,
        CAST(count(price_variance_pct) AS BIGINT) AS with_variance,
@@ -267,7 +276,7 @@ SELECT category, CAST(count(*) AS BIGINT) AS products,
 FROM dim_product_master GROUP BY category
 """
 
-INACTIVE_WITH_PRICE_SQL = _LAYERS + """
+INACTIVE_WITH_PRICE_SQL = """
 SELECT product_key, upc_gtin, product_name, source_count, price_store, price_ecom, best_price
 FROM dim_product_master WHERE NOT is_active AND best_price IS NOT NULL
 """
@@ -292,8 +301,8 @@ def _name_key(c: str) -> str:
     return "trim(regexp_replace(lower(nfc_normalize(" + c + ")), '" + _WHITE + "', ' ', 'g'), ' ')"
 
 
-DUPLICATE_DESCRIPTIONS_SQL = _LAYERS + f"""
-, k AS (SELECT {_name_key('product_name')} AS name_key, {_BRAND_KEY.format(c='brand')} AS brand_key,
+DUPLICATE_DESCRIPTIONS_SQL = f"""
+WITH k AS (SELECT {_name_key('product_name')} AS name_key, {_BRAND_KEY.format(c='brand')} AS brand_key,
                size_value, size_uom, upc_gtin
         FROM dim_product_master
         WHERE product_name IS NOT NULL AND brand IS NOT NULL AND size_value IS NOT NULL AND size_uom IS NOT NULL)
@@ -302,8 +311,8 @@ SELECT name_key, brand_key, size_value, size_uom, CAST(count(*) AS BIGINT) AS pr
 FROM k GROUP BY ALL HAVING count(*) >= 2
 """
 
-MATCH_UNCODED_SQL = _LAYERS + f"""
-, d AS (
+MATCH_UNCODED_SQL = f"""
+WITH d AS (
   SELECT DISTINCT 'pos' AS source_system, pos_sku AS sku, upc AS raw_code, name, brand, size_value, size_uom
   FROM stg_pos_item
   UNION SELECT 'ecom', ecom_sku, gtin, title, brand, size_value, size_uom FROM stg_ecom_catalog
@@ -345,7 +354,58 @@ WHERE date_diff('day', CAST(s.last_extracted_at AT TIME ZONE 'UTC' AS DATE),
                 CAST(f.feed_last_extracted_at AT TIME ZONE 'UTC' AS DATE)) > 7
 """
 
-ACTIVE_WITHOUT_PRICE_SQL = _LAYERS + """
+ACTIVE_WITHOUT_PRICE_SQL = """
 SELECT product_key, upc_gtin, product_name, brand, category, source_count
 FROM dim_product_master WHERE is_active AND price_store IS NULL AND price_ecom IS NULL
 """
+
+PRICES_AS_OF_SQL = f"""
+SELECT product_upc AS upc_gtin, max(price) FILTER ({_CANON} = 'store') AS price_store, max(price) FILTER ({_CANON} = 'ecom') AS price_ecom
+FROM pricing WHERE DATE '2026-03-31' BETWEEN valid_from AND coalesce(valid_to, DATE '9999-12-31') GROUP BY product_upc
+"""
+
+CURRENT_PRICES_ALL_CHANNELS_SQL = f"""
+SELECT product_upc AS upc_gtin, {_CANON} AS channel, max(price) AS price, CAST(count(*) AS BIGINT) AS "rows"
+FROM pricing WHERE "current" GROUP BY ALL
+"""
+
+# Surviving attributes and their winning source from the source_priority table.
+_CONFIGURED = _MATCHED + r"""
+, long_values AS (
+  SELECT m.product_key, m.natural_key, a.attribute, m.src,
+         CASE a.attribute WHEN 'product_name' THEN m.product_name WHEN 'brand' THEN m.brand
+              WHEN 'category' THEN m.category WHEN 'size_uom' THEN m.size_uom
+              WHEN 'subcategory' THEN m.subcategory END AS text_value,
+         CASE WHEN a.attribute = 'size_value' THEN m.size_value END AS num_value
+  FROM matched m CROSS JOIN (SELECT DISTINCT attribute FROM source_priority) a
+  WHERE m.src IS NOT NULL),
+per_source AS (
+  SELECT l.product_key, l.natural_key, l.attribute, l.src, p.priority,
+         max(l.text_value) AS text_value, max(l.num_value) AS num_value
+  FROM long_values l JOIN source_priority p ON p.attribute = l.attribute AND p.source_system = l.src
+  WHERE l.text_value IS NOT NULL OR l.num_value IS NOT NULL
+  GROUP BY ALL),
+winners AS (
+  SELECT product_key, natural_key, attribute,
+         arg_min(src, priority) AS winning_source,
+         arg_min(text_value, priority) AS text_value, arg_min(num_value, priority) AS num_value
+  FROM per_source GROUP BY ALL)
+"""
+
+SURVIVE_CONFIGURED_SQL = _CONFIGURED + """
+SELECT k.product_key, k.natural_key AS upc_gtin,
+       max(CASE WHEN w.attribute = 'product_name' THEN w.text_value END) AS product_name,
+       max(CASE WHEN w.attribute = 'brand' THEN w.text_value END) AS brand,
+       max(CASE WHEN w.attribute = 'category' THEN w.text_value END) AS category,
+       max(CASE WHEN w.attribute = 'size_value' THEN w.num_value END) AS size_value,
+       max(CASE WHEN w.attribute = 'size_uom' THEN w.text_value END) AS size_uom,
+       max(CASE WHEN w.attribute = 'subcategory' THEN w.text_value END) AS subcategory
+FROM keyed k LEFT JOIN winners w ON w.product_key = k.product_key
+GROUP BY k.product_key, k.natural_key
+"""
+
+ATTRIBUTE_LINEAGE_SQL = _CONFIGURED + """
+SELECT k.product_key, k.natural_key AS upc_gtin, a.attribute, w.winning_source
+FROM keyed k CROSS JOIN (SELECT DISTINCT attribute FROM source_priority) a
+LEFT JOIN winners w ON w.product_key = k.product_key AND w.attribute = a.attribute
+"""

@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
-from shelfline.plans.reference_sql import _LAYERS
-
 CATALOG_SNAPSHOT_SQL = """
 WITH r AS (
   SELECT 'pos' AS source_system, pos_sku AS sku, upc AS code, name, brand, status, extracted_at
@@ -16,68 +12,8 @@ WITH r AS (
 SELECT * FROM r QUALIFY rank() OVER (PARTITION BY source_system, sku ORDER BY extracted_at DESC) = 1
 """
 
-_LATEST = """
-WITH lp AS (SELECT DISTINCT * FROM pos_item p
-            WHERE extracted_at = (SELECT max(extracted_at) FROM pos_item q WHERE q.pos_sku = p.pos_sku)),
-le AS (SELECT DISTINCT * FROM ecom_catalog p
-       WHERE extracted_at = (SELECT max(extracted_at) FROM ecom_catalog q WHERE q.ecom_sku = p.ecom_sku)),
-ls AS (SELECT DISTINCT * FROM supplier_catalog p
-       WHERE extracted_at = (SELECT max(extracted_at) FROM supplier_catalog q WHERE q.supplier_sku = p.supplier_sku)),
-"""
-
-_LAYERS_ON_LATEST = re.sub(r"FROM pos_item\)", "FROM lp)", _LAYERS)
-_LAYERS_ON_LATEST = re.sub(r"FROM ecom_catalog\)", "FROM le)", _LAYERS_ON_LATEST)
-_LAYERS_ON_LATEST = re.sub(r"FROM supplier_catalog\)", "FROM ls)", _LAYERS_ON_LATEST)
-
-MASTER_FROM_LATEST_SQL = _LATEST + _LAYERS_ON_LATEST.strip()[len("WITH"):] + "SELECT * FROM dim_product_master"
-
-# Brute force: attributes recomputed for every delivery day over the rows up to it.
-_HISTORY_RECORDS = re.sub(
-    r"records AS \(.*?\),\nkeyed",
-    """records AS (
-  SELECT 'pos' AS src, upc AS raw_id, name AS product_name, brand, category, subcategory, size_value, size_uom, status, day
-  FROM stg_pos_item
-  UNION ALL BY NAME
-  SELECT 'ecom' AS src, gtin AS raw_id, title AS product_name, brand, category, size_value, size_uom, status, day
-  FROM stg_ecom_catalog
-  UNION ALL BY NAME
-  SELECT 'supplier' AS src, gtin AS raw_id, description AS product_name, brand, day FROM stg_supplier_catalog),
-keyed""",
-    _LAYERS.replace("'pos' AS source_system\n  FROM pos_item)",
-                    "'pos' AS source_system, CAST(extracted_at AT TIME ZONE 'UTC' AS DATE) AS day\n  FROM pos_item)")
-    .replace("'ecom' AS source_system\n  FROM ecom_catalog)",
-             "'ecom' AS source_system, CAST(extracted_at AT TIME ZONE 'UTC' AS DATE) AS day\n  FROM ecom_catalog)")
-    .replace("'supplier' AS source_system\n  FROM supplier_catalog)",
-             "'supplier' AS source_system, CAST(extracted_at AT TIME ZONE 'UTC' AS DATE) AS day\n  FROM supplier_catalog)"),
-    flags=re.S,
-)
-
-PRODUCT_HISTORY_SQL = _HISTORY_RECORDS + """
-, days AS (SELECT DISTINCT day AS d FROM records),
-per_day AS (
-  SELECT k.product_key, k.natural_key, days.d,
-    first(product_name ORDER BY strpos('eps', src[1]), product_name DESC) FILTER (product_name IS NOT NULL AND raw_id = natural_key) AS product_name,
-    first(brand ORDER BY strpos('eps', src[1]), brand DESC) FILTER (brand IS NOT NULL AND raw_id = natural_key) AS brand,
-    first(category ORDER BY strpos('pe', src[1]), category DESC) FILTER (category IS NOT NULL AND raw_id = natural_key) AS category,
-    first(size_value ORDER BY strpos('ep', src[1]), size_value DESC) FILTER (size_value IS NOT NULL AND raw_id = natural_key) AS size_value,
-    first(size_uom ORDER BY strpos('ep', src[1]), size_uom DESC) FILTER (size_uom IS NOT NULL AND raw_id = natural_key) AS size_uom,
-    first(subcategory ORDER BY strpos('p', src[1]), subcategory DESC) FILTER (subcategory IS NOT NULL AND raw_id = natural_key) AS subcategory,
-    count(*) FILTER (raw_id = natural_key AND ((src = 'ecom' AND status = 'ACTIVE') OR (src = 'pos' AND status <> 'DISCONTINUED'))) > 0
-      AS is_active,
-    count(DISTINCT src) FILTER (raw_id = natural_key)::BIGINT AS source_count
-  FROM keyed k JOIN records r ON trim(r.raw_id, ' ') = k.natural_key
-  JOIN days ON r.day <= days.d
-  GROUP BY k.product_key, k.natural_key, days.d),
-marked AS (
-  SELECT *, lag((product_name, brand, category, size_value, size_uom, subcategory, is_active, source_count))
-              OVER (PARTITION BY product_key ORDER BY d) AS prev
-  FROM per_day),
-changes AS (
-  SELECT * FROM marked
-  WHERE prev IS NULL
-     OR prev IS DISTINCT FROM (product_name, brand, category, size_value, size_uom, subcategory, is_active, source_count))
-SELECT product_key, natural_key AS upc_gtin, d AS valid_from,
-       lead(d) OVER (PARTITION BY product_key ORDER BY d) AS valid_to,
-       product_name, brand, category, size_value, size_uom, subcategory, is_active, source_count
-FROM changes
-"""
+# The newest export of every sku, by catalog; repeated rows count once.
+LATEST_ROWS_SQL = {
+    feed: f"SELECT DISTINCT * FROM {feed} QUALIFY rank() OVER (PARTITION BY {sku} ORDER BY extracted_at DESC) = 1"
+    for feed, sku in (("pos_item", "pos_sku"), ("ecom_catalog", "ecom_sku"), ("supplier_catalog", "supplier_sku"))
+}

@@ -8,6 +8,7 @@ import tempfile
 import duckdb
 import pytest
 
+from shelfline.plans.core import build
 from shelfline.session import get_session
 
 TABLES = ("pos_item", "ecom_catalog", "supplier_catalog", "pricing", "source_priority")
@@ -56,3 +57,12 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     con.execute("SET TimeZone = 'UTC'")
     return con
+
+
+def duck_with_layers(spark, data_dir: str) -> duckdb.DuckDBPyConnection:
+    """The feed tables and the layers that the library builds from them, for queries over layers."""
+    con = duck(data_dir)
+    for name, df in build(spark, data_dir).relations().items():
+        if name not in TABLES:
+            con.register(name, df.toArrow())
+    return con

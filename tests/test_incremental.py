@@ -10,23 +10,37 @@ from shelfline.plans import incremental
 from shelfline.plans import incremental_sql as sql
 from shelfline.plans.build import MasterBuild
 from shelfline.plans.incremental import DeliveryLog
-from shelfline.plans.reference_sql import PRODUCT_MASTER_SQL
 from shelfline.sources.layers import LayerStore
 from shelfline.sources.tables import fresh_folder, read_feeds
 from tests.compare import assert_same, spark_rows
 from tests.conftest import duck
 
-CASES = [
-    ("upsert_catalog_snapshots", sql.CATALOG_SNAPSHOT_SQL),
-    ("master_from_latest_snapshots", sql.MASTER_FROM_LATEST_SQL),
-    ("product_change_history", sql.PRODUCT_HISTORY_SQL),
-    ("upsert_master_by_delivery", PRODUCT_MASTER_SQL),
-]
+def test_snapshot_holds_the_newest_rows(spark, odd_dir):
+    assert_same(incremental.upsert_catalog_snapshots(spark, odd_dir), duck(odd_dir), sql.CATALOG_SNAPSHOT_SQL)
 
 
-@pytest.mark.parametrize("name,query", CASES, ids=[c[0] for c in CASES])
-def test_incremental_matches_batch(spark, odd_dir, name, query):
-    assert_same(getattr(incremental, name)(spark, odd_dir), duck(odd_dir), query)
+def test_master_by_delivery_equals_the_batch(spark, odd_dir):
+    batch = MasterBuild(read_feeds(spark, odd_dir), FIXED_RUN_CONTEXT).dim_product_master
+    assert spark_rows(incremental.upsert_master_by_delivery(spark, odd_dir)) == spark_rows(batch)
+
+
+def test_master_from_latest_rows(spark, odd_dir):
+    feeds, con = read_feeds(spark, odd_dir), duck(odd_dir)
+    latest = {f: spark.createDataFrame(con.execute(q).to_arrow_table(), feeds[f].schema) for f, q in sql.LATEST_ROWS_SQL.items()}
+    want = MasterBuild({**feeds, **latest}, FIXED_RUN_CONTEXT).dim_product_master
+    assert spark_rows(incremental.master_from_latest_snapshots(spark, odd_dir)) == spark_rows(want)
+
+
+def test_history_shows_the_attributes_of_any_day(spark, odd_dir):
+    feeds = read_feeds(spark, odd_dir)
+    history = incremental.product_change_history(spark, odd_dir)
+    days = incremental.delivery_days({f: feeds[f] for f in incremental.CATALOG_FEEDS})
+    columns = [c for c in history.columns if not c.startswith("valid_")]
+    for day in (days[0], days[len(days) // 2], days[-1]):
+        then = {f: feeds[f].where(incremental.delivery_day() <= F.lit(day)) for f in incremental.CATALOG_FEEDS}
+        want = MasterBuild({**feeds, **then}, FIXED_RUN_CONTEXT).s_product_attributes.select(columns)
+        valid = history.where((F.col("valid_from") <= F.lit(day)) & (F.col("valid_to").isNull() | (F.col("valid_to") > F.lit(day))))
+        assert spark_rows(valid.select(columns)) == spark_rows(want)
 
 
 def _log(spark, layer: str, name: str) -> DeliveryLog:
