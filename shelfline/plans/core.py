@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.config import AS_WRITTEN, CORRECTED, FIXED_RUN_CONTEXT, RunContext
-from shelfline.operators import cleanse, pricing, survivorship
+from shelfline.operators import categories, cleanse, pricing, survivorship
 from shelfline.operators.price_history import price_history
 from shelfline.plans.build import MasterBuild
 from shelfline.sources.layers import LayerStore
@@ -159,3 +159,11 @@ def current_prices_all_channels(spark: SparkSession, data_dir: str) -> DataFrame
         .groupBy("upc_gtin", "channel")
         .agg(F.max("price").alias("price"), F.count(F.lit(1)).alias("rows"))
     )
+
+
+def unify_master_categories(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """A store department for every product; the mapping of web categories is stored as ``silver.category_mapping``."""
+    b = build(spark, data_dir)
+    mapping = _store(spark, "unify_master_categories", target).write(categories.category_mapping(b.staged_catalogs), "silver", "category_mapping")
+    settled = survivorship.settled_products(b.staged_catalogs)
+    return categories.unified_categories(categories.category_with_source(settled, AS_WRITTEN.priorities["category"]), mapping)
