@@ -1,17 +1,22 @@
 """Loading the raw feeds from headered UTF-8 CSV landing files.
 
-Columns bind by header name: the header of the landing files fixes the
-column order of the read schema, declared columns keep their declared type
-and any other column is read as text. Every file's header is then checked
-against that schema, so a file with other or reordered columns fails the
-load instead of yielding shifted rows. Malformed rows and values that do
-not fit their declared type fail the load as well. Nothing is inferred,
-trimmed or re-cased; an empty field, quoted or not, reads as null.
+Columns bind by header name, so the files of one feed may order their columns
+differently: files are grouped by header, and each group is read with its own
+schema. Declared columns keep their declared type and any other column is read
+as text, or gets the type that all its values fit (``infer_types``). A missing
+column, a malformed row or a value that does not fit its declared type fails
+the load instead of yielding shifted or partial rows. Nothing is trimmed or
+re-cased; an empty field, quoted or not, reads as null.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import csv
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType, _parse_datatype_string
 
@@ -66,35 +71,103 @@ def _type(t: str) -> DataType:
     return StringType() if t == "string" else _parse_datatype_string(t)
 
 
-def header_columns(spark: SparkSession, path: str) -> list[str]:
-    """Column names from the header line; reads no data rows."""
-    return spark.read.options(header="true", inferSchema="false", encoding="UTF-8").csv(path).columns
+def header_columns(spark: SparkSession, file: str) -> tuple[str, ...]:
+    """Column names from the first line of a file, compressed or not; empty for an empty file."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+    stream = path.getFileSystem(conf).open(path)
+    try:
+        codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(path)
+        reader = jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")
+        line = jvm.java.io.BufferedReader(reader).readLine()
+    finally:
+        stream.close()
+    return tuple(next(csv.reader([line]))) if line else ()
 
 
-def load_feed_csv(spark: SparkSession, path: str, feed: str, multi_line: bool = False) -> DataFrame:
-    """Read a feed's landing CSV files with its declared schema, bound by header name.
+def files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The files below a landing path by their header; only first lines are read."""
+    files = sorted(spark.read.text(path).inputFiles())
+    with ThreadPoolExecutor(16) as pool:
+        headers = list(pool.map(lambda file: header_columns(spark, file), files))
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for header, file in zip(headers, files, strict=True):
+        if header:
+            groups.setdefault(header, []).append(file)
+    return groups
+
+
+def read_by_header(spark: SparkSession, path: str, types: dict[str, str], required: tuple[str, ...], multi_line: bool = False) -> DataFrame:
+    """All rows below a landing path: columns of ``types`` first, then any others as text.
 
-    ``multi_line`` allows quoted values spanning lines; it keeps each file
-    in one task, so leave it off for feeds without embedded newlines.
+    A column that a file lacks is null there, unless it is ``required``.
+    ``multi_line`` allows quoted line breaks; it keeps each file in one task.
     """
-    declared = dict(FEED_SCHEMAS[feed])
-    header = header_columns(spark, path)
-    missing = [c for c in REQUIRED_COLUMNS[feed] if c not in header]
-    if missing:
-        raise LandingFormatError(f"{feed}: landing files lack declared columns {missing}")
-    schema = StructType([StructField(c, _type(declared.get(c, "string")), True) for c in header])
-    df = (
-        spark.read.options(**CSV_OPTIONS)
-        .option("multiLine", "true" if multi_line else "false")
-        .schema(schema)
-        .csv(path)
-    )
+    groups = files_by_header(spark, path)
+    if not groups:
+        raise LandingFormatError(f"{path}: no file with a header")
+    for header, files in groups.items():
+        if missing := [c for c in required if c not in header]:
+            raise LandingFormatError(f"{files[0]}: lacks declared columns {missing}")
+    others = sorted({c for header in groups for c in header} - set(types))
+    columns = {**types, **dict.fromkeys(others, "string")}
+    parts = []
+    for header, files in groups.items():
+        schema = StructType([StructField(c, _type(columns[c])) for c in header])
+        part = spark.read.options(**CSV_OPTIONS, multiLine=str(multi_line).lower()).schema(schema).csv(files)
+        values = {c: F.nullif(F.col(f"`{c}`"), F.lit("")) if t == "string" else F.col(f"`{c}`") for c, t in columns.items() if c in header}
+        parts.append(part.select(*(values.get(c, F.lit(None).cast(_type(t))).alias(c) for c, t in columns.items())))
+    return reduce(DataFrame.union, parts)
+
+
+def load_feed_csv(spark: SparkSession, path: str, feed: str, multi_line: bool = False) -> DataFrame:
+    """Read a feed's landing CSV files with its declared schema, bound by header name."""
+    return read_by_header(spark, path, dict(FEED_SCHEMAS[feed]), REQUIRED_COLUMNS[feed], multi_line)
+
+
+def fits_type(value: Column) -> dict[str, Column]:
+    """Whether a text can be read as each type that is inferred, most special first."""
+    number = r"\A[+-]?[0-9]*\.?[0-9]+([eE][+-]?[0-9]+)?\z"
+    day = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}"
+    time = r"T[0-9]{2}:[0-9]{2}(:[0-9]{2}([.,][0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?\z"
+    return {
+        "bigint": value.rlike(r"\A[+-]?[0-9]+\z") & value.try_cast("bigint").isNotNull(),
+        "double": value.rlike(number),
+        "boolean": F.lower(value).isin("true", "false"),
+        "date": value.rlike(day + r"\z") & value.try_cast("date").isNotNull(),
+        "timestamp": value.rlike(day + time) & value.try_cast("timestamp").isNotNull(),
+    }
+
+
+@dataclass(frozen=True)
+class InferredColumn:
+    """What all values of a text column fit, and how many there are."""
+
+    type: str
+    filled: int
+
+
+def infer_types(texts: DataFrame) -> dict[str, InferredColumn]:
+    """The first type that fits all values of each text column, from one pass over all rows; text without values stays text."""
+    found = []
+    for i, name in enumerate(texts.columns):
+        value = F.col(f"`{name}`")
+        found.append(F.count(value).alias(f"filled_{i}"))
+        found += [F.bool_and(F.when(value.isNotNull(), fits)).alias(f"{t}_{i}") for t, fits in fits_type(value).items()]
+    row = texts.agg(*found).first()
+    kinds = list(fits_type(F.lit("")))
+    return {
+        name: InferredColumn(next((t for t in kinds if row[f"{t}_{i}"]), "string"), row[f"filled_{i}"])
+        for i, name in enumerate(texts.columns)
+    }
+
+
+def with_types(texts: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Text columns turned to their types; a value that does not fit fails the job."""
     out = []
-    for name, typ in FEED_SCHEMAS[feed]:
-        if name in header:
-            c = F.col(name)
-            out.append((F.nullif(c, F.lit("")) if typ == "string" else c).alias(name))
-        else:
-            out.append(F.lit(None).cast(_type(typ)).alias(name))
-    extra = [F.nullif(F.col(c), F.lit("")).alias(c) for c in header if c not in declared]
-    return df.select(*out, *extra)
+    for name, t in types.items():
+        text = F.col(f"`{name}`")
+        value = text.try_cast(t)
+        unfit = F.raise_error(F.concat(F.lit(f"{name} is not {t}: "), text)).cast(t)
+        out.append((text if t == "string" else F.when(text.isNotNull() & value.isNull(), unfit).otherwise(value)).alias(name))
+    return texts.select(*out)
