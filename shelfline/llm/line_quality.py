@@ -17,6 +17,8 @@ from shelfline.llm.arrow import map_rows
 from shelfline.llm.sample import labelled_sample
 
 SIGNS = 9
+#: Lines that a chain has at most while learning; longer documents are learned from as several chains.
+CHAIN_LINES = 400
 
 
 def character_classes() -> np.ndarray:
@@ -94,7 +96,10 @@ class LineField:
 
     def quality(self, texts: list[str | None]) -> np.ndarray:
         """Length-weighted share of good lines of each text, before calibration."""
-        found = [line_signs(t) for t in texts]
+        return self.document_quality([line_signs(t) for t in texts])
+
+    def document_quality(self, found: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """The same from the ``line_signs`` of each text."""
         counts = np.array([len(length) for _, length in found], np.int64)
         if not len(counts):
             return np.zeros(0)
@@ -108,8 +113,13 @@ class LineField:
         return 1 / (1 + np.exp(-np.clip(self.slope * self.quality(texts) + self.intercept, -30, 30)))
 
 
-def fit(texts: list[str], labels: np.ndarray, rounds: int = 4, passes: int = 60) -> LineField:
-    """Fit on documents with a label each.
+def chains(counts: np.ndarray) -> np.ndarray:
+    """Lengths of the chains that documents with so many lines are cut into."""
+    return np.concatenate([np.diff([*range(0, n, CHAIN_LINES), n]) for n in counts.tolist()])
+
+
+def fit(found: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, rounds: int = 4, passes: int = 60) -> LineField:
+    """Fit on the ``line_signs`` of documents with a label each.
 
     All lines of good documents are good. Lines of bad ones begin as bad; after
     each round those that the field calls good change sides, except the worst
@@ -121,30 +131,29 @@ def fit(texts: list[str], labels: np.ndarray, rounds: int = 4, passes: int = 60)
     field = LineField(np.zeros(width), np.zeros((2, 2)), 0.0, float(np.log(share / (1 - share))))
     if not 0 < labels.sum() < len(labels):
         return field
-    found = [line_signs(t)[0] for t in texts]
-    counts = np.array([len(f) for f in found])
-    signs, starts = np.concatenate(found), np.cumsum(counts) - counts
+    counts = np.array([len(length) for _, length in found])
+    signs, starts, parts = np.concatenate([s for s, _ in found]), np.cumsum(counts) - counts, chains(counts)
     bad_document = np.repeat(labels == 0, counts)
     truth = (~bad_document).astype(float)
     follows = np.ones(len(signs), bool)
-    follows[starts] = False
+    follows[np.cumsum(parts) - parts] = False
     later = np.flatnonzero(follows)
     for _ in range(rounds):
         seen = np.zeros((2, 2))
         np.add.at(seen, (truth[later - 1].astype(int), truth[later].astype(int)), 1)
         weights, steps = np.full(width, 1e-3), np.full((2, 2), 1e-3)
         for _ in range(passes):
-            good, pairs = field.marginals(signs, counts)
+            good, pairs = field.marginals(signs, parts)
             slope = ((good - truth)[:, None] * signs).sum(0) + field.emission
             turn = pairs - seen + field.transition
             weights += slope**2
             steps += turn**2
             field.emission = field.emission - 0.5 * slope / np.sqrt(weights)
             field.transition = field.transition - 0.2 * turn / np.sqrt(steps)
-        good, _ = field.marginals(signs, counts)
+        good, _ = field.marginals(signs, parts)
         worst = np.repeat(np.minimum.reduceat(good, starts), counts)
         truth = np.where(bad_document, (good > 0.5) & (good > worst), 1.0).astype(float)
-    quality = field.quality(texts)
+    quality = field.document_quality(found)
     x, line = np.stack([quality, np.ones(len(quality))], 1), np.array([6.0, -3.0])
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip((x * line).sum(1), -30, 30)))
@@ -155,9 +164,23 @@ def fit(texts: list[str], labels: np.ndarray, rounds: int = 4, passes: int = 60)
 
 
 def line_field(docs: DataFrame, labels: DataFrame, rows: int = 3000) -> LineField:
-    """Fit on at most ``rows`` labelled documents of up to 20,000 characters."""
-    found = labelled_sample(docs.where("length(text) <= 20000"), labels, "quality", rows).toArrow().sort_by("doc_id")
-    return fit(found["text"].to_pylist(), np.array(found["label"].to_pylist(), float))
+    """Fit on at most ``rows`` labelled documents of any length; only the signs of their lines reach the driver."""
+    sample = labelled_sample(docs, labels, "quality", rows)
+
+    def signs(doc_ids, texts, marks):
+        found = [line_signs(t) for t in texts]
+        return {"doc_id": pa.array(doc_ids, pa.int64()), "signs": pa.array([s.tobytes() for s, _ in found], pa.binary()),
+                "lengths": pa.array([n.tobytes() for _, n in found], pa.binary()), "label": pa.array(marks, pa.int32())}
+
+    schema = "doc_id long, signs binary, lengths binary, label int"
+    learned = map_rows(sample.rows, ["doc_id", "text", "label"], signs, schema).toArrow().sort_by("doc_id")
+    found = [
+        (np.frombuffer(s.as_buffer()).reshape(-1, 1 + 3 * SIGNS), np.frombuffer(n.as_buffer(), np.int64))
+        for s, n in zip(learned["signs"], learned["lengths"], strict=True)
+    ]
+    field = fit(found, learned["label"].to_numpy().astype(float))
+    field.intercept += sample.log_odds
+    return field
 
 
 def line_quality(docs: DataFrame, field: LineField, threshold: float = 0.3) -> DataFrame:

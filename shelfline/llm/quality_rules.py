@@ -67,6 +67,13 @@ def gram_buckets(text: str) -> tuple[np.ndarray, np.ndarray]:
     return found, share
 
 
+def text_grams(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct buckets of a text and the summed share of each."""
+    buckets, share = gram_buckets(text)
+    kept, at = np.unique(buckets, return_inverse=True)
+    return kept.astype("i4"), np.bincount(at, share, len(kept)).astype("f4")
+
+
 @dataclass
 class GramModel:
     """Logistic regression over hashed n-grams, then a fitted line from margin to calibrated log-odds."""
@@ -84,8 +91,8 @@ class GramModel:
         return 1 / (1 + np.exp(-np.clip(self.slope * self.margin(text) + self.intercept, -30, 30)))
 
 
-def fit(texts: list[str], labels: np.ndarray, passes: int = 60) -> GramModel:
-    """Fit on four fifths of the rows by AdaGrad; calibrate on the rest by Newton's method.
+def fit(texts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, passes: int = 60) -> GramModel:
+    """Fit on the ``text_grams`` of four fifths of the rows by AdaGrad; calibrate on the rest by Newton's method.
 
     Without both labels the model gives every text the share of label 1.
     """
@@ -96,11 +103,7 @@ def fit(texts: list[str], labels: np.ndarray, passes: int = 60) -> GramModel:
     held = np.arange(len(texts)) % 5 == 0
     if len(set(labels[held])) < 2 or len(set(labels[~held])) < 2:
         held[:] = False
-    grams = []
-    for text in itertools.compress(texts, ~held):
-        buckets, weight = gram_buckets(text)
-        kept, at = np.unique(buckets, return_inverse=True)
-        grams.append((kept.astype("i4"), np.bincount(at, weight).astype("f4")))
+    grams = list(itertools.compress(texts, ~held))
     owner = np.repeat(np.arange(len(grams)), [len(g[0]) for g in grams])
     at, value, y = np.concatenate([g[0] for g in grams]), np.concatenate([g[1] for g in grams]), labels[~held]
     balance = np.where(y == 1, 0.5 / y.mean(), 0.5 / (1 - y.mean()))
@@ -113,7 +116,7 @@ def fit(texts: list[str], labels: np.ndarray, passes: int = 60) -> GramModel:
         weights -= 0.5 * step / np.sqrt(state)
     model.weights = weights.astype("f4")
     check = held if held.any() else ~held
-    margins, y = np.array([model.margin(t) for t in itertools.compress(texts, check)]), labels[check]
+    margins, y = np.array([(model.weights[b] * share).sum() for b, share in itertools.compress(texts, check)]), labels[check]
     x = np.stack([margins, np.ones(len(y))], 1)
     line = np.array([1.0, 0.0])
     for _ in range(25):
@@ -125,9 +128,20 @@ def fit(texts: list[str], labels: np.ndarray, passes: int = 60) -> GramModel:
 
 
 def quality_model(docs: DataFrame, labels: DataFrame, rows: int = 4000) -> GramModel:
-    """Fit on at most ``rows`` labelled documents, of which texts over 20,000 characters are left out."""
-    found = labelled_sample(docs.where(F.length("text") <= 20_000), labels, "quality", rows).toArrow().sort_by("doc_id")
-    return fit(found["text"].to_pylist(), np.array(found["label"].to_pylist(), float))
+    """Fit on at most ``rows`` labelled documents of any length; only their n-gram shares, up to 1 MB each, reach the driver."""
+    sample = labelled_sample(docs, labels, "quality", rows)
+
+    def grams(doc_ids, texts, marks):
+        found = [text_grams(t) for t in texts]
+        return {"doc_id": pa.array(doc_ids, pa.int64()), "buckets": pa.array([b.tobytes() for b, _ in found], pa.binary()),
+                "shares": pa.array([s.tobytes() for _, s in found], pa.binary()), "label": pa.array(marks, pa.int32())}
+
+    schema = "doc_id long, buckets binary, shares binary, label int"
+    found = map_rows(sample.rows, ["doc_id", "text", "label"], grams, schema).toArrow().sort_by("doc_id")
+    texts = [(np.frombuffer(b.as_buffer(), "i4"), np.frombuffer(s.as_buffer(), "f4")) for b, s in zip(found["buckets"], found["shares"], strict=True)]
+    model = fit(texts, found["label"].to_numpy().astype(float))
+    model.intercept += sample.log_odds
+    return model
 
 
 def quality_verdicts(docs: DataFrame, model: GramModel, threshold: float = 0.3) -> DataFrame:

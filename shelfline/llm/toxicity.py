@@ -81,18 +81,21 @@ def partners(owner: np.ndarray, at: np.ndarray, labels: np.ndarray, holders: np.
     return np.flatnonzero(found)
 
 
-def fit(rows: list[np.ndarray], labels: np.ndarray, least_strength: float = 15.0, n_factors: int = 4, passes: int = 40, seed: int = 5) -> FactorizationMachine:
+def fit(rows: list[np.ndarray], labels: np.ndarray, least_strength: float = 15.0, n_factors: int = 4, passes: int = 40, seed: int = 5,
+        log_odds: float = 0.0) -> FactorizationMachine:
     """Fit by AdaGrad on the logistic loss of rows of distinct hashed terms.
 
     Terms are kept that stand in four rows or more and whose share of label 1
     differs from the usual one by a chi-square of ``least_strength``, and their
     ``partners``, which may look harmless alone. With no rows or one label only,
-    every score is that label's share.
+    every score is that label's share. ``log_odds`` is added for a label that the
+    rows hold more often than other texts do; rows of the other one weigh more by it.
     """
     share = (labels.sum() + 0.5) / (len(labels) + 1)
-    machine = FactorizationMachine({}, np.zeros(0), np.zeros((0, n_factors)), float(np.log(share / (1 - share))))
+    machine = FactorizationMachine({}, np.zeros(0), np.zeros((0, n_factors)), float(np.log(share / (1 - share)) + log_odds))
     if not 0 < labels.sum() < len(labels):
         return machine
+    weight = np.exp(np.maximum(0, np.where(labels == 1, log_odds, -log_odds)))
     owner = np.repeat(np.arange(len(rows), dtype=np.int32), [len(r) for r in rows])
     terms, at, seen = np.unique(np.concatenate(rows), return_inverse=True, return_counts=True)
     ones = np.bincount(at[labels[owner] == 1], minlength=len(terms))
@@ -115,7 +118,7 @@ def fit(rows: list[np.ndarray], labels: np.ndarray, least_strength: float = 15.0
         v = machine.factors[at]
         sums = np.stack([np.bincount(owner, v[:, f], n) for f in range(n_factors)], 1)
         margin = machine.bias + np.bincount(owner, machine.weights[at], n) + ((sums**2).sum(1) - np.bincount(owner, (v**2).sum(1), n)) / 2
-        error = 1 / (1 + np.exp(-np.clip(margin, -30, 30))) - labels
+        error = weight * (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - labels)
         slope = np.bincount(at, error[owner], len(kept)) + 0.1 * machine.weights
         pairs = error[owner, None] * (sums[owner] - v)
         slopes = np.stack([np.bincount(at, pairs[:, f], len(kept)) for f in range(n_factors)], 1) + 2.0 * machine.factors
@@ -131,12 +134,13 @@ def toxicity_model(docs: DataFrame, labels: DataFrame, rows: int = 12_000) -> Fa
     """Fit on at most ``rows`` labelled documents; only their hashed terms reach the driver."""
     sample = labelled_sample(docs, labels, "toxic", rows)
 
-    def terms(doc_ids, texts, marks):
+    def hashed(doc_ids, texts, marks):
         found = [np.sort(np.fromiter(hashed_terms(t), np.uint32)).tobytes() for t in texts]
         return {"doc_id": pa.array(doc_ids, pa.int64()), "terms": pa.array(found, pa.binary()), "label": pa.array(marks, pa.int32())}
 
-    found = map_rows(sample, ["doc_id", "text", "label"], terms, "doc_id long, terms binary, label int").toArrow().sort_by("doc_id")
-    return fit([np.frombuffer(t.as_buffer(), np.uint32) for t in found["terms"]], found["label"].to_numpy().astype(float))
+    found = map_rows(sample.rows, ["doc_id", "text", "label"], hashed, "doc_id long, terms binary, label int").toArrow().sort_by("doc_id")
+    terms = [np.frombuffer(t.as_buffer(), np.uint32) for t in found["terms"]]
+    return fit(terms, found["label"].to_numpy().astype(float), log_odds=sample.log_odds)
 
 
 def toxicity_scores(docs: DataFrame, model: FactorizationMachine, threshold: float = 0.5) -> DataFrame:

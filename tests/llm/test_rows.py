@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfline.llm import fingerprints, language, licenses, line_quality, queries, quality_rules, toxicity
+from shelfline.llm import fingerprints, language, licenses, line_quality, queries, quality_rules, sample, toxicity
 from tests.llm.conftest import ODD_TEXTS
 
 
@@ -155,3 +155,29 @@ def test_texts_on_one_line_keep_the_likeness_of_their_unchanged_half(spark):
         rows.append((a, a[: len(a) // 2] + b[len(b) // 2 :], b))
     for r in compared_texts(spark, rows, ("edited", "b")).collect():
         assert 0.35 < r.near_edited < 0.65 and r.near_b < 0.1, r
+
+
+def test_sample_follows_the_labels_but_keeps_rare_ones():
+    assert sample.shares(100, 900, 2000) == (100, 900) and sample.shares(0, 5, 3) == (0, 3) and sample.shares(0, 0, 9) == (0, 0)
+    assert sample.shares(40_000, 60_000, 12_000) == (4800, 7200)
+    assert sample.shares(100, 399_900, 12_000) == (100, 11_900) and sample.shares(399_000, 1000, 1200) == (1100, 100)
+
+
+def test_a_rare_label_is_learned(spark):
+    # Made-up words: "zork" stands for an insult in 20 of 8,000 texts.
+    rng = np.random.default_rng(2)
+    words = np.array([f"w{i}" for i in range(300)])
+    texts = [" ".join(rng.choice(words, 30)) + " zork" * (i % 400 == 7) for i in range(8000)]
+    rows = [(i, t, int("zork" in t)) for i, t in enumerate(texts)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.toxicity_model(table, table, rows=600)
+    scores = model.score(texts)
+    assert scores[[bool(r[2]) for r in rows]].min() >= 0.5 > scores[[not r[2] for r in rows]].max()
+
+
+def test_long_documents_are_learned_from_in_several_chains():
+    assert line_quality.chains(np.array([3, 400, 401, 900])).tolist() == [3, 400, 400, 1, 400, 400, 100]
+    # Made-up documents of 1,000 lines of text or of symbols.
+    good, bad = "A plain line of words that says something new.\n" * 999, "## $$ %% @@ | !\n" * 999
+    field = line_quality.fit([line_quality.line_signs(t) for t in (good, bad) * 4], np.array([1.0, 0.0] * 4))
+    assert field.score([good])[0] > 0.5 > field.score([bad])[0]
