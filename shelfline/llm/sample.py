@@ -15,10 +15,10 @@ def id_remainder(n: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n
 
 
-def shares(ones: int, zeros: int, rows: int) -> tuple[int, int]:
-    """How many of ``rows`` go to label 1 and label 0: as their numbers are, but a twelfth at least to a rare label that has so many."""
+def shares(ones: int, zeros: int, rows: int, least_share: float = 0.5) -> tuple[int, int]:
+    """How many of ``rows`` go to label 1 and label 0: as their numbers are, but ``least_share`` to a rarer label that has so many."""
     rows = min(rows, ones + zeros)
-    least = rows // 12
+    least = int(rows * least_share)
     of_ones = round(rows * ones / max(1, ones + zeros))
     of_ones = min(max(of_ones, min(ones, least)), rows - min(zeros, least))
     return of_ones, rows - of_ones
@@ -36,7 +36,7 @@ class LabelledSample:
     log_odds: float
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> LabelledSample:
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, least_share: float = 0.5) -> LabelledSample:
     """At most ``rows`` labelled documents, the same ones in every run, with enough of a rare label.
 
     Rows without a label or text are left out; a document with both labels
@@ -45,7 +45,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -
     """
     marked = labels.select("doc_id", F.col(label).cast("int").alias("label")).where("doc_id IS NOT NULL AND label IN (0, 1)")
     n = marked.agg(F.count_if(F.col("label") == 1).alias("ones"), F.count_if(F.col("label") == 0).alias("zeros")).first()
-    taken = shares(n.ones, n.zeros, rows)
+    taken = shares(n.ones, n.zeros, rows, least_share)
     order = F.xxhash64("doc_id"), "doc_id"
     chosen = reduce(DataFrame.union, (marked.where(F.col("label") == k).orderBy(*order).limit(most) for k, most in zip((1, 0), taken, strict=True)))
     chosen = chosen.groupBy("doc_id").agg(F.min("label").alias("label"))

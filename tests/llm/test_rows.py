@@ -159,8 +159,9 @@ def test_texts_on_one_line_keep_the_likeness_of_their_unchanged_half(spark):
 
 def test_sample_follows_the_labels_but_keeps_rare_ones():
     assert sample.shares(100, 900, 2000) == (100, 900) and sample.shares(0, 5, 3) == (0, 3) and sample.shares(0, 0, 9) == (0, 0)
-    assert sample.shares(40_000, 60_000, 12_000) == (4800, 7200)
-    assert sample.shares(100, 399_900, 12_000) == (100, 11_900) and sample.shares(399_000, 1000, 1200) == (1100, 100)
+    assert sample.shares(40_000, 60_000, 12_000, 1 / 12) == (4800, 7200)
+    assert sample.shares(40_000, 60_000, 12_000) == (6000, 6000)
+    assert sample.shares(100, 399_900, 12_000) == (100, 11_900) and sample.shares(399_000, 1000, 1200, 1 / 12) == (1100, 100)
 
 
 def test_a_rare_label_is_learned(spark):
