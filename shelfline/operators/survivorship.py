@@ -122,10 +122,8 @@ def settled_products(catalogs: dict[str, DataFrame], preset: Preset = AS_WRITTEN
 
 def merge_settled(settled: DataFrame) -> DataFrame:
     """One row per natural key from settled rows of separate deliveries, as if settled from all rows at once."""
-    merged = [
-        (F.bit_or(c) if c == "__mask" else F.max(c)).alias(c) for c in settled.columns if c not in ("natural_key", "bucket")
-    ]
-    return settled.groupBy("natural_key", *(c for c in settled.columns if c == "bucket")).agg(*merged)
+    merged = [(F.bit_or(c) if c == "__mask" else F.max(c)).alias(c) for c in settled.columns if c != "natural_key"]
+    return settled.groupBy("natural_key").agg(*merged)
 
 
 def attribute_records(settled: DataFrame, run: RunContext, preset: Preset = AS_WRITTEN) -> DataFrame:

@@ -5,7 +5,7 @@ merge deliveries one by one into stored tables and record merged days in a
 ledger, so a rerun or a restart skips what is done and re-merging a day
 changes nothing. A merge adds one part holding only the keys its delivery
 touched and never rewrites earlier parts; readers combine the rows of each
-key, and a merge now and then folds the parts into one.
+key, and a merge now and then folds the small parts into one.
 """
 
 from __future__ import annotations
@@ -98,8 +98,8 @@ class DeliveryLog:
     A merge writes its part and then one mark ``<part>.<day>`` in the ledger
     folder, which commits it: without the mark nobody reads the part, and the
     merge is redone under the same number. Neither committed parts nor marks
-    are ever rewritten. A part marked ``full`` replaces all parts before it.
-    One writer at a time.
+    are ever rewritten. A part marked ``from-<n>`` replaces the parts from
+    number n up to itself. One writer at a time.
     """
 
     PARTS_BEFORE_FOLDING = 16
@@ -112,19 +112,26 @@ class DeliveryLog:
         self.merged = {int(part): what for part, what in marks}
 
     def days(self) -> set[date]:
-        return {date.fromisoformat(what) for what in self.merged.values() if what != "full"}
+        return {date.fromisoformat(what) for what in self.merged.values() if not what.startswith("from-")}
 
     def parts(self) -> list[int]:
         """Numbers of the parts that make up the table now."""
-        first = max((part for part, what in self.merged.items() if what == "full"), default=0)
-        return sorted(part for part in self.merged if part >= first)
-
-    def read(self) -> DataFrame:
-        """All rows of the current parts; there must be one."""
-        return self.store.spark.read.parquet(*[self._path(part) for part in self.parts()])
+        current: list[int] = []
+        for part, what in sorted(self.merged.items()):
+            if what.startswith("from-"):
+                current = [p for p in current if p < int(what.removeprefix("from-"))]
+            current.append(part)
+        return current
+
+    def read(self, parts: list[int] | None = None, numbered: bool = False) -> DataFrame:
+        """All rows of the current parts or the given ones; there must be one. ``numbered`` adds their part as ``merge``."""
+        reader = self.store.spark.read
+        if numbered:
+            reader = reader.option("basePath", self.store.path(self.layer, self.name))
+        return reader.parquet(*[self._path(part) for part in parts or self.parts()])
 
     def add(self, rows: DataFrame, what: str, before: Callable[[DataFrame], None] = lambda part: None) -> None:
-        """Store the rows of a delivery (``what`` is its day) or of all deliveries so far (``full``).
+        """Store the rows of a delivery (``what`` is its day) or of folded parts (``from-<n>``).
 
         ``before`` gets the stored rows and runs before they are committed.
         """
@@ -133,25 +140,41 @@ class DeliveryLog:
         before(self.store.spark.read.schema(rows.schema).parquet(self._path(part)))
         self.commit(part, what)
 
+    def fold(self, combine: Callable[[DataFrame], DataFrame], numbered: bool = False) -> None:
+        """Once there are many parts, combine them into one.
+
+        The first part stays as it is until the later ones have outgrown it, so
+        small deliveries do not rewrite a large table.
+        """
+        parts = self.parts()
+        if len(parts) <= self.PARTS_BEFORE_FOLDING:
+            return
+        first, *later = [self.store.size(self.layer, f"{self.name}/merge={part}") for part in parts]
+        folded = parts if sum(later) > first else parts[1:]
+        self.add(combine(self.read(folded, numbered)), f"from-{folded[0]}")
+
     def commit(self, part: int, what: str) -> None:
         self.store.mark("audit", f"{self.name}_deliveries", f"{part}.{what}")
         self.merged[part] = what
 
     def _path(self, part: int) -> str:
-        return self.store.path(self.layer, f"{self.name}/merge-{part}")
+        return self.store.path(self.layer, f"{self.name}/merge={part}")
 
 
 def current_snapshot(log: DeliveryLog) -> DataFrame:
     """The newest row of every source and sku over the merged deliveries; tied rows are all kept."""
-    return latest_rows(log.read(), ["source_system", "sku"])
+    return newest_of_skus(log.read())
+
+
+def newest_of_skus(rows: DataFrame) -> DataFrame:
+    return latest_rows(rows, ["source_system", "sku"])
 
 
 def merge_snapshot_deliveries(log: DeliveryLog, catalogs: dict[str, DataFrame], days: list[date]) -> DataFrame:
     """Merge the given deliveries one by one into the stored snapshot; merged days are skipped."""
     for day in sorted(set(days) - log.days()):
         log.add(catalog_rows_as_snapshot({f: delivered_on(df, day) for f, df in catalogs.items()}), str(day))
-        if len(log.parts()) > log.PARTS_BEFORE_FOLDING:
-            log.add(current_snapshot(log), "full")
+        log.fold(newest_of_skus)
     return current_snapshot(log)
 
 
@@ -238,39 +261,47 @@ def product_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Master maintained by delivery -----------------------------------------------------------------
 
-def bucket_of(key: str, buckets: int) -> F.Column:
-    """The bucket of a product in tables that are merged by key."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int").alias("bucket")
+#: Up to so many keys are sent to every task, so that the table they are looked up in is not shuffled.
+FEW_KEYS = 1_000_000
+
+
+def rows_of_keys(table: DataFrame, column: str, keys: DataFrame, few: bool) -> DataFrame:
+    """The rows of a table that carry one of the keys, a DataFrame of one column."""
+    keys = keys.toDF("__key")
+    return table.join(F.broadcast(keys) if few else keys, F.col(column) == F.col("__key"), "left_semi")
+
+
+def newest_products(rows: DataFrame) -> DataFrame:
+    """The row of every product that the latest merge wrote."""
+    return latest_rows(rows, ["product_key"], "merge").drop("merge")
 
 
 class StoredMaster:
     """The stored product master, kept complete while deliveries are merged into it by product.
 
-    The table is split into buckets by product code. A merge rewrites only the
-    buckets with a touched product; the others keep their files.
+    A merge adds the new rows of the products it touched; they replace those
+    products' earlier rows for every reader. So its cost follows the delivery
+    and not the table.
     """
 
-    def __init__(self, store: LayerStore, prices: DataFrame, run: RunContext, buckets: int = 8):
+    def __init__(self, store: LayerStore, prices: DataFrame, run: RunContext):
         self.store = store
         self.run = run
-        self.buckets = buckets
-        priced = prices.withColumn("bucket", bucket_of("upc_gtin", buckets))
-        self.prices = store.write(priced.repartition("bucket"), "silver", "s_product_pricing", partition_by=["bucket"])
+        self.log = DeliveryLog(store, "gold", "dim_product_master")
+        self.prices = store.write(prices, "silver", "s_product_pricing")
 
     def read(self) -> DataFrame:
-        return self.store.read("gold", "dim_product_master").select(*pricing.MASTER_COLUMNS)
+        return newest_products(self.log.read(numbered=True)).select(*pricing.MASTER_COLUMNS)
 
-    def merge(self, settled: DataFrame, delivered: DataFrame) -> None:
+    def merge(self, settled: DataFrame | None, delivered: DataFrame, day: date) -> None:
         """Insert or replace the products of ``delivered``, settled from all rows of ``settled`` and ``delivered``."""
-        buckets = [r.bucket for r in delivered.select("bucket").distinct().collect()]  # at most ``self.buckets``
-        touched, here = delivered.select("natural_key"), F.col("bucket").isin(buckets)
-        rows = settled.where(here).join(touched, "natural_key", "left_semi").unionByName(delivered).drop("bucket")
-        master = pricing.product_master(attribute_records(merge_settled(rows), self.run), self.prices.where(here), self.run)
-        master = master.withColumn("bucket", bucket_of("upc_gtin", self.buckets))
-        if self.store.exists("gold", "dim_product_master"):
-            old = self.store.read("gold", "dim_product_master").where(here)
-            master = master.unionByName(old.join(touched, old["upc_gtin"] == touched["natural_key"], "left_anti"))
-        self.store.replace_partitions(master.repartition("bucket"), "gold", "dim_product_master", "bucket")
+        touched = delivered.select("natural_key")
+        few = touched.count() <= FEW_KEYS
+        prices = rows_of_keys(self.prices, "upc_gtin", touched, few) if few else self.prices
+        if settled is not None:
+            delivered = merge_settled(rows_of_keys(settled, "natural_key", touched, few).unionByName(delivered))
+        self.log.add(pricing.product_master(attribute_records(delivered, self.run), prices, self.run), str(day))
+        self.log.fold(newest_products, numbered=True)
 
 
 def merge_master_deliveries(log: DeliveryLog, catalogs: dict[str, DataFrame], days: list[date], master: StoredMaster) -> None:
@@ -284,10 +315,8 @@ def merge_master_deliveries(log: DeliveryLog, catalogs: dict[str, DataFrame], da
     """
     for day in sorted(set(days) - log.days()):
         delivered = MasterBuild({f: delivered_on(df, day) for f, df in catalogs.items()}, FIXED_RUN_CONTEXT)
-        settled = settled_products(delivered.staged_catalogs).withColumn("bucket", bucket_of("natural_key", master.buckets))
-        log.add(settled.sortWithinPartitions("bucket"), str(day), lambda part: master.merge(log.read() if log.parts() else part.limit(0), part))
-        if len(log.parts()) > log.PARTS_BEFORE_FOLDING:
-            log.add(merge_settled(log.read()).sortWithinPartitions("bucket"), "full")
+        log.add(settled_products(delivered.staged_catalogs), str(day), lambda part: master.merge(log.read() if log.parts() else None, part, day))
+        log.fold(merge_settled)
 
 
 def upsert_master_by_delivery(spark: SparkSession, data_dir: str, run: RunContext = FIXED_RUN_CONTEXT) -> DataFrame:

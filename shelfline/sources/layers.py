@@ -47,6 +47,11 @@ class LayerStore:
     def exists(self, layer: str, name: str) -> bool:
         return bool(self.entries(layer, name))
 
+    def size(self, layer: str, name: str) -> int:
+        """Bytes of the files in the table's folder."""
+        fs, jpath = self._folder(layer, name)
+        return fs.getContentSummary(jpath).getLength()
+
     def mark(self, layer: str, name: str, entry: str) -> None:
         """Add an empty file to a folder of marks; it appears as a whole or not at all."""
         fs, jpath = self._folder(layer, f"{name}/{entry}")

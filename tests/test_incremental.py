@@ -98,4 +98,21 @@ def test_untouched_buckets_keep_their_files(spark, odd_dir):
     one = {f: df.where("false") for f, df in cats.items()}
     one["pos_item"] = cats["pos_item"].where("upc = trim(upc) AND upc <> ''").orderBy("upc").limit(1).withColumn("extracted_at", F.lit(days[2]).cast("timestamp"))
     incremental.merge_master_deliveries(log, one, days, master)
-    assert len(before - files()) == 1 and len(before & files()) == len(before) - 1 > 0
+    assert before < files() and len(files() - before) == 1 and len(before) > 1
+
+
+def test_small_deliveries_do_not_rewrite_a_large_part(spark, monkeypatch):
+    monkeypatch.setattr(DeliveryLog, "PARTS_BEFORE_FOLDING", 2)
+    log = _log(spark, "silver", "numbers")
+    everything = lambda rows: rows.coalesce(1)
+    log.add(spark.range(100_000), "2026-01-01")
+    for day in range(2, 7):
+        log.add(spark.range(day, day + 1), f"2026-01-0{day}")
+        log.fold(everything)
+    assert log.parts()[0] == 1 and len(log.parts()) == 2
+    assert sorted(r.id for r in log.read(log.parts()[1:]).collect()) == [2, 3, 4, 5, 6]
+    log.add(spark.range(100_000, 300_000), "2026-01-07")
+    log.fold(everything)
+    assert len(log.parts()) == 1 and log.read().count() == 300_005
+    again = DeliveryLog(log.store, log.layer, log.name)
+    assert again.parts() == log.parts() and len(again.days()) == 7
