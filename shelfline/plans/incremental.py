@@ -87,11 +87,16 @@ def catalog_rows_as_snapshot(catalogs: dict[str, DataFrame]) -> DataFrame:
 def deliveries_by_day(store: LayerStore, catalogs: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The catalogs stored once with a folder for each delivery day, so that a merge reads only its own day."""
     return {
-        feed: store.write(df.withColumn("delivery", delivery_day()).repartition("delivery"), "raw", f"{feed}_by_day", partition_by=["delivery"])
+        feed: store.write(balanced(df.withColumn("delivery", delivery_day()), "delivery"), "raw", f"{feed}_by_day", partition_by=["delivery"])
         for feed, df in catalogs.items()
     }
 
 
+def balanced(df: DataFrame, column: str) -> DataFrame:
+    """Rows dealt by a column, with a value that many rows carry split over several tasks."""
+    return df.hint("rebalance", F.col(column))
+
+
 class DeliveryLog:
     """A stored table that grows by one part per merged delivery, with the ledger of merged days.
 

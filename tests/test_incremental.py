@@ -116,3 +116,15 @@ def test_small_deliveries_do_not_rewrite_a_large_part(spark, monkeypatch):
     assert len(log.parts()) == 1 and log.read().count() == 300_005
     again = DeliveryLog(log.store, log.layer, log.name)
     assert again.parts() == log.parts() and len(again.days()) == 7
+
+
+def test_a_day_with_most_rows_is_stored_by_several_tasks(spark, odd_dir):
+    rows = spark.range(0, 400_000, 1, 8).select(F.lit("2026-01-05").alias("delivery"), F.sha2(F.col("id").cast("string"), 512).alias("text"))
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size, None)
+    spark.conf.set(size, "4m")
+    try:
+        stored = LayerStore(spark, fresh_folder(spark, "merge-test")).write(incremental.balanced(rows, "delivery"), "raw", "one_day", ["delivery"])
+    finally:
+        spark.conf.set(size, before) if before else spark.conf.unset(size)
+    assert len(stored.inputFiles()) > 3 and stored.count() == 400_000
