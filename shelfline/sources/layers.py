@@ -1,7 +1,7 @@
 """Layered table storage: raw, bronze, silver and gold tables under one root.
 
 Each table is a Parquet folder ``<root>/<layer>/<name>`` replaced in full on
-every write. Views are published as SQL over a table's folder, so they hold
+every write, compressed with Zstandard. Views are published as SQL over a table's folder, so they hold
 no copy and show a rebuilt table without being republished.
 """
 
@@ -62,7 +62,7 @@ class LayerStore:
 
     def write(self, df: DataFrame, layer: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Replace the table in full and return a DataFrame reading what was stored."""
-        w = df.write.mode("overwrite")
+        w = df.write.mode("overwrite").option("compression", "zstd")
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(self.path(layer, name))
