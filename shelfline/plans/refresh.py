@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shelfline.config import AS_WRITTEN, FIXED_RUN_CONTEXT, Preset, RunContext
 from shelfline.operators import cleanse, identity, pricing, survivorship
-from shelfline.operators.quality import CheckFailed, failure_rows, failures_by_value, report_from_failures
+from shelfline.operators.quality import CheckFailed, failing_checks, failure_rows, failures_by_value, report_from_failures
 from shelfline.plans.checks import DECLARED_CHECKS, check_report
 from shelfline.plans.core import build
 from shelfline.sources.layers import LayerStore
@@ -112,7 +112,8 @@ class ProductMasterRefresh:
 
     def store_failures(self) -> DataFrame:
         """Replace all stored failures with this run's offending rows, partitioned by check."""
-        rows = failure_rows(self.stored(), DECLARED_CHECKS)
+        relations = self.stored()
+        rows = failure_rows(relations, failing_checks(self.spark, relations, DECLARED_CHECKS))
         return self.store.write(rows, "audit", "check_failures", partition_by=["check_id"])
 
     def write_report(self) -> DataFrame:

@@ -8,8 +8,9 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from shelfline.operators.quality import CheckFailed, failures_by_value
+from shelfline.operators.quality import ROW_KINDS, CheckFailed, _may_hold, failing_checks, failures_by_value
 from shelfline.plans import refresh
+from shelfline.plans.checks import DECLARED_CHECKS
 from shelfline.plans.core import product_master_plan
 from shelfline.sources.layers import LayerStore, SchemaChangeError
 from shelfline.sources.tables import read_feeds
@@ -84,3 +85,18 @@ def test_schema_guard(spark, small_dir):
         assert spark_rows(store.read("gold", "m")) == before
     store.write_guarded(master, "gold", "m")
     assert spark_rows(store.read("gold", "m")) == before
+
+
+def test_passing_checks_shuffle_no_rows(spark, odd_dir):
+    store = LayerStore(spark, tempfile.mkdtemp(prefix="refresh-"))
+    job = refresh.ProductMasterRefresh(spark, read_feeds(spark, odd_dir), store)
+    passed = {r.check_id for r in job.execute(refresh.REPORT_ONLY).where("passed").collect()}
+    left = {c.check_id for c in failing_checks(spark, job.stored(), DECLARED_CHECKS) if c.kind not in ROW_KINDS}
+    assert "dim_product_master.product_key.unique" in passed and left and not left & passed
+
+
+def test_rows_without_a_repeated_value_are_left_out_early(spark):
+    rows = spark.range(20_000).selectExpr("CAST(id AS STRING) AS code")
+    repeated = spark.range(0, 20_000, 100).selectExpr("CAST(id AS STRING) AS code")
+    kept = {r.code for r in _may_hold(rows, "code", repeated).collect()}
+    assert {str(i) for i in range(0, 20_000, 100)} <= kept and len(kept) < 250
