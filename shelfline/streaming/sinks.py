@@ -31,7 +31,7 @@ class UpsertLog:
         self.compact_every = compact_every
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(self.path, f"{BATCH_PREFIX}{batch_id}"))
+        batch.write.mode("overwrite").option("compression", "zstd").parquet(os.path.join(self.path, f"{BATCH_PREFIX}{batch_id}"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.write_batch(batch, batch_id)
