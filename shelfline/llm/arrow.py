@@ -14,15 +14,15 @@ ROWS_AT_A_TIME = 512
 BYTES_AT_A_TIME = 16 << 20
 
 
-def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], rows: int = ROWS_AT_A_TIME) -> Iterator[pa.RecordBatch]:
     """The rows of the batches in small parts, never an empty one."""
     for batch in batches:
         left = [batch] if batch.num_rows else []
         while left:
             part = left.pop()
             n = part.num_rows
-            if n > ROWS_AT_A_TIME:
-                left += [part.slice(ROWS_AT_A_TIME), part.slice(0, ROWS_AT_A_TIME)]
+            if n > rows:
+                left += [part.slice(rows), part.slice(0, rows)]
             elif n > 1 and part.nbytes > BYTES_AT_A_TIME:
                 left += [part.slice(n // 2), part.slice(0, n // 2)]
             else:

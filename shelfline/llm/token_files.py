@@ -37,6 +37,8 @@ from shelfline.sources.tables import fresh_folder, stored
 MAGIC = b"TOKF"
 NULL_ID = -(2**63)
 INDEX = np.dtype([("doc_id", "<i8"), ("offset", "<u8"), ("size", "<u8"), ("n_ids", "<u8")])
+#: Texts encoded in one go: the more, the fewer words are looked up twice.
+TEXTS_AT_A_TIME = 4096
 FILES = "part int, path string, documents long, ids long"
 
 
@@ -102,7 +104,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, end_id: int, dictionary: bytes
         store, base = open_folder(folder)
         store.create_dir(base, recursive=True)
         path, out, index, at, part = f"{base}/{uuid.uuid4().hex}.tok", None, [], 36, None
-        for batch in slices(batches):
+        for batch in slices(batches, TEXTS_AT_A_TIME):
             if out is None:
                 out, part = store.open_output_stream(path), batch.column("part")[0].as_py()
                 out.write(MAGIC + hashlib.sha256(dictionary).digest())

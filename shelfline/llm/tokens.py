@@ -2,8 +2,8 @@
 
 The supported tokenizers (byte-level BPE files of the ``tokenizers`` library)
 treat what stands between single blanks or line breaks independently. So each
-worker remembers the ids of words it has met and gives only new ones to the
-library, many at a time. A text with other white space beside a blank or line
+worker remembers the ids of words it has met, looks up each different word of
+many texts once and gives only new ones to the library, many at a time. A text with other white space beside a blank or line
 break goes to the library whole.
 """
 
@@ -12,9 +12,10 @@ from __future__ import annotations
 import os
 import string
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Words a worker remembers in each of its two generations.
 REMEMBERED = 400_000
@@ -41,6 +42,11 @@ class TextEncoder:
         self.borders = np.zeros(max(vocabulary.values()) + 1, bool)
         self.borders[[i for t, i in vocabulary.items() if (t.endswith(ending) if ending else t.startswith("Ġ"))]] = True
         self.line_break = self.whole(["\n"])[0]
+        capitals = "".join(filter(str.isupper, map(chr, range(ord(LAST_PLAIN_LETTER) + 1))))
+        #: Whether capitals and small letters have the same ids, so that a word is encoded once for both.
+        self.ignores_case = self.whole([capitals]) == self.whole([capitals.lower()])
+        #: What stands for a line break between words: a blank alone if both are dropped.
+        self.next_line = " \n" if self.keeps_blanks else " "
         self.known: dict[str, bytes | None] = {}
         self.older: dict[str, bytes | None] = {}
         self.tails: dict[str, bytes] = {}
@@ -69,18 +75,18 @@ class TextEncoder:
             if key in older:
                 known[key] = older[key]
             elif (stem := key.rstrip(STOPS)).isalpha() and (stem.isascii() or max(stem) <= LAST_PLAIN_LETTER):
-                if stem not in known:
-                    plain.add(stem)
-                if stem != key:
-                    ended.append((key, stem))
+                word = stem.lower() if self.ignores_case else stem
+                if word not in known:
+                    plain.add(word)
+                if word != key:
+                    ended.append((key, word, key[len(stem) :]))
             else:
                 others.append(key)
         self.plain_words(list(plain))
-        for key, stem in ended:
-            tail = key[len(stem) :]
+        for key, word, tail in ended:
             if tail not in self.tails:
                 self.tails[tail] = self.whole([tail])[0]
-            known[key] = known[stem] + self.tails[tail]
+            known[key] = known[word] + self.tails[tail]
         own = [key[1:] if key[:1] == "\n" else " " + key for key in others]
         for key, text, ids in zip(others, own, self.whole(own), strict=True):
             word = text if key[:1] == "\n" else key
@@ -96,12 +102,18 @@ class TextEncoder:
         if len(self.tails) > REMEMBERED:
             self.tails = {}
         # A break in front stands for the one that a text's first word does not have.
-        words = [f"\n{text or ''}".replace("\n", " \n").split(" ")[1:] for text in texts]
-        self.learn(set(chain.from_iterable(words)).difference(self.known))
-        ids = [list(map(self.known.__getitem__, w)) for w in words]
-        apart = [i for i, found in enumerate(ids) if None in found]
+        lines = [f"\n{text or ''}".replace("\n", self.next_line)[1:] for text in texts]
+        words = pc.split_pattern(pa.array(lines, pa.large_string()), " ")
+        # Each different word of these texts is looked up once.
+        places = words.flatten().dictionary_encode()
+        different = places.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self.learn(set(different).difference(self.known))
+        ids = pa.array(map(self.known.__getitem__, different), pa.large_binary()).take(places.indices)
+        # The result is null for a text with a word that has None.
+        joined = pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), pa.scalar(b"", ids.type)).to_pylist()
+        apart = [i for i, found in enumerate(joined) if found is None]
         done = dict(zip(apart, self.whole([texts[i] or "" for i in apart]), strict=True))
-        return [done[i] if i in done else b"".join(found)[len(self.line_break) :] for i, found in enumerate(ids)]
+        return [done[i] if found is None else found[len(self.line_break) :] for i, found in enumerate(joined)]
 
 
 @lru_cache(maxsize=4)

@@ -29,6 +29,14 @@ def test_encoder_equals_the_library(tokenizer, docs):
         assert encoder.encode(texts) == encoder.whole(texts) == encoder.encode(texts)
 
 
+def test_a_word_is_encoded_once_for_capital_and_small_letters(tokenizer, monkeypatch):
+    encoder, asked = TextEncoder(tokenizer.replace("byte_bpe_50k", "word_bpe_49k")), []
+    plain_words = encoder.plain_words
+    monkeypatch.setattr(encoder, "plain_words", lambda words: asked.extend(words) or plain_words(words))
+    texts = ["Élan élan, ÉLAN.\nÉlan"]  # made up
+    assert encoder.encode(texts) == encoder.whole(texts) and asked == ["élan"]
+
+
 def test_token_files_round_trip(odd_docs, no_docs, docs, tokenizer):
     rows = token_files.token_files(odd_docs, tokenizer, 2).orderBy("doc_id").collect()
     ids = ids_of(tokenizer, ODD_TEXTS, 2)
