@@ -56,7 +56,11 @@ class UpsertLog:
         return rows.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn", "__version")
 
     def latest(self) -> DataFrame:
-        """The newest row per key (null keys included): newest base plus later batches."""
+        """The newest row per key (null keys included)."""
+        return self._newest_per_key(self.versions())
+
+    def versions(self) -> DataFrame:
+        """The newest base and all rows of later batches, which may hold a key several times; ``__version`` tells their order."""
         bases = self._ids(os.path.join(self.path, BASE_DIR), BASE_PREFIX)
         upto = bases[-1] if bases else -1
         batches = [b for b in self._ids(self.path, BATCH_PREFIX) if b > upto]
@@ -71,8 +75,7 @@ class UpsertLog:
             parts.append(log.withColumn("__version", F.col("batch_id").cast("bigint")).drop("batch_id"))
         if not parts:
             raise FileNotFoundError(f"no batches written under {self.path}")
-        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        return self._newest_per_key(rows)
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
     def compact(self) -> int | None:
         """Write the current table as a base covering every batch so far; returns its batch id."""

@@ -106,3 +106,20 @@ def test_upsert_log_compacts_every_n_batches(spark):
     assert os.path.isdir(os.path.join(root, "_base", "upto=4"))
     got = {r.k: r.v for r in log.latest().collect()}
     assert got == {"a": 4, **{f"k{i}": i for i in range(5)}}
+
+
+def test_day_report_keeps_no_state_per_code(spark):
+    """Running state has one row per day and channel, and a code that comes again in a later batch counts once."""
+    root = tempfile.mkdtemp(prefix="stream-")
+    path = os.path.join(root, "landing")
+    batches = [[(None, "store")], [("1", "store"), ("2", "STORE"), ("2", "store"), ("1", None)], [("1", "store"), ("3", "store"), ("1", "ecom")]]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame([_row(code, channel, "1.00") for code, channel in rows], SCHEMA).coalesce(1).write.parquet(os.path.join(path, f"part-{i}"))
+    out, cp = jobs.stream_folders(root, "per_day")
+    queries = jobs.price_records_per_day_stream(spark, _stream(spark, path), out, cp)
+    for query in queries:
+        query.awaitTermination()
+    kept = [sum(op.numRowsTotal for op in query.lastProgress.stateOperators) for query in queries]
+    assert kept == [3, 0]
+    got = {(r.received_date, r.channel): (r.records, r.codes) for r in jobs.price_records_per_day_result(spark, out).collect()}
+    assert got == {(TS.date(), "store"): (6, 3), (TS.date(), "ecom"): (1, 1), (TS.date(), None): (1, 1)}
