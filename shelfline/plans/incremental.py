upsert_master_by_delivery: look products up once for several deliveries

Symptom: Each merge of a small delivery scanned all products settled so far and the whole price table, so the rows read grew with deliveries times products.
Evidence: On sf0.1 feeds, a first delivery of 85,252 rows and 83 of at most about 1,100, a merge read 92,000 to 124,000 rows. An event log of the whole job had 10,873,764 rows read; in the profiler it had read 8,246,350 when it was stopped after 161 s, unfinished.
Fix: For up to 16 waiting deliveries, the earlier rows and prices of their products are gathered and stored once. Deliveries are still merged and committed one by one, and each merge looks its products up in the gathered rows and the parts added since.
Effect: at 1 GB of input CPU 2418 -> 2248 s, shuffle 10.47 -> 12.29 GB, spill 0.00 -> 0.00 GB, read 35.87 -> 11.50 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 218 -> 222 MB; at 6 GB of input CPU 10511 -> 8225 s, shuffle 62.41 -> 90.96 GB, spill 0.00 -> 0.00 GB, read 214.71 -> 67.79 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 805 -> 872 MB; with hot keys, at 1 GB of input CPU 2694 -> 2244 s, shuffle 10.31 -> 12.11 GB, spill 0.00 -> 0.00 GB, read 34.89 -> 11.23 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 218 -> 222 MB.

@@ -10,7 +10,7 @@ key, and a merge now and then folds the small parts into one.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -31,7 +31,7 @@ from shelfline.operators.survivorship import (
 )
 from shelfline.plans.build import MasterBuild
 from shelfline.sources.layers import LayerStore
-from shelfline.sources.tables import fresh_folder, read_feeds
+from shelfline.sources.tables import fresh_folder, read_feeds, stored
 
 CATALOG_FEEDS = {"pos_item": (POS, "pos_sku", "upc", "name"), "ecom_catalog": (ECOM, "ecom_sku", "gtin", "title"),
                  "supplier_catalog": (SUPPLIER, "supplier_sku", "gtin", "description")}
@@ -128,12 +128,15 @@ class DeliveryLog:
             current.append(part)
         return current
 
-    def read(self, parts: list[int] | None = None, numbered: bool = False) -> DataFrame:
-        """All rows of the current parts or the given ones; there must be one. ``numbered`` adds their part as ``merge``."""
+    def read(self, parts: list[int] | None = None, numbered: bool = False, beside: Sequence[str] = ()) -> DataFrame:
+        """All rows of the current parts or the given ones, and of the folders ``beside`` them; there must be one.
+
+        ``numbered`` adds their part as ``merge``.
+        """
         reader = self.store.spark.read
         if numbered:
             reader = reader.option("basePath", self.store.path(self.layer, self.name))
-        return reader.parquet(*[self._path(part) for part in parts or self.parts()])
+        return reader.parquet(*beside, *[self._path(part) for part in (self.parts() if parts is None else parts)])
 
     def add(self, rows: DataFrame, what: str, before: Callable[[DataFrame], None] = lambda part: None) -> None:
         """Store the rows of a delivery (``what`` is its day) or of folded parts (``from-<n>``).
@@ -298,17 +301,26 @@ class StoredMaster:
     def read(self) -> DataFrame:
         return newest_products(self.log.read(numbered=True)).select(*pricing.MASTER_COLUMNS)
 
-    def merge(self, settled: DataFrame | None, delivered: DataFrame, day: date) -> None:
-        """Insert or replace the products of ``delivered``, settled from all rows of ``settled`` and ``delivered``."""
+    def merge(self, settled: DataFrame | None, prices: DataFrame, delivered: DataFrame, day: date, few: bool = False) -> None:
+        """Insert or replace the products of ``delivered``, settled from all rows of ``settled`` and ``delivered``.
+
+        ``few`` tells that they are known to be at most ``FEW_KEYS``; otherwise they are counted.
+        """
         touched = delivered.select("natural_key")
-        few = touched.count() <= FEW_KEYS
-        prices = rows_of_keys(self.prices, "upc_gtin", touched, few) if few else self.prices
+        few = few or touched.count() <= FEW_KEYS
+        prices = rows_of_keys(prices, "upc_gtin", touched, few) if few else prices
         if settled is not None:
             delivered = merge_settled(rows_of_keys(settled, "natural_key", touched, few).unionByName(delivered))
         self.log.add(pricing.product_master(attribute_records(delivered, self.run), prices, self.run), str(day))
         self.log.fold(newest_products, numbered=True)
 
 
+def delivered_keys(catalogs: dict[str, DataFrame], days: list[date]) -> DataFrame:
+    """The natural keys of all products delivered on the given days."""
+    feeds = {f: df.where((F.col("delivery") if "delivery" in df.columns else delivery_day()).isin(days)) for f, df in catalogs.items()}
+    return MasterBuild(feeds, FIXED_RUN_CONTEXT).s_product_keys.select("natural_key")
+
+
 def merge_master_deliveries(log: DeliveryLog, catalogs: dict[str, DataFrame], days: list[date], master: StoredMaster) -> None:
     """Merge the given deliveries one by one into the stored master; merged days are skipped.
 
@@ -317,10 +329,28 @@ def merge_master_deliveries(log: DeliveryLog, catalogs: dict[str, DataFrame], da
     as rows arrive, so a merge reads the new delivery and the logged rows of its
     products, and late days may come in any order. A day is committed after the
     master holds it; a merge that was stopped is redone with the same result.
+
+    The whole log and the whole price table are read once for several
+    deliveries: the rows of their products are stored apart, and each merge
+    looks its own products up there.
     """
-    for day in sorted(set(days) - log.days()):
-        delivered = MasterBuild({f: delivered_on(df, day) for f, df in catalogs.items()}, FIXED_RUN_CONTEXT)
-        log.add(settled_products(delivered.staged_catalogs), str(day), lambda part: master.merge(log.read() if log.parts() else None, part, day))
+    waiting = sorted(set(days) - log.days())
+    while waiting:
+        known = log.parts()
+        together = log.PARTS_BEFORE_FOLDING if known else 1  # the first delivery has no earlier rows to look up
+        group, waiting = waiting[:together], waiting[together:]
+        prices, apart, few = master.prices, [], False
+        if len(group) > 1:
+            keys = stored(delivered_keys(catalogs, group), "delivered-products")
+            few = keys.count() <= FEW_KEYS
+            prices = stored(rows_of_keys(prices, "upc_gtin", keys, few), "delivered-products")
+            apart = [fresh_folder(log.store.spark, "delivered-products")]
+            merge_settled(rows_of_keys(log.read(), "natural_key", keys, few)).write.parquet(apart[0])
+        for day in group:
+            parts = [part for part in log.parts() if not apart or part not in known]
+            settled = log.read(parts, beside=apart) if parts or apart else None
+            delivered = MasterBuild({f: delivered_on(df, day) for f, df in catalogs.items()}, FIXED_RUN_CONTEXT)
+            log.add(settled_products(delivered.staged_catalogs), str(day), lambda part: master.merge(settled, prices, part, day, few))
         log.fold(merge_settled)
 
 

@@ -87,6 +87,24 @@ def test_master_is_complete_after_every_merge_and_stop(spark, odd_dir, monkeypat
     assert merge(days) == batch(days)
 
 
+def test_several_deliveries_read_the_whole_log_once(spark, odd_dir, monkeypatch):
+    feeds, cats, days = _first_days(spark, odd_dir, 4)
+    # Made-up rows: every item also comes twice, without its code and with a padded one.
+    pos = cats["pos_item"]
+    cats["pos_item"] = pos.unionByName(pos).unionByName(pos.withColumn("upc", F.lit(None).cast("string"))).unionByName(pos.withColumn("upc", F.concat(F.lit(" "), "upc")))
+    log, found, read = _log(spark, "silver", "settled_products"), [], DeliveryLog.read
+
+    def recorded(self, parts=None, **how):
+        found.extend((self.name, part) for part in (self.parts() if parts is None else parts))
+        return read(self, parts, **how)
+
+    monkeypatch.setattr(DeliveryLog, "read", recorded)
+    master = incremental.StoredMaster(log.store, MasterBuild(feeds, FIXED_RUN_CONTEXT).s_product_pricing, FIXED_RUN_CONTEXT)
+    incremental.merge_master_deliveries(log, cats, days, master)
+    assert found.count(("settled_products", 1)) == 1
+    assert spark_rows(master.read()) == spark_rows(MasterBuild({**feeds, **cats}, FIXED_RUN_CONTEXT).dim_product_master)
+
+
 def test_untouched_buckets_keep_their_files(spark, odd_dir):
     feeds, cats, days = _first_days(spark, odd_dir, 3)
     log = _log(spark, "silver", "settled_products")
