@@ -27,7 +27,10 @@ EQUAL_ROWCOUNT = "equal_rowcount"
 
 #: Stored failing rows also show the columns that are null.
 WITH_NULLS = {"ignoreNullFields": "false"}
-ROW_KINDS = (NOT_NULL, DIGITS12, BETWEEN)
+#: Checks that a row passes or fails whatever the other rows hold.
+ROW_KINDS = (NOT_NULL, DIGITS12, BETWEEN, ACCEPTED_VALUES)
+#: Those whose failures are counted in rows; for accepted values each offending value counts once.
+COUNTED_IN_ROWS = (NOT_NULL, DIGITS12, BETWEEN)
 
 REPORT_SCHEMA = StructType([
     StructField("check_id", StringType()),
@@ -64,6 +67,8 @@ def row_violation(check: Check) -> Column:
         return c.isNotNull() & ~is_twelve_digits(c)
     if check.kind == BETWEEN:
         return c.isNotNull() & ~c.between(F.lit(check.low), F.lit(check.high))
+    if check.kind == ACCEPTED_VALUES:
+        return c.isNotNull() & ~c.isin(*check.values)
     raise ValueError(check.kind)
 
 
@@ -73,9 +78,7 @@ def _unique_violations(df: DataFrame, check: Check) -> DataFrame:
 
 
 def _accepted_violations(df: DataFrame, check: Check) -> DataFrame:
-    c = F.col(check.column)
-    bad = df.where(c.isNotNull() & ~c.isin(*check.values))
-    return bad.groupBy(c.alias(check.column)).agg(F.count(F.lit(1)).alias("rows"))
+    return df.where(row_violation(check)).groupBy(check.column).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def _relationship_violations(df: DataFrame, parent: DataFrame, check: Check) -> DataFrame:
@@ -96,7 +99,7 @@ def _rowcount_pair(a: DataFrame, b: DataFrame) -> DataFrame:
 def violations(relations: dict[str, DataFrame], check: Check) -> DataFrame:
     """The offending rows of one check."""
     df = relations[check.relation]
-    if check.kind in ROW_KINDS:
+    if check.kind in COUNTED_IN_ROWS:
         return df.where(row_violation(check))
     if check.kind == UNIQUE:
         return _unique_violations(df, check)
@@ -136,7 +139,7 @@ def run_check_suite(spark: SparkSession, relations: dict[str, DataFrame], checks
     parts: list[DataFrame] = []
     by_relation: dict[str, list[Check]] = {}
     for chk in checks:
-        if chk.kind in ROW_KINDS:
+        if chk.kind in COUNTED_IN_ROWS:
             by_relation.setdefault(chk.relation, []).append(chk)
     for rel, group in by_relation.items():
         agg = relations[rel].agg(
@@ -144,7 +147,7 @@ def run_check_suite(spark: SparkSession, relations: dict[str, DataFrame], checks
         )
         parts.append(agg.select(F.inline("r")))
     for chk in checks:
-        if chk.kind in ROW_KINDS:
+        if chk.kind in COUNTED_IN_ROWS:
             continue
         v = violations(relations, chk)
         parts.append(v.agg(F.array(_report_row(chk, F.count(F.lit(1)))).alias("r")).select(F.inline("r")))
@@ -173,7 +176,7 @@ def _may_hold(df: DataFrame, column: str, values: DataFrame) -> DataFrame:
 
 
 def rows_with_values(df: DataFrame, check: Check, values: DataFrame) -> DataFrame:
-    """The rows of ``df`` that hold one of the offending values of a uniqueness or value check.
+    """The rows of ``df`` that hold one of the offending values of a uniqueness check.
 
     Rows that cannot hold one are left out before the shuffle, and adaptive
     execution splits a value that a large share of the rows carries over several tasks.
@@ -186,9 +189,9 @@ def failure_rows(relations: dict[str, DataFrame], checks: list[Check]) -> DataFr
 
     Row-level checks of one relation share a single scan: each row is
     tagged with the ids of all row-level checks it fails and emitted once
-    per failed check. For uniqueness and accepted values these are all rows
-    that carry an offending value. Different row counts give one row that
-    holds both, with their difference as ``affected_rows``.
+    per failed check. For uniqueness these are all rows that carry a repeated
+    value. Different row counts give one row that holds both, with their
+    difference as ``affected_rows``.
     """
     shape = ("check_id", "offending_value", "affected_rows", "row")
     one = F.lit(1).cast("bigint").alias("affected_rows")
@@ -203,7 +206,7 @@ def failure_rows(relations: dict[str, DataFrame], checks: list[Check]) -> DataFr
             affected = F.abs(F.col("left_rows") - F.col("right_rows")).cast("bigint").alias("affected_rows")
         else:
             value = F.col(chk.column).cast("string")
-        if chk.kind in (UNIQUE, ACCEPTED_VALUES):
+        if chk.kind == UNIQUE:
             rows = rows_with_values(relations[chk.relation], chk, rows)
         parts.append(rows.select(F.lit(chk.check_id), value, affected, F.to_json(F.struct(*rows.columns), WITH_NULLS)).toDF(*shape))
     for rel, group in by_relation.items():

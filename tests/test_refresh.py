@@ -8,7 +8,18 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from shelfline.operators.quality import ROW_KINDS, UNIQUE, Check, CheckFailed, _may_hold, _may_repeat, failing_checks, failures_by_value
+from shelfline.operators.quality import (
+    ACCEPTED_VALUES,
+    ROW_KINDS,
+    UNIQUE,
+    Check,
+    CheckFailed,
+    _may_hold,
+    _may_repeat,
+    failing_checks,
+    failure_rows,
+    failures_by_value,
+)
 from shelfline.plans import refresh
 from shelfline.plans.checks import DECLARED_CHECKS
 from shelfline.plans.core import product_master_plan
@@ -106,3 +117,17 @@ def test_rows_without_a_repeated_value_are_left_out_early(spark):
     repeated = spark.range(0, 20_000, 100).selectExpr("CAST(id AS STRING) AS code")
     kept = {r.code for r in _may_hold(rows, "code", repeated).collect()}
     assert {str(i) for i in range(0, 20_000, 100)} <= kept and len(kept) < 250
+
+
+def _executed_plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rows_with_unaccepted_values_are_stored_without_a_shuffle(spark):
+    rows = spark.createDataFrame([(1, "ACTIVE"), (2, "GONE"), (2, "GONE"), (3, None), (4, ""), (None, "active")], "id int, status string")
+    found = failure_rows({"items": rows}, [Check("items", "status", ACCEPTED_VALUES, values=("ACTIVE", "SEASONAL"))])
+    assert sorted((r.offending_value, r.affected_rows, r.row) for r in found.collect()) == [
+        ("", 1, '{"id":4,"status":""}'), ("GONE", 1, '{"id":2,"status":"GONE"}'), ("GONE", 1, '{"id":2,"status":"GONE"}'),
+        ("active", 1, '{"id":null,"status":"active"}'),
+    ]
+    assert not any(word in _executed_plan(found) for word in ("Exchange", "Join"))
