@@ -164,8 +164,12 @@ VALUE_BITS = 1 << 26
 
 
 def _may_hold(df: DataFrame, column: str, values: DataFrame) -> DataFrame:
-    """The rows whose value has its bit set in a bit map of the values' hashes: all that hold one, and few others."""
-    place = F.pmod(F.xxhash64(F.col(column).cast("string")), F.lit(VALUE_BITS))
+    """The rows whose value has its bit set in a bit map of the values' hashes: all that hold one, and few others.
+
+    The place in the map is never null, so joining on it adds no filter to ``values``
+    and Spark can reuse them in other joins of the same query.
+    """
+    place = F.xxhash64(F.col(column).cast("string")).bitwiseAND(F.lit(VALUE_BITS - 1))
     bits = values.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("__bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("__bits")
     )

@@ -131,3 +131,12 @@ def test_rows_with_unaccepted_values_are_stored_without_a_shuffle(spark):
         ("active", 1, '{"id":null,"status":"active"}'),
     ]
     assert not any(word in _executed_plan(found) for word in ("Exchange", "Join"))
+
+
+def test_repeated_values_are_counted_once_for_all_joins(spark):
+    store = LayerStore(spark, tempfile.mkdtemp(prefix="refresh-"))
+    items = store.write(spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), (None, 4), (None, 5), ("", 6), ("", 6)], "sku string, n int"), "raw", "items")
+    found = failure_rows({"items": items}, [Check("items", "sku", UNIQUE)])
+    assert sorted((r.offending_value, r.row[-3:]) for r in found.collect()) == [("", ":6}"), ("", ":6}"), ("a", ":1}"), ("a", ":2}")]
+    final = _executed_plan(found).split("Initial Plan")[0]
+    assert "ReusedExchange" in final
